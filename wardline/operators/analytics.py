@@ -266,3 +266,146 @@ def worker_availability_audit(t: Tables) -> DataFrame:
     w = w.withColumn("open_jobs", F.coalesce(F.col("open_jobs"), F.lit(0)).cast("long"))
     bad = (F.col("is_available") & (F.col("open_jobs") > 0)) | (~F.col("is_available") & (F.col("open_jobs") == 0))
     return w.where(bad).orderBy("worker_id")
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over views
+# named after the tables; tests compare the Spark jobs with it.
+AS_OF_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+
+
+def _round_sql(num: str, den: str, places: int = 1) -> str:
+    s = 10**places
+    return (
+        f"(CASE WHEN ({den}) > 0 THEN sign({num}) * ((2 * abs(({num})::HUGEINT) * {s} + ({den})::HUGEINT)"
+        f" // (2 * ({den})::HUGEINT)) / {s}.0 END)"
+    )
+
+
+_RES_US = "CASE WHEN status = 'resolved' AND resolved_at IS NOT NULL THEN epoch_us(resolved_at) - epoch_us(filed_at) END"
+_RES_N = "count(CASE WHEN status = 'resolved' AND resolved_at IS NOT NULL THEN 1 END)"
+
+WARD_STATUS_COUNTS_SQL = """
+SELECT w.ward_id, w.ward_name, count(c.complaint_id) AS total,
+       count(CASE WHEN c.status = 'open' THEN 1 END) AS open,
+       count(CASE WHEN c.status = 'in_progress' THEN 1 END) AS in_progress,
+       count(CASE WHEN c.status = 'resolved' THEN 1 END) AS resolved
+FROM ward w LEFT JOIN complaint c ON c.ward_id = w.ward_id
+GROUP BY w.ward_id, w.ward_name ORDER BY w.ward_id
+"""
+
+WARD_SUMMARY_SQL = """
+SELECT w.ward_id, w.ward_name, count(c.complaint_id) AS total_complaints,
+       count(CASE WHEN c.status = 'open' THEN 1 END) AS open_complaints,
+       count(CASE WHEN c.status = 'in_progress' THEN 1 END) AS in_progress_complaints,
+       count(CASE WHEN c.status = 'resolved' THEN 1 END) AS resolved_complaints
+FROM ward w LEFT JOIN complaint c ON c.ward_id = w.ward_id
+WHERE w.ward_id IN (SELECT ward_id FROM complaint)
+GROUP BY w.ward_id, w.ward_name ORDER BY w.ward_id
+"""
+
+WARD_SCORECARD_SQL = f"""
+WITH per AS (
+  SELECT ward_id, count(*) AS t,
+         count(CASE WHEN status = 'open' THEN 1 END) AS o,
+         count(CASE WHEN status = 'in_progress' THEN 1 END) AS p,
+         count(CASE WHEN status = 'resolved' THEN 1 END) AS r,
+         sum(({_RES_US})::HUGEINT) AS us, {_RES_N} AS n,
+         count(CASE WHEN status <> 'resolved' AND {AS_OF_SQL} - filed_at > INTERVAL 7 DAYS THEN 1 END) AS b
+  FROM complaint GROUP BY ward_id)
+SELECT w.ward_id, w.ward_name, coalesce(t, 0) AS total_complaints, coalesce(o, 0) AS open_complaints,
+       coalesce(p, 0) AS in_progress_complaints, coalesce(r, 0) AS resolved_complaints,
+       {_round_sql("us", "n::HUGEINT * 86400000000")} AS avg_resolution_days, coalesce(b, 0) AS sla_breaches
+FROM ward w LEFT JOIN per USING (ward_id) ORDER BY w.ward_id
+"""
+
+_D = "CAST(timezone('UTC', {}) AS DATE)"
+WARD_SCORECARD_CALENDAR_SQL = f"""
+WITH per AS (
+  SELECT ward_id, count(*) AS t,
+         count(CASE WHEN status = 'open' THEN 1 END) AS o,
+         count(CASE WHEN status = 'in_progress' THEN 1 END) AS p,
+         count(CASE WHEN status = 'resolved' THEN 1 END) AS r,
+         sum(CASE WHEN status = 'resolved' AND resolved_at IS NOT NULL
+                  THEN {_D.format("resolved_at")} - {_D.format("filed_at")} END) AS days, {_RES_N} AS n,
+         count(CASE WHEN status <> 'resolved' AND {_D.format(AS_OF_SQL)} - {_D.format("filed_at")} > 7 THEN 1 END) AS b
+  FROM complaint GROUP BY ward_id)
+SELECT w.ward_id, w.ward_name, coalesce(t, 0) AS total_complaints, o AS open_complaints,
+       p AS in_progress_complaints, r AS resolved_complaints, {_round_sql("days", "n")} AS avg_resolution_days,
+       b AS sla_breaches
+FROM ward w LEFT JOIN per USING (ward_id) ORDER BY w.ward_id
+"""
+
+SCORECARD_TOTALS_SQL = f"""
+SELECT count(*) AS total_complaints,
+       count(CASE WHEN status = 'open' THEN 1 END) AS open_complaints,
+       count(CASE WHEN status = 'in_progress' THEN 1 END) AS in_progress_complaints,
+       count(CASE WHEN status = 'resolved' THEN 1 END) AS resolved_complaints,
+       {_round_sql(f"sum(({_RES_US})::HUGEINT)", f"{_RES_N}::HUGEINT * 86400000000")} AS avg_resolution_days,
+       count(CASE WHEN status <> 'resolved' AND {AS_OF_SQL} - filed_at > INTERVAL 7 DAYS THEN 1 END) AS sla_breaches
+FROM complaint WHERE ward_id IN (SELECT ward_id FROM ward)
+"""
+
+MONTHLY_TREND_SQL = """
+SELECT strftime(timezone('UTC', filed_at), '%Y-%m') AS month, count(*) AS count
+FROM complaint WHERE filed_at IS NOT NULL GROUP BY 1 ORDER BY month DESC LIMIT 6
+"""
+
+DAMAGE_BREAKDOWN_SQL = f"""
+WITH per AS (SELECT damage_type, count(*) AS count FROM complaint GROUP BY damage_type)
+SELECT damage_type, count, {_round_sql("count * 100", "(SELECT count(*) FROM complaint)")} AS percentage
+FROM per ORDER BY count DESC, damage_type
+"""
+
+RESOLUTION_RATE_SQL = f"""
+SELECT w.ward_name, count(*) AS total, count(CASE WHEN c.status = 'resolved' THEN 1 END) AS resolved_count,
+       {_round_sql(f"sum(({_RES_US.replace('status', 'c.status')})::HUGEINT)",
+                   f"{_RES_N.replace('status', 'c.status')}::HUGEINT * 86400000000")} AS avg_days_to_resolve
+FROM complaint c JOIN ward w ON c.ward_id = w.ward_id
+GROUP BY w.ward_name ORDER BY w.ward_name
+"""
+
+_MAP_FEED = """
+  SELECT c.*, w.ward_name FROM complaint c
+  JOIN citizen ci ON c.citizen_id = ci.citizen_id JOIN ward w ON c.ward_id = w.ward_id
+  WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL"""
+
+MAP_STATS_SQL = f"""
+WITH feed AS ({_MAP_FEED})
+SELECT count(*) AS total, count(CASE WHEN status = 'open' THEN 1 END) AS open,
+       count(CASE WHEN status = 'in_progress' THEN 1 END) AS in_progress,
+       count(CASE WHEN status = 'resolved' THEN 1 END) AS resolved,
+       count(CASE WHEN status <> 'resolved' AND latitude <> 0 AND longitude <> 0 THEN 1 END) AS visible
+FROM feed
+"""
+
+MAP_WARDS_SQL = f"""
+WITH feed AS ({_MAP_FEED})
+SELECT row_number() OVER (ORDER BY ward_name) AS position, ward_name
+FROM (SELECT DISTINCT ward_name FROM feed) ORDER BY position
+"""
+
+ROSTER_COUNTS_SQL = "SELECT (SELECT count(*) FROM ward) AS wards, (SELECT count(*) FROM worker) AS workers"
+
+WARD_RANKING_SQL = f"""
+WITH per AS (
+  SELECT w.ward_id, w.ward_name, count(*) AS total, count(CASE WHEN c.status = 'resolved' THEN 1 END) AS resolved
+  FROM complaint c JOIN ward w ON c.ward_id = w.ward_id GROUP BY w.ward_id, w.ward_name),
+rated AS (SELECT *, {_round_sql("resolved * 100", "total")} AS resolution_rate FROM per)
+SELECT ward_id, ward_name, total, resolved, resolution_rate,
+       rank() OVER (ORDER BY resolution_rate DESC) AS rank
+FROM rated ORDER BY rank, ward_id
+"""
+
+WARDS_BY_VOLUME_SQL = f"""
+WITH counts AS ({WARD_STATUS_COUNTS_SQL.replace("ORDER BY w.ward_id", "")})
+SELECT row_number() OVER (ORDER BY total DESC, ward_id) AS position, ward_name, total, open, in_progress, resolved
+FROM counts ORDER BY position
+"""
+
+WORKER_AVAILABILITY_AUDIT_SQL = """
+WITH jobs AS (SELECT worker_id, count(*) AS n FROM complaint WHERE status <> 'resolved' GROUP BY worker_id)
+SELECT w.worker_id, w.ward_id, w.is_available, coalesce(j.n, 0) AS open_jobs
+FROM worker w LEFT JOIN jobs j ON j.worker_id = w.worker_id
+WHERE (w.is_available AND coalesce(j.n, 0) > 0) OR (NOT w.is_available AND coalesce(j.n, 0) = 0)
+ORDER BY w.worker_id
+"""
