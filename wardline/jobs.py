@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import analytics, listings
+from wardline.operators import analytics, intake, listings
+from wardline.sources import requests
 from wardline.tables import Tables
 
 
@@ -142,3 +143,47 @@ def resources_for(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_citizens(spark: SparkSession, folder: str) -> DataFrame:
     return listings.list_citizens(_t(spark, folder))
+
+
+def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.dedupe_requests(_t(spark, folder).api_request)
+
+
+def authorize_commands(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.authorize_commands(_t(spark, folder)).result
+
+
+def ingest_photos(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.ingest_photos(_t(spark, folder))
+
+
+def register_citizens(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.register_citizens(_t(spark, folder)).result
+
+
+def register_users(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.register_users(_t(spark, folder)).result
+
+
+def create_wards(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.create_wards(_t(spark, folder)).result
+
+
+def create_workers(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.create_workers(_t(spark, folder)).result
+
+
+def file_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.file_complaints(_t(spark, folder)).result
+
+
+def log_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.log_resources(_t(spark, folder)).result
+
+
+def post_advisories(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.post_advisories(_t(spark, folder)).result
+
+
+def upsert_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.upsert_feedback(_t(spark, folder)).result
