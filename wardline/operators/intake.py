@@ -234,8 +234,8 @@ def file_complaints(t: Tables) -> Outcome:
         (~B.optional_ok(_v(), "latitude", B.is_number) | ~B.optional_ok(_v(), "longitude", B.is_number), WRONG_TYPE),
         (~F.col("_citizen_ok"), "unknown_citizen"),
         (~F.col("_ward_ok"), "unknown_ward"),
-        (has_photo & (photo_reason == "extension"), "photo_extension"),
-        (has_photo & (photo_reason == "size"), "photo_size"),
+        (has_photo & F.coalesce(photo_reason == "extension", F.lit(False)), "photo_extension"),
+        (has_photo & F.coalesce(photo_reason == "size", F.lit(False)), "photo_size"),
         (~B.get(_v(), "damage_type", "string").isin(*DAMAGE_TYPES), "invalid_damage_type"),
         (~B.get(_v(), "severity", "string").isin(*SEVERITIES), "invalid_severity"),
     )
@@ -361,3 +361,254 @@ def upsert_feedback(t: Tables) -> Outcome:
     )
     table = old.unionByName(new.select(*old.columns))
     return Outcome(table, rejected, {"complaint_feedback": table})
+
+
+# Reference SQL (DuckDB dialect) stating what each intake query returns, over
+# views named after the tables; tests compare the Spark jobs with it.
+def _requests_sql(endpoint: str) -> str:
+    return f"""
+  r AS (
+    SELECT DISTINCT ON (request_id) request_id, received_at, user_id, path_id, photo_name, photo_bytes,
+           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS b, body
+    FROM api_request WHERE endpoint = '{endpoint}' ORDER BY request_id),
+  u AS (SELECT DISTINCT ON (user_id) user_id, role, officer_id FROM app_user WHERE user_id IS NOT NULL
+        ORDER BY user_id, role, officer_id, citizen_id),
+  q AS (SELECT r.*, u.role, u.officer_id AS author_officer FROM r LEFT JOIN u ON r.user_id = u.user_id)"""
+
+
+def _jt(field: str) -> str:
+    return f"coalesce(json_type(b, '$.{field}'), 'MISSING')"
+
+
+def _is_text(field: str) -> str:
+    return f"{_jt(field)} = 'VARCHAR'"
+
+
+def _is_int(field: str) -> str:
+    return f"{_jt(field)} IN ('UBIGINT', 'BIGINT')"
+
+
+def _is_num(field: str) -> str:
+    return f"{_jt(field)} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+
+def _opt(field: str, check: str) -> str:
+    return f"({_jt(field)} IN ('MISSING', 'NULL') OR {check})"
+
+
+REGISTER_CITIZENS_SQL = f"""
+WITH {_requests_sql(EP_CITIZEN)},
+c AS (SELECT *, CASE
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_text('name')} AND {_is_text('phone')}) THEN 'missing_field'
+    WHEN NOT ({_opt('email', _is_text('email'))} AND {_opt('address', _is_text('address'))}
+              AND {_opt('ward_no', _is_int('ward_no'))}) THEN 'wrong_type'
+    WHEN length(b->>'name') > 100 OR length(b->>'phone') > 15 OR coalesce(length(b->>'email'), 0) > 150
+      THEN 'too_long' END AS reason FROM q),
+ok AS (SELECT * FROM c WHERE reason IS NULL
+       AND b->>'phone' NOT IN (SELECT phone FROM citizen WHERE phone IS NOT NULL)),
+win AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY b->>'phone' ORDER BY request_id) = 1)
+SELECT (SELECT coalesce(max(citizen_id), 0) FROM citizen) + row_number() OVER (ORDER BY request_id) AS citizen_id,
+       request_id, b->>'name' AS name, b->>'phone' AS phone, b->>'email' AS email, b->>'address' AS address,
+       CAST(b->>'ward_no' AS INTEGER) AS ward_no
+FROM win ORDER BY request_id
+"""
+
+REGISTER_USERS_SQL = f"""
+WITH {_requests_sql(EP_REGISTER)},
+c AS (SELECT *, CASE
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_text('username')} AND {_is_text('password_hash')}) THEN 'missing_field'
+    WHEN {_jt('role')} <> 'MISSING' AND NOT ({_is_text('role')} AND b->>'role' IN ('citizen', 'officer', 'admin'))
+      THEN 'invalid_role'
+    WHEN length(b->>'username') > 100 THEN 'too_long' END AS reason FROM q),
+ok AS (SELECT * FROM c WHERE reason IS NULL
+       AND b->>'username' NOT IN (SELECT username FROM app_user WHERE username IS NOT NULL)),
+win AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY b->>'username' ORDER BY request_id) = 1)
+SELECT (SELECT coalesce(max(user_id), 0) FROM app_user) + row_number() OVER (ORDER BY request_id) AS user_id,
+       request_id, b->>'username' AS username, b->>'password_hash' AS hashed_password,
+       coalesce(b->>'role', 'citizen') AS role, CAST(NULL AS BIGINT) AS citizen_id, CAST(NULL AS BIGINT) AS officer_id,
+       received_at AS created_at
+FROM win ORDER BY request_id
+"""
+
+_TRIM = "regexp_replace(regexp_replace(b->>'{f}', '^\\s+', ''), '\\s+$', '')"
+
+CREATE_WARDS_SQL = f"""
+WITH {_requests_sql(EP_WARD)},
+c AS (SELECT *, {_TRIM.format(f='ward_name')} AS name, {_TRIM.format(f='city')} AS city, CASE
+    WHEN coalesce(role, '') <> 'admin' THEN 'forbidden'
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_text('ward_name')} AND {_opt('city', _is_text('city'))} AND {_opt('officer_id', _is_int('officer_id'))})
+      THEN 'wrong_type'
+    WHEN length({_TRIM.format(f='ward_name')}) = 0 THEN 'missing_field'
+    WHEN length({_TRIM.format(f='ward_name')}) > 100 OR coalesce(length({_TRIM.format(f='city')}), 0) > 100
+      THEN 'too_long'
+    WHEN {_jt('officer_id')} NOT IN ('MISSING', 'NULL')
+         AND CAST(b->>'officer_id' AS BIGINT) NOT IN (SELECT officer_id FROM officer WHERE officer_id IS NOT NULL)
+      THEN 'unknown_officer' END AS reason FROM q)
+SELECT (SELECT coalesce(max(ward_id), 0) FROM ward) + row_number() OVER (ORDER BY request_id) AS ward_id,
+       request_id, name AS ward_name, CASE WHEN coalesce(length(city), 0) = 0 THEN 'Pune' ELSE city END AS city,
+       CAST(b->>'officer_id' AS BIGINT) AS officer_id
+FROM c WHERE reason IS NULL ORDER BY request_id
+"""
+
+CREATE_WORKERS_SQL = f"""
+WITH {_requests_sql(EP_WORKER)},
+c AS (SELECT *, {_TRIM.format(f='name')} AS tname, {_TRIM.format(f='phone')} AS tphone, CASE
+    WHEN coalesce(role, '') <> 'admin' THEN 'forbidden'
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_text('name')} AND {_is_text('phone')} AND {_is_text('skill_type')}) THEN 'missing_field'
+    WHEN NOT ({_opt('ward_id', _is_int('ward_id'))} AND {_opt('base_latitude', _is_num('base_latitude'))}
+              AND {_opt('base_longitude', _is_num('base_longitude'))}) THEN 'wrong_type'
+    WHEN length({_TRIM.format(f='name')}) = 0 OR length({_TRIM.format(f='phone')}) = 0 THEN 'missing_field'
+    WHEN length({_TRIM.format(f='name')}) > 100 OR length({_TRIM.format(f='phone')}) > 15 THEN 'too_long'
+    WHEN b->>'skill_type' NOT IN ('road', 'drainage', 'electrical') THEN 'invalid_skill'
+    WHEN {_jt('ward_id')} NOT IN ('MISSING', 'NULL')
+         AND CAST(b->>'ward_id' AS BIGINT) NOT IN (SELECT ward_id FROM ward WHERE ward_id IS NOT NULL)
+      THEN 'unknown_ward' END AS reason FROM q)
+SELECT (SELECT coalesce(max(worker_id), 0) FROM worker) + row_number() OVER (ORDER BY request_id) AS worker_id,
+       request_id, tname AS name, tphone AS phone, b->>'skill_type' AS skill_type,
+       CAST(b->>'ward_id' AS BIGINT) AS ward_id, true AS is_available,
+       CAST(b->>'base_latitude' AS DOUBLE) AS base_latitude, CAST(b->>'base_longitude' AS DOUBLE) AS base_longitude
+FROM c WHERE reason IS NULL ORDER BY request_id
+"""
+
+_EXT = ("CASE WHEN regexp_replace(photo_name, '^\\.+', '') LIKE '%.%' "
+        "THEN lower(regexp_extract(photo_name, '\\.([^.]*)$', 1)) ELSE '' END")
+
+INGEST_PHOTOS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_request
+           WHERE endpoint = 'POST /complaints' AND photo_name IS NOT NULL ORDER BY request_id),
+d AS (SELECT *, {_EXT} IN ('jpg', 'jpeg', 'png') AS ext_ok, coalesce(photo_bytes <= 5242880, false) AS size_ok FROM r)
+SELECT request_id, photo_name, photo_bytes, ext_ok AND size_ok AS accepted,
+       CASE WHEN NOT ext_ok THEN 'extension' WHEN NOT size_ok THEN 'size' END AS reason,
+       CASE WHEN ext_ok AND size_ok
+            THEN 'uploads/' || CAST(epoch_us(received_at) // 1000000 AS VARCHAR) || '_' || photo_name END AS photo_path
+FROM d ORDER BY request_id
+"""
+
+FILE_COMPLAINTS_SQL = f"""
+WITH {_requests_sql(EP_FILE_COMPLAINT)},
+c AS (SELECT *, coalesce(length(photo_name), 0) > 0 AS has_photo,
+             {_EXT} IN ('jpg', 'jpeg', 'png') AS ext_ok, coalesce(photo_bytes <= 5242880, false) AS size_ok FROM q),
+d AS (SELECT *, CASE
+    WHEN role IS NULL THEN 'forbidden'
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_int('citizen_id')} AND {_is_int('ward_id')} AND {_is_text('description')}
+              AND {_is_text('damage_type')} AND {_is_text('severity')} AND {_is_text('address')}) THEN 'missing_field'
+    WHEN NOT ({_opt('latitude', _is_num('latitude'))} AND {_opt('longitude', _is_num('longitude'))}) THEN 'wrong_type'
+    WHEN CAST(b->>'citizen_id' AS BIGINT) NOT IN (SELECT citizen_id FROM citizen WHERE citizen_id IS NOT NULL)
+      THEN 'unknown_citizen'
+    WHEN CAST(b->>'ward_id' AS BIGINT) NOT IN (SELECT ward_id FROM ward WHERE ward_id IS NOT NULL) THEN 'unknown_ward'
+    WHEN has_photo AND NOT coalesce(ext_ok, false) THEN 'photo_extension'
+    WHEN has_photo AND NOT size_ok THEN 'photo_size'
+    WHEN b->>'damage_type' NOT IN ('pothole', 'crack', 'waterlogging', 'subsidence') THEN 'invalid_damage_type'
+    WHEN b->>'severity' NOT IN ('low', 'medium', 'critical') THEN 'invalid_severity' END AS reason FROM c)
+SELECT request_id,
+       (SELECT coalesce(max(complaint_id), 0) FROM complaint) + row_number() OVER (ORDER BY request_id) AS complaint_id,
+       CAST(b->>'citizen_id' AS BIGINT) AS citizen_id, CAST(b->>'ward_id' AS BIGINT) AS ward_id,
+       b->>'description' AS description, b->>'damage_type' AS damage_type, b->>'severity' AS severity,
+       'open' AS status, b->>'address' AS address,
+       CASE WHEN has_photo THEN 'uploads/' || CAST(epoch_us(received_at) // 1000000 AS VARCHAR) || '_' || photo_name
+       END AS photo_path,
+       CAST(b->>'latitude' AS DOUBLE) AS latitude, CAST(b->>'longitude' AS DOUBLE) AS longitude,
+       received_at AS filed_at
+FROM d WHERE reason IS NULL ORDER BY request_id
+"""
+
+LOG_RESOURCES_SQL = f"""
+WITH {_requests_sql(EP_RESOURCES)},
+c AS (SELECT *, round(TRY_CAST(b->>'quantity' AS DECIMAL(38, 10)), 2) AS qty,
+             round(TRY_CAST(b->>'cost_estimate' AS DECIMAL(38, 10)), 2) AS cost FROM q),
+d AS (SELECT *, CASE
+    WHEN coalesce(role, '') NOT IN ('officer', 'admin') THEN 'forbidden'
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN {_jt('material_name')} IN ('MISSING', 'NULL') OR {_jt('quantity')} IN ('MISSING', 'NULL')
+         OR {_jt('unit')} IN ('MISSING', 'NULL') THEN 'missing_field'
+    WHEN NOT ({_is_num('quantity')} AND {_opt('cost_estimate', _is_num('cost_estimate'))}
+              AND {_is_text('material_name')} AND {_is_text('unit')}) THEN 'wrong_type'
+    WHEN path_id IS NULL OR path_id NOT IN (SELECT complaint_id FROM complaint WHERE complaint_id IS NOT NULL)
+      THEN 'not_found'
+    WHEN length(b->>'material_name') > 100 OR length(b->>'unit') > 50 THEN 'too_long'
+    WHEN qty IS NULL OR abs(qty) >= 100000000
+         OR ({_jt('cost_estimate')} NOT IN ('MISSING', 'NULL') AND (cost IS NULL OR abs(cost) >= 10000000000))
+      THEN 'out_of_range' END AS reason FROM c)
+SELECT (SELECT coalesce(max(usage_id), 0) FROM resource_usage) + row_number() OVER (ORDER BY request_id) AS usage_id,
+       request_id, path_id AS complaint_id, b->>'material_name' AS material_name,
+       CAST(qty AS DECIMAL(10, 2)) AS quantity, b->>'unit' AS unit, CAST(cost AS DECIMAL(12, 2)) AS cost_estimate,
+       received_at AS logged_at
+FROM d WHERE reason IS NULL ORDER BY request_id
+"""
+
+POST_ADVISORIES_SQL = f"""
+WITH {_requests_sql(EP_ADVISORY)},
+d AS (SELECT *, CASE
+    WHEN coalesce(role, '') NOT IN ('officer', 'admin') THEN 'forbidden'
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_text('title')} AND {_is_text('message')}) THEN 'missing_field'
+    WHEN ({_jt('valid_days')} <> 'MISSING' AND NOT {_is_int('valid_days')}) OR NOT {_opt('ward_id', _is_int('ward_id'))}
+      THEN 'wrong_type'
+    WHEN {_jt('ward_id')} NOT IN ('MISSING', 'NULL')
+         AND CAST(b->>'ward_id' AS BIGINT) NOT IN (SELECT ward_id FROM ward WHERE ward_id IS NOT NULL) THEN 'unknown_ward'
+    WHEN length(b->>'title') > 255 THEN 'too_long' END AS reason FROM q)
+SELECT (SELECT coalesce(max(advisory_id), 0) FROM public_advisory) + row_number() OVER (ORDER BY request_id)
+         AS advisory_id,
+       request_id, CAST(b->>'ward_id' AS BIGINT) AS ward_id, coalesce(author_officer, 1) AS officer_id,
+       b->>'title' AS title, b->>'message' AS message,
+       received_at + to_days(CAST(coalesce(CAST(b->>'valid_days' AS BIGINT), 7) AS INTEGER)) AS valid_until,
+       received_at AS created_at
+FROM d WHERE reason IS NULL ORDER BY request_id
+"""
+
+UPSERT_FEEDBACK_SQL = f"""
+WITH {_requests_sql(EP_FEEDBACK)},
+s AS (SELECT DISTINCT ON (complaint_id) complaint_id, status FROM complaint WHERE complaint_id IS NOT NULL
+      ORDER BY complaint_id, status),
+d AS (SELECT q.*, s.status, s.complaint_id AS found, CASE
+    WHEN role IS NULL THEN 'forbidden'
+    WHEN b IS NULL THEN 'invalid_body'
+    WHEN NOT ({_is_int('rating')} AND {_opt('comments', _is_text('comments'))}) THEN 'wrong_type'
+    WHEN s.complaint_id IS NULL THEN 'not_found'
+    WHEN s.status <> 'resolved' THEN 'not_resolved'
+    WHEN CAST(b->>'rating' AS BIGINT) NOT BETWEEN 1 AND 5 THEN 'invalid_rating' END AS reason
+    FROM q LEFT JOIN s ON q.path_id = s.complaint_id),
+win AS (SELECT path_id AS complaint_id, CAST(b->>'rating' AS INTEGER) AS rating, b->>'comments' AS comments,
+               received_at AS submitted_at
+        FROM d WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY path_id ORDER BY request_id DESC) = 1),
+old AS (SELECT DISTINCT ON (complaint_id) * FROM complaint_feedback WHERE complaint_id IS NOT NULL
+        ORDER BY complaint_id, feedback_id, rating, comments, citizen_photo_path, submitted_at),
+kept AS (
+  SELECT o.feedback_id, o.complaint_id, coalesce(w.rating, o.rating) AS rating,
+         CASE WHEN w.complaint_id IS NOT NULL THEN w.comments ELSE o.comments END AS comments,
+         o.citizen_photo_path, coalesce(w.submitted_at, o.submitted_at) AS submitted_at
+  FROM old o LEFT JOIN win w ON o.complaint_id = w.complaint_id),
+fresh AS (
+  SELECT (SELECT coalesce(max(feedback_id), 0) FROM complaint_feedback) + row_number() OVER (ORDER BY w.complaint_id)
+           AS feedback_id,
+         w.complaint_id, w.rating, w.comments, CAST(NULL AS VARCHAR) AS citizen_photo_path, w.submitted_at
+  FROM win w WHERE w.complaint_id NOT IN (SELECT complaint_id FROM old))
+SELECT * FROM kept UNION ALL SELECT * FROM fresh
+"""
+
+AUTHORIZE_COMMANDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, endpoint, user_id FROM api_request ORDER BY request_id),
+u AS (SELECT DISTINCT ON (user_id) user_id, role FROM app_user WHERE user_id IS NOT NULL ORDER BY user_id, role,
+      officer_id, citizen_id)
+SELECT r.request_id, r.endpoint, r.user_id, u.role,
+       CASE WHEN r.endpoint IN ('POST /wards', 'POST /workers') THEN coalesce(u.role = 'admin', false)
+            WHEN r.endpoint IN ('PATCH /complaints/{id}/status', 'PATCH /complaints/{id}/worker',
+                                'POST /complaints/{id}/auto-assign', 'POST /complaints/{id}/resources',
+                                'POST /advisories') THEN coalesce(u.role IN ('officer', 'admin'), false)
+            WHEN r.endpoint IN ('POST /complaints', 'POST /complaints/{id}/feedback') THEN u.role IS NOT NULL
+            WHEN r.endpoint IN ('POST /citizens', 'POST /register') THEN true
+            ELSE false END AS allowed
+FROM r LEFT JOIN u ON r.user_id = u.user_id ORDER BY r.request_id
+"""
+
+DEDUPE_REQUESTS_SQL = """
+SELECT DISTINCT ON (request_id) request_id AS seq, received_at AS ts, user_id, endpoint AS kind, path_id, body,
+       photo_name, photo_bytes,
+       body IS NULL OR coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS body_valid
+FROM api_request ORDER BY request_id
+"""
