@@ -11,6 +11,23 @@ def max_id(table: DataFrame, key: str) -> Column:
     return table.select(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
 
 
+def value_bounds(table: DataFrame, col: str) -> tuple[Column, Column]:
+    """Lazy (min, max) of one column of a source table, as double scalar subqueries.
+
+    Operators pass the bounds of the table their order values come from (for
+    example the request log's request_id), so the bounds cost one narrow scan
+    instead of re-running the operator's own pipeline.
+    """
+    return (table.select(F.min(col).cast("double")).scalar(), table.select(F.max(col).cast("double")).scalar())
+
+
+def range_bucket(col: Column, bounds: tuple[Column, Column], n: int) -> Column:
+    """Equal-width value range of ``col`` between the bounds: an int in [0, n)."""
+    lo, hi = bounds
+    raw = F.floor((col.cast("double") - lo) / (hi - lo + F.lit(1.0)) * F.lit(n))
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(n - 1)).cast("int")
+
+
 def assign_ids(
     df: DataFrame,
     order_col: str,
@@ -18,11 +35,13 @@ def assign_ids(
     start: Column | int = 0,
     buckets: int | None = None,
     step: int = 1,
+    bounds: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Number rows ``start + step, start + 2*step, ...`` in ascending ``order_col``.
 
     ``order_col`` must be unique and numeric. Rows are cut into ``buckets`` value
-    ranges of the order column (bounds are lazy scalar subqueries), each range is
+    ranges of the order column (``bounds`` cover its values; by default they are
+    taken from ``df`` itself as lazy scalar subqueries), each range is
     numbered in its own task, and the per-range counts - one small row per range -
     give every range its offset. A global ``row_number`` would put all rows in one
     task instead.
@@ -30,10 +49,7 @@ def assign_ids(
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    lo = df.select(F.min(order_col).cast("double")).scalar()
-    hi = df.select(F.max(order_col).cast("double")).scalar()
-    span = hi - lo + F.lit(1.0)
-    bucket = F.least(F.floor((F.col(order_col).cast("double") - lo) / span * F.lit(n)), F.lit(n - 1)).cast("int")
+    bucket = range_bucket(F.col(order_col), bounds or value_bounds(df, order_col), n)
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.ids import range_bucket, value_bounds
 
-def with_previous(df: DataFrame, key: str, order_col: str, cols: list[str], chunks: int | None = None) -> DataFrame:
+
+def with_previous(
+    df: DataFrame, key: str, order_col: str, cols: list[str], chunks: int | None = None,
+    bounds: tuple[Column, Column] | None = None,
+) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``cols``: the value on the row before, within ``key``, by ``order_col``.
 
     ``order_col`` must be unique within a key. Each key's rows are split into
     ranges of ``order_col`` (chunks), so a hot key is spread over many tasks. Inside
     a chunk ``lag`` gives the previous row; the first row of a chunk takes the last
     row of the key's nearest earlier chunk, found from a one-row-per-chunk summary.
+    ``bounds`` cover the order values (see ``ids.value_bounds``).
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lo = df.select(F.min(order_col).cast("double")).scalar()
-    hi = df.select(F.max(order_col).cast("double")).scalar()
-    chunk = F.least(
-        F.floor((F.col(order_col).cast("double") - lo) / (hi - lo + F.lit(1.0)) * F.lit(n)), F.lit(n - 1)
-    ).cast("int")
+    chunk = range_bucket(F.col(order_col), bounds or value_bounds(df, order_col), n)
     tagged = df.withColumn("_chunk", chunk)
     inner = Window.partitionBy(key, "_chunk").orderBy(order_col)
-    local = tagged.withColumn("_rn", F.row_number().over(inner))
+    backwards = Window.partitionBy(key, "_chunk").orderBy(F.desc(order_col))
+    local = tagged.withColumn("_rn", F.row_number().over(inner)).withColumn("_rd", F.row_number().over(backwards))
     for c in cols:
         local = local.withColumn(f"prev_{c}", F.lag(c).over(inner))
-    last = tagged.groupBy(key, "_chunk").agg(F.max(F.struct(order_col, *cols)).alias("_last"))
+    # Both branches below read the same shuffle of ``local``, so the input is computed once.
+    last = local.where(F.col("_rd") == 1).select(key, "_chunk", F.struct(order_col, *cols).alias("_last"))
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
     carried = last.select(key, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
     joined = local.join(carried, [key, "_chunk"], "left")
@@ -34,4 +38,4 @@ def with_previous(df: DataFrame, key: str, order_col: str, cols: list[str], chun
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}"))
         )
-    return joined.drop("_chunk", "_rn", "_carry")
+    return joined.drop("_chunk", "_rn", "_rd", "_carry")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import analytics, intake, listings
+from wardline.operators import analytics, intake, lifecycle, listings, outbox
 from wardline.sources import requests
 from wardline.tables import Tables
 
@@ -187,3 +187,51 @@ def post_advisories(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return intake.upsert_feedback(_t(spark, folder)).result
+
+
+def apply_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.apply_status_changes(_t(spark, folder)).result
+
+
+def _transitions(t: Tables) -> DataFrame:
+    return lifecycle.apply_status_changes(t).result
+
+
+def derive_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return lifecycle.derive_audit_log(t, _transitions(t))
+
+
+def stamp_resolved_at(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return lifecycle.stamp_resolved_at(t, _transitions(t))
+
+
+def release_workers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return lifecycle.release_workers(t, _transitions(t))
+
+
+def net_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes between the stored complaint table and one where the latest status request of each complaint applied."""
+    t = _t(spark, folder)
+    return lifecycle.net_status_changes(t.complaint, lifecycle.latest_requested_status(t))
+
+
+def trigger_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return outbox.trigger_notifications(t, _transitions(t))
+
+
+def status_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return outbox.status_notifications(t, _transitions(t))
+
+
+def filed_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return outbox.filed_notifications(t, intake.file_complaints(t).result)
+
+
+def compose_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return outbox.compose_messages(_t(spark, folder))

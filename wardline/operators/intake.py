@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import add_days, body as B, file_extension
-from wardline.functions.ids import assign_ids, max_id
+from wardline.functions.ids import assign_ids, max_id, value_bounds
 from wardline.operators.common import Outcome
 from wardline.schema import (
     DAMAGE_TYPES, DEFAULT_CITY, ENDPOINT_POLICY, EP_ADVISORY, EP_CITIZEN, EP_FEEDBACK, EP_FILE_COMPLAINT,
@@ -39,6 +39,10 @@ def _trimmed(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+def _request_bounds(t: Tables):
+    return value_bounds(t.api_request, "request_id")
+
+
 def _split(cmds: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     tagged = cmds.withColumn("reason", reason)
     rejected = tagged.where(F.col("reason").isNotNull()).select(*COMMAND_COLUMNS, "reason")
@@ -103,7 +107,7 @@ def register_citizens(t: Tables) -> Outcome:
     ok, rejected = _split(cmds, reason)
     ok = ok.withColumn("phone", B.get(_v(), "phone", "string"))
     winners, dupes = _first_per_value(ok, "phone", t.citizen, "phone")
-    rows = assign_ids(winners, "seq", "citizen_id", max_id(t.citizen, "citizen_id")).select(
+    rows = assign_ids(winners, "seq", "citizen_id", max_id(t.citizen, "citizen_id"), bounds=_request_bounds(t)).select(
         "citizen_id", F.col("seq").alias("request_id"), B.get(_v(), "name", "string").alias("name"), "phone",
         B.get(_v(), "email", "string").alias("email"), B.get(_v(), "address", "string").alias("address"),
         B.get(_v(), "ward_no", "int").alias("ward_no"),
@@ -125,7 +129,7 @@ def register_users(t: Tables) -> Outcome:
     ok, rejected = _split(cmds, reason)
     ok = ok.withColumn("username", B.get(_v(), "username", "string"))
     winners, dupes = _first_per_value(ok, "username", t.app_user, "username")
-    rows = assign_ids(winners, "seq", "user_id", max_id(t.app_user, "user_id")).select(
+    rows = assign_ids(winners, "seq", "user_id", max_id(t.app_user, "user_id"), bounds=_request_bounds(t)).select(
         "user_id", F.col("seq").alias("request_id"), "username",
         B.get(_v(), "password_hash", "string").alias("hashed_password"),
         F.coalesce(B.get(_v(), "role", "string"), F.lit("citizen")).alias("role"),
@@ -151,7 +155,7 @@ def create_wards(t: Tables) -> Outcome:
         (B.present(_v(), "officer_id") & ~F.col("_officer_ok"), "unknown_officer"),
     )
     ok, rejected = _split(cmds, reason)
-    rows = assign_ids(ok, "seq", "ward_id", max_id(t.ward, "ward_id")).select(
+    rows = assign_ids(ok, "seq", "ward_id", max_id(t.ward, "ward_id"), bounds=_request_bounds(t)).select(
         "ward_id", F.col("seq").alias("request_id"), name.alias("ward_name"),
         F.when(F.coalesce(F.length(city), F.lit(0)) == 0, F.lit(DEFAULT_CITY)).otherwise(city).alias("city"),
         B.get(_v(), "officer_id", "long").alias("officer_id"),
@@ -177,7 +181,7 @@ def create_workers(t: Tables) -> Outcome:
         (B.present(_v(), "ward_id") & ~F.col("_ward_ok"), "unknown_ward"),
     )
     ok, rejected = _split(cmds, reason)
-    rows = assign_ids(ok, "seq", "worker_id", max_id(t.worker, "worker_id")).select(
+    rows = assign_ids(ok, "seq", "worker_id", max_id(t.worker, "worker_id"), bounds=_request_bounds(t)).select(
         "worker_id", F.col("seq").alias("request_id"), name.alias("name"), phone.alias("phone"),
         B.get(_v(), "skill_type", "string").alias("skill_type"), B.get(_v(), "ward_id", "long").alias("ward_id"),
         F.lit(True).alias("is_available"), B.get(_v(), "base_latitude", "double").alias("base_latitude"),
@@ -240,7 +244,7 @@ def file_complaints(t: Tables) -> Outcome:
         (~B.get(_v(), "severity", "string").isin(*SEVERITIES), "invalid_severity"),
     )
     ok, rejected = _split(cmds, reason)
-    rows = assign_ids(ok, "seq", "complaint_id", max_id(t.complaint, "complaint_id")).select(
+    rows = assign_ids(ok, "seq", "complaint_id", max_id(t.complaint, "complaint_id"), bounds=_request_bounds(t)).select(
         F.col("seq").alias("request_id"), "complaint_id",
         B.get(_v(), "citizen_id", "long").alias("citizen_id"), B.get(_v(), "ward_id", "long").alias("ward_id"),
         B.get(_v(), "description", "string").alias("description"),
@@ -282,7 +286,7 @@ def log_resources(t: Tables) -> Outcome:
         (q_big | cost_big, "out_of_range"),
     )
     ok, rejected = _split(cmds, reason)
-    rows = assign_ids(ok, "seq", "usage_id", max_id(t.resource_usage, "usage_id")).select(
+    rows = assign_ids(ok, "seq", "usage_id", max_id(t.resource_usage, "usage_id"), bounds=_request_bounds(t)).select(
         "usage_id", F.col("seq").alias("request_id"), F.col("path_id").alias("complaint_id"),
         B.get(_v(), "material_name", "string").alias("material_name"), q.cast("decimal(10,2)").alias("quantity"),
         B.get(_v(), "unit", "string").alias("unit"), cost.cast("decimal(12,2)").alias("cost_estimate"),
@@ -306,7 +310,7 @@ def post_advisories(t: Tables, fallback_officer: int = 1) -> Outcome:
     )
     ok, rejected = _split(cmds, reason)
     days = F.coalesce(B.get(_v(), "valid_days", "int"), F.lit(7))
-    rows = assign_ids(ok, "seq", "advisory_id", max_id(t.public_advisory, "advisory_id")).select(
+    rows = assign_ids(ok, "seq", "advisory_id", max_id(t.public_advisory, "advisory_id"), bounds=_request_bounds(t)).select(
         "advisory_id", F.col("seq").alias("request_id"), B.get(_v(), "ward_id", "long").alias("ward_id"),
         F.coalesce(F.col("officer_id"), F.lit(fallback_officer)).cast("long").alias("officer_id"),
         B.get(_v(), "title", "string").alias("title"), B.get(_v(), "message", "string").alias("message"),
@@ -357,7 +361,7 @@ def upsert_feedback(t: Tables) -> Outcome:
     old = merged.where(F.col("feedback_id").isNotNull())
     new = assign_ids(
         merged.where(F.col("feedback_id").isNull()).drop("feedback_id"), "complaint_id", "feedback_id",
-        max_id(t.complaint_feedback, "feedback_id"),
+        max_id(t.complaint_feedback, "feedback_id"), bounds=value_bounds(t.complaint, "complaint_id"),
     )
     table = old.unionByName(new.select(*old.columns))
     return Outcome(table, rejected, {"complaint_feedback": table})
