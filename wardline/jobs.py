@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import analytics, intake, lifecycle, listings, outbox
+from wardline.operators import analytics, dispatch, intake, lifecycle, listings, outbox
 from wardline.sources import requests
 from wardline.tables import Tables
 
@@ -235,3 +235,15 @@ def filed_notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 def compose_messages(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.compose_messages(_t(spark, folder))
+
+
+def nearest_worker(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.nearest_worker(_t(spark, folder))
+
+
+def assign_workers(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.assign_workers(_t(spark, folder)).result
+
+
+def auto_assign(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.auto_assign(_t(spark, folder)).result

@@ -54,3 +54,19 @@ def set_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder jobs cut lineage into.
+
+    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise a
+    ``_checkpoints`` folder under the session's warehouse folder, which on a
+    cluster is shared storage.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return set_checkpoint_dir_if_unset(spark, warehouse.rstrip("/") + "/_checkpoints")
