@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import analytics, dispatch, intake, lifecycle, listings, outbox
+from wardline.operators import analytics, dispatch, intake, integrity, lifecycle, listings, outbox
+from wardline.session import ensure_checkpoint_dir, scratch_path
 from wardline.sources import requests
 from wardline.tables import Tables
 
@@ -247,3 +248,19 @@ def assign_workers(spark: SparkSession, folder: str) -> DataFrame:
 
 def auto_assign(spark: SparkSession, folder: str) -> DataFrame:
     return dispatch.auto_assign(_t(spark, folder)).result
+
+
+def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the snapshot and publish it to a fresh folder under the checkpoint root."""
+    ensure_checkpoint_dir(spark)
+    return integrity.load_snapshot(spark, folder, scratch_path(spark, "snapshot")).result
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.check_references(_t(spark, folder)).result
+
+
+def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the wards whose exact name repeats a lower-numbered ward's, with every dependent row."""
+    t = _t(spark, folder)
+    return integrity.delete_cascade(t, integrity.duplicate_name_wards(t.ward)).result
