@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import analytics, dispatch, intake, integrity, lifecycle, listings, outbox
+from wardline.operators import analytics, dispatch, intake, integrity, lifecycle, listings, outbox, reports
 from wardline.session import ensure_checkpoint_dir, scratch_path
-from wardline.sources import requests
+from wardline.sources import json_dump, photos, requests
 from wardline.tables import Tables
 
 
@@ -264,3 +264,19 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the wards whose exact name repeats a lower-numbered ward's, with every dependent row."""
     t = _t(spark, folder)
     return integrity.delete_cascade(t, integrity.duplicate_name_wards(t.ward)).result
+
+
+def export_json(spark: SparkSession, folder: str) -> DataFrame:
+    return json_dump.export_json(_t(spark, folder).complaint)
+
+
+def resolve_photos(spark: SparkSession, folder: str) -> DataFrame:
+    return photos.resolve_photos(_t(spark, folder).complaint)
+
+
+def complaint_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.complaint_receipts(_t(spark, folder))
+
+
+def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.analytics_report(_t(spark, folder))
