@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import analytics, dispatch, intake, integrity, lifecycle, listings, outbox, reports
+from wardline.plans import catalog, replay
 from wardline.session import ensure_checkpoint_dir, scratch_path
 from wardline.sources import json_dump, photos, requests
 from wardline.tables import Tables
@@ -280,3 +281,68 @@ def complaint_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.analytics_report(_t(spark, folder))
+
+
+def sql_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the SQL catalog over the folder's tables and run the ward report through it."""
+    return catalog.all_wards_report(spark, _t(spark, folder))
+
+
+def replay_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the folder's request log over its snapshot into a fresh folder under the checkpoint root."""
+    ensure_checkpoint_dir(spark)
+    return replay.replay_requests(spark, _t(spark, folder), scratch_path(spark, "replay")).result
+
+
+def _stream_run(spark: SparkSession, label: str) -> str:
+    ensure_checkpoint_dir(spark)
+    return scratch_path(spark, label)
+
+
+def stream_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the intake stream over the folder's request log to completion and return the stored filings."""
+    from wardline.streaming import common, intake as st
+
+    t = _t(spark, folder)
+    return st.run_stream_intake(spark, common.table_stream(spark, folder, "api_request"), t,
+                                _stream_run(spark, "stream-intake"))
+
+
+def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.streaming import common, lifecycle as st
+
+    t = _t(spark, folder)
+    return st.run_stream_lifecycle(spark, common.table_stream(spark, folder, "api_request"), t,
+                                   _stream_run(spark, "stream-lifecycle"))
+
+
+def stream_ward_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifecycle stream to a transitions sink, then the counts stream over that sink."""
+    import os
+
+    from wardline.streaming import common, lifecycle as sl, ward_counts as sw
+    from wardline.operators.lifecycle import TRANSITION_COLUMNS
+
+    t = _t(spark, folder)
+    run = _stream_run(spark, "stream-ward-counts")
+    sl.run_stream_lifecycle(spark, common.table_stream(spark, folder, "api_request"), t, os.path.join(run, "lifecycle"))
+    schema = spark.read.parquet(os.path.join(run, "lifecycle", "transitions")).select(*TRANSITION_COLUMNS).schema
+    transitions = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(
+        os.path.join(run, "lifecycle", "transitions"))
+    return sw.run_stream_ward_counts(spark, transitions, t, os.path.join(run, "counts"))
+
+
+def stream_auto_assign(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.streaming import common, dispatch as st
+
+    t = _t(spark, folder)
+    return st.run_stream_auto_assign(spark, common.table_stream(spark, folder, "api_request"), t,
+                                     _stream_run(spark, "stream-auto-assign"))
+
+
+def stream_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.streaming import common, outbox as st
+
+    t = _t(spark, folder)
+    return st.run_stream_outbox(spark, common.table_stream(spark, folder, "notification"), t,
+                                _stream_run(spark, "stream-outbox"))

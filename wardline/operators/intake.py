@@ -219,11 +219,14 @@ def ingest_photos(t: Tables) -> DataFrame:
     )
 
 
-def file_complaints(t: Tables) -> Outcome:
+def file_complaints(t: Tables, ids: str = "dense") -> Outcome:
     """New complaints from filings: checked for account, body, citizen, ward, photo, then enums.
 
     Stored as 'open' with no worker; filed_at is the arrival time. Coordinates
-    are optional and not range-checked.
+    are optional and not range-checked. ``ids='dense'`` numbers accepted filings
+    after the largest complaint_id in request order; ``ids='request'`` uses the
+    largest complaint_id plus the request_id, which is stable however the
+    requests are split into batches.
     """
     cmds = commands_for(t, EP_FILE_COMPLAINT)
     cmds = _exists(cmds, B.get(_v(), "citizen_id", "long"), t.citizen, "citizen_id", "_citizen_ok")
@@ -244,7 +247,11 @@ def file_complaints(t: Tables) -> Outcome:
         (~B.get(_v(), "severity", "string").isin(*SEVERITIES), "invalid_severity"),
     )
     ok, rejected = _split(cmds, reason)
-    rows = assign_ids(ok, "seq", "complaint_id", max_id(t.complaint, "complaint_id"), bounds=_request_bounds(t)).select(
+    if ids == "request":
+        numbered = ok.withColumn("complaint_id", max_id(t.complaint, "complaint_id") + F.col("seq"))
+    else:
+        numbered = assign_ids(ok, "seq", "complaint_id", max_id(t.complaint, "complaint_id"), bounds=_request_bounds(t))
+    rows = numbered.select(
         F.col("seq").alias("request_id"), "complaint_id",
         B.get(_v(), "citizen_id", "long").alias("citizen_id"), B.get(_v(), "ward_id", "long").alias("ward_id"),
         B.get(_v(), "description", "string").alias("description"),

@@ -70,6 +70,11 @@ def filed_notifications(t: Tables, filed: DataFrame) -> DataFrame:
     )
 
 
+def max_notification_id(t: Tables):
+    """Largest stored notification id (0 when empty), as a lazy scalar."""
+    return max_id(t.notification, "notification_id")
+
+
 def append_notifications(t: Tables, rows: DataFrame, order_col: str, bounds=None) -> DataFrame:
     """The notification table with ``rows`` appended under new ids in ``order_col`` order."""
     numbered = assign_ids(rows, order_col, "notification_id", max_id(t.notification, "notification_id"), bounds=bounds)
