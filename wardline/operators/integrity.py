@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,38 +55,36 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def _keep_first(df: DataFrame, col: str, reason: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose ``col`` value appeared earlier in file order are rejected with ``reason``.
+def _flag_repeats(df: DataFrame, col: str, reason: str) -> DataFrame:
+    """Set ``reason`` on still-valid rows whose ``col`` value appeared earlier in file order.
 
     The earliest position per value is a map-side-combined ``min``, so one
     value repeated across many rows does not gather in one task.
     """
-    first = df.groupBy(col).agg(F.min(F.struct(*ORDER_COLS)).alias("_first"))
+    live = F.col("reason").isNull() & F.col(col).isNotNull()
+    first = df.where(live).groupBy(col).agg(F.min(F.struct(*ORDER_COLS)).alias("_first"))
     j = df.join(first, col, "left")
-    is_first = F.col(col).isNull() | ((F.col("_file") == F.col("_first._file")) & (F.col("_row") == F.col("_first._row")))
-    keep = j.where(is_first).drop("_first")
-    drop = j.where(~is_first).drop("_first").withColumn("reason", F.lit(reason))
-    return keep, drop
+    later = live & ~((F.col("_file") == F.col("_first._file")) & (F.col("_row") == F.col("_first._row")))
+    return j.withColumn("reason", F.when(later, F.lit(reason)).otherwise(F.col("reason"))).drop("_first")
 
 
-def validate_table(name: str, df: DataFrame, accepted: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with reason) for one table, given already-validated parents."""
+def validate_table(name: str, df: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """The table with ``reason``: null for valid rows, else the first failed check in constraint order.
+
+    Parents are checked against ``accepted`` (the already-validated parent tables).
+    """
     tagged = df.withColumn("reason", _first_reason(_row_checks(name)))
-    rejected = [tagged.where(F.col("reason").isNotNull())]
-    ok = tagged.where(F.col("reason").isNull()).drop("reason")
-    ok, dup = _keep_first(ok, KEYS[name], "duplicate_key")
-    rejected.append(dup)
+    tagged = _flag_repeats(tagged, KEYS[name], "duplicate_key")
     for col in UNIQUE.get(name, ()):
-        ok, dup = _keep_first(ok, col, f"duplicate_{col}")
-        rejected.append(dup)
+        tagged = _flag_repeats(tagged, col, f"duplicate_{col}")
     for col, parent in REQUIRED_PARENTS.get(name, ()):
-        keys = accepted[parent].select(F.col(KEYS[parent]).alias("_pk")).distinct()
-        orphan = ok.join(keys, F.col(col) == F.col("_pk"), "left_anti").withColumn("reason", F.lit(f"missing_{parent}"))
-        ok = ok.join(keys, F.col(col) == F.col("_pk"), "left_semi")
-        rejected.append(orphan)
-    cols = SCHEMAS[name].fieldNames()
-    bad = reduce(lambda a, b: a.unionByName(b), rejected).select(*cols, *ORDER_COLS, "reason")
-    return ok.select(*cols, *ORDER_COLS), bad
+        keys = accepted[parent].select(F.col(KEYS[parent]).alias(f"_pk_{col}")).distinct().withColumn(
+            f"_ok_{col}", F.lit(True))
+        tagged = tagged.join(keys, F.col(col) == F.col(f"_pk_{col}"), "left")
+        missing = F.col("reason").isNull() & F.col(f"_ok_{col}").isNull()
+        tagged = tagged.withColumn("reason", F.when(missing, F.lit(f"missing_{parent}")).otherwise(F.col("reason")))
+        tagged = tagged.drop(f"_pk_{col}", f"_ok_{col}")
+    return tagged.select(*SCHEMAS[name].fieldNames(), *ORDER_COLS, "reason")
 
 
 def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> Outcome:
@@ -103,16 +102,19 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
     accepted: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
-        raw = read_with_order(spark, folder, name)
-        ok, bad = validate_table(name, raw, accepted)
+        tagged = validate_table(name, read_with_order(spark, folder, name), accepted)
         if out_dir is not None:
+            # One validation pass feeds both outputs; the copy is released after the writes.
+            tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
             ok_path = os.path.join(out_dir, f"{name}.parquet")
             bad_path = os.path.join(out_dir, "quarantine", f"{name}.parquet")
-            ok.write.mode("overwrite").parquet(ok_path)
-            bad.write.mode("overwrite").parquet(bad_path)
-            ok, bad = spark.read.parquet(ok_path), spark.read.parquet(bad_path)
-        accepted[name] = ok
-        quarantine[name] = bad
+            tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(ok_path)
+            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
+            tagged.unpersist()
+            accepted[name], quarantine[name] = spark.read.parquet(ok_path), spark.read.parquet(bad_path)
+        else:
+            accepted[name] = tagged.where(F.col("reason").isNull()).drop("reason")
+            quarantine[name] = tagged.where(F.col("reason").isNotNull())
     counts = []
     for name in LOAD_ORDER:
         tally = accepted[name].select(F.lit(1).alias("_a"), F.lit(0).alias("_r")).unionByName(
