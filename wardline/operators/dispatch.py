@@ -111,8 +111,8 @@ def nearest_among(points: DataFrame, cands: DataFrame, max_levels: int = 40) ->
 
     ``points``: (pid, ward_id, lat, lon); ``cands``: (worker_id, name, ward_id, wlat, wlon).
     Returns (pid, worker_id, name, distance_km) for points whose ward has a
-    candidate. The ids of still-unsettled points are checkpointed after each
-    level, so the plan stays short however many levels run.
+    candidate. Each level's judgements are checkpointed, so the plan stays short
+    however many levels run and no level is computed twice.
     """
     ensure_checkpoint_dir(points.sparkSession)
     sites = _sites(cands)
@@ -145,15 +145,16 @@ def nearest_among(points: DataFrame, cands: DataFrame, max_levels: int = 40) ->
         crosses = ((F.col("cj") - F.lit(1)) * F.col("cell") < F.lit(-180.0)) | (
             (F.col("cj") + F.lit(2)) * F.col("cell") > F.lit(180.0))
         settled = F.col("final") | (~crosses & (F.col("b.d") < _settle_bound_km(F.col("lat"), F.col("cell")) - F.lit(SETTLE_MARGIN_KM)))
-        judged = judged.withColumn("_ok", settled)
+        # Each level is written once: its settled rows feed the result and the rest
+        # the next level, and the next plan starts from stored rows.
+        judged = judged.withColumn("_ok", settled).select("pid", "b", "_ok").checkpoint(eager=True)
         results.append(judged.where("_ok").select("pid", "b.worker_id", "b.name", F.col("b.d").alias("distance_km")))
-        left = cur.select("pid").join(judged.where("_ok").select("pid"), "pid", "left_anti")
-        # Materialise the unsettled ids so the next level's plan starts from a
-        # stored table instead of embedding every earlier level.
-        left = left.checkpoint(eager=True)
+        left = judged.where(~F.col("_ok")).select("pid")
+        unmatched = cur.select("pid").join(judged.select("pid"), "pid", "left_anti")
+        left = left.unionByName(unmatched)
         if left.limit(1).count() == 0:
             break
-        pending = left
+        pending = left.checkpoint(eager=True)
         if 2**level * 1e-4 > 4 * TOP_CELL_DEGREES:
             break
     out = results[0]

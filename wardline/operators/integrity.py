@@ -8,6 +8,7 @@ applied as DataFrame predicates because Parquet tables enforce none of them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -26,6 +27,12 @@ LOAD_ORDER = (
     "officer", "ward", "citizen", "worker", "complaint", "complaint_log", "app_user", "notification",
     "complaint_feedback", "resource_usage", "public_advisory",
 )
+# The same tables grouped by dependency: a level needs only the levels before it.
+LOAD_LEVELS = (
+    ("officer", "ward", "citizen", "worker", "app_user", "public_advisory"),
+    ("complaint",),
+    ("complaint_log", "notification", "complaint_feedback", "resource_usage"),
+)
 ORDER_COLS = ("_file", "_row")
 
 
@@ -101,20 +108,25 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     accepted: dict[str, DataFrame] = {}
     quarantine: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
+
+    def run(name: str) -> tuple[str, DataFrame, DataFrame]:
         tagged = validate_table(name, read_with_order(spark, folder, name), accepted)
-        if out_dir is not None:
-            # One validation pass feeds both outputs; the copy is released after the writes.
-            tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-            ok_path = os.path.join(out_dir, f"{name}.parquet")
-            bad_path = os.path.join(out_dir, "quarantine", f"{name}.parquet")
-            tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(ok_path)
-            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
-            tagged.unpersist()
-            accepted[name], quarantine[name] = spark.read.parquet(ok_path), spark.read.parquet(bad_path)
-        else:
-            accepted[name] = tagged.where(F.col("reason").isNull()).drop("reason")
-            quarantine[name] = tagged.where(F.col("reason").isNotNull())
+        if out_dir is None:
+            return name, tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+        # One validation pass feeds both outputs; the copy is released after the writes.
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        ok_path = os.path.join(out_dir, f"{name}.parquet")
+        bad_path = os.path.join(out_dir, "quarantine", f"{name}.parquet")
+        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(ok_path)
+        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
+        tagged.unpersist()
+        return name, spark.read.parquet(ok_path), spark.read.parquet(bad_path)
+
+    # Tables of one dependency level are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for level in LOAD_LEVELS:
+            for name, ok, bad in pool.map(run, level):
+                accepted[name], quarantine[name] = ok, bad
     counts = []
     for name in LOAD_ORDER:
         tally = accepted[name].select(F.lit(1).alias("_a"), F.lit(0).alias("_r")).unionByName(
