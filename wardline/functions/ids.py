@@ -12,13 +12,14 @@ def max_id(table: DataFrame, key: str) -> Column:
 
 
 def value_bounds(table: DataFrame, col: str) -> tuple[Column, Column]:
-    """Lazy (min, max) of one column of a source table, as double scalar subqueries.
+    """Lazy (min, max) of one column of a source table, from one scalar subquery.
 
     Operators pass the bounds of the table their order values come from (for
     example the request log's request_id), so the bounds cost one narrow scan
     instead of re-running the operator's own pipeline.
     """
-    return (table.select(F.min(col).cast("double")).scalar(), table.select(F.max(col).cast("double")).scalar())
+    b = table.select(F.struct(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))).scalar()
+    return b["lo"], b["hi"]
 
 
 def range_bucket(col: Column, bounds: tuple[Column, Column], n: int) -> Column:

@@ -51,11 +51,14 @@ def _split(cmds: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def _exists(cmds: DataFrame, key_col: Column, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``key_col`` matches a parent key (null key gives false)."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    keys = keys.withColumn(flag, F.lit(True))
-    out = cmds.join(keys, key_col == F.col("_pk"), "left").drop("_pk")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    """Add boolean ``flag``: whether ``key_col`` matches a parent key (a null key gives false).
+
+    Written as a correlated EXISTS, which Spark plans as an existence join: no
+    de-duplication of the parent and no fan-out when a parent key repeats.
+    """
+    keyed = cmds.withColumn(f"{flag}_key", key_col)
+    hit = parent.where(F.col(parent_key) == F.col(f"{flag}_key").outer()).exists()
+    return keyed.withColumn(flag, hit).drop(f"{flag}_key")
 
 
 def _append(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,36 +61,62 @@ def replay_requests(spark: SparkSession, t: Tables, out_dir: str) -> Outcome:
     rejected: list[DataFrame] = []
 
     def phase(i: int, out: Outcome, changed: dict[str, DataFrame]) -> Tables:
+        folder = os.path.join(work, f"{i:02d}")
         if out.rejected is not None:
-            rejected.append(out.rejected.select(*COMMAND_COLUMNS, "reason"))
-        return _publish(spark, cur, changed, os.path.join(work, f"{i:02d}"))
+            path = os.path.join(folder, "_rejected.parquet")
+            out.rejected.select(*COMMAND_COLUMNS, "reason").write.mode("overwrite").parquet(path)
+            rejected.append(spark.read.parquet(path))
+        published = _publish(spark, cur, changed, folder)
+        for df in held:
+            df.unpersist()
+        held.clear()
+        return published
+
+    held: list[DataFrame] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        # The phase's tables are all built from this result; caching it runs the operator once.
+        held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
     cur = t
     out = intake.register_users(cur)
+    hold(out.result)
     cur = phase(1, out, {"app_user": out.tables["app_user"]})
     out = intake.register_citizens(cur)
+    hold(out.result)
     cur = phase(2, out, {"citizen": out.tables["citizen"]})
     out = intake.create_wards(cur)
+    hold(out.result)
     cur = phase(3, out, {"ward": out.tables["ward"]})
     out = intake.create_workers(cur)
+    hold(out.result)
     cur = phase(4, out, {"worker": out.tables["worker"]})
     out = intake.file_complaints(cur)
+    hold(out.result)
     filed = outbox.filed_notifications(cur, out.result)
     cur = phase(5, out, {"complaint": out.tables["complaint"],
                          "notification": outbox.append_notifications(cur, filed, "request_id")})
     out = lifecycle.apply_status_changes(cur)
+    hold(out.result)
     cur = phase(6, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"],
                          **_with_log_and_outbox(cur, out.result, named_rows=True)})
     out = dispatch.assign_workers(cur)
+    hold(out.result)
     cur = phase(7, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"]})
     out = dispatch.auto_assign(cur)
+    hold(out.result)
+    hold(out.tables["transitions"])
     cur = phase(8, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"],
                          **_with_log_and_outbox(cur, out.tables["transitions"], named_rows=False)})
     out = intake.upsert_feedback(cur)
+    hold(out.result)
     cur = phase(9, out, {"complaint_feedback": out.tables["complaint_feedback"]})
     out = intake.log_resources(cur)
+    hold(out.result)
     cur = phase(10, out, {"resource_usage": out.tables["resource_usage"]})
     out = intake.post_advisories(cur)
+    hold(out.result)
     cur = phase(11, out, {"public_advisory": out.tables["public_advisory"]})
 
     final = _publish(spark, cur, {n: cur[n] for n in SNAPSHOT_TABLES}, out_dir)
