@@ -346,3 +346,11 @@ def stream_outbox(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return st.run_stream_outbox(spark, common.table_stream(spark, folder, "notification"), t,
                                 _stream_run(spark, "stream-outbox"))
+
+
+def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.backlog_aging(_t(spark, folder))
+
+
+def ward_material_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ward_material_costs(_t(spark, folder))

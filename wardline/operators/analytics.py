@@ -268,6 +268,49 @@ def worker_availability_audit(t: Tables) -> DataFrame:
     return w.where(bad).orderBy("worker_id")
 
 
+def backlog_aging(t: Tables, as_of=None) -> DataFrame:
+    """Unresolved complaints of every ward by whole days pending at ``as_of``.
+
+    Bands: 0-7, 8-14, 15-30 and over 30 days; complaints filed after ``as_of``
+    are not yet pending. Empty wards give zeros.
+    """
+    as_of_ts = as_timestamp(as_of)
+    days = F.floor(elapsed_micros(F.col("filed_at"), as_of_ts) / F.lit(MICROS_PER_DAY))
+    pending = t.complaint.where((F.col("status") != "resolved") & (F.col("filed_at") <= as_of_ts))
+    per_ward = pending.groupBy("ward_id").agg(
+        F.count(F.lit(1)).alias("unresolved"),
+        _count_if(days <= 7).alias("days_0_7"),
+        _count_if((days >= 8) & (days <= 14)).alias("days_8_14"),
+        _count_if((days >= 15) & (days <= 30)).alias("days_15_30"),
+        _count_if(days > 30).alias("days_over_30"),
+    )
+    out = t.dim("ward").select("ward_id", "ward_name").join(per_ward, "ward_id", "left")
+    return out.select("ward_id", "ward_name", *[z(c).alias(c) for c in
+                      ("unresolved", "days_0_7", "days_8_14", "days_15_30", "days_over_30")]).orderBy("ward_id")
+
+
+def ward_material_costs(t: Tables) -> DataFrame:
+    """Material usage per complaint ward and month of logging, with the summed cost estimate.
+
+    A double submission (same complaint, material, amounts, unit and time
+    under another usage_id) counts once. Usage rows are reduced per complaint
+    and month before they meet the complaint table, so the join carries one
+    row per complaint and month.
+    """
+    usage = t.resource_usage.dropDuplicates(
+        ["complaint_id", "material_name", "quantity", "unit", "cost_estimate", "logged_at"])
+    per_complaint = usage.groupBy("complaint_id", month_key(F.col("logged_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("cost_estimate").alias("_cost"),
+        F.count(F.when(F.col("cost_estimate").isNull(), F.lit(1))).alias("_nocost"),
+    )
+    wards = t.complaint.select("complaint_id", "ward_id")
+    per_ward = per_complaint.join(wards, "complaint_id").groupBy("ward_id", "month").agg(
+        F.sum("_rows").cast("long").alias("usage_rows"), F.count(F.lit(1)).cast("long").alias("complaints"),
+        F.sum("_cost").cast("decimal(22,2)").alias("total_cost"), F.sum("_nocost").cast("long").alias("rows_without_cost"),
+    )
+    return per_ward.orderBy("ward_id", "month")
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over views
 # named after the tables; tests compare the Spark jobs with it.
 AS_OF_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
@@ -409,3 +452,21 @@ FROM worker w LEFT JOIN jobs j ON j.worker_id = w.worker_id
 WHERE (w.is_available AND coalesce(j.n, 0) > 0) OR (NOT w.is_available AND coalesce(j.n, 0) = 0)
 ORDER BY w.worker_id
 """
+
+BACKLOG_AGING_SQL = f"""
+WITH p AS (SELECT ward_id, (epoch_us({AS_OF_SQL}) - epoch_us(filed_at)) // 86400000000 AS d FROM complaint
+           WHERE status <> 'resolved' AND filed_at <= {AS_OF_SQL})
+SELECT w.ward_id, w.ward_name, count(p.d) AS unresolved,
+       count(CASE WHEN d <= 7 THEN 1 END) AS days_0_7, count(CASE WHEN d BETWEEN 8 AND 14 THEN 1 END) AS days_8_14,
+       count(CASE WHEN d BETWEEN 15 AND 30 THEN 1 END) AS days_15_30, count(CASE WHEN d > 30 THEN 1 END) AS days_over_30
+FROM ward w LEFT JOIN p ON p.ward_id = w.ward_id GROUP BY w.ward_id, w.ward_name ORDER BY w.ward_id
+"""
+
+WARD_MATERIAL_COSTS_SQL = """
+WITH u AS (SELECT DISTINCT complaint_id, material_name, quantity, unit, cost_estimate, logged_at FROM resource_usage)
+SELECT c.ward_id, strftime(timezone('UTC', u.logged_at), '%Y-%m') AS month, count(*) AS usage_rows,
+       count(DISTINCT u.complaint_id) AS complaints, CAST(sum(u.cost_estimate) AS DECIMAL(22, 2)) AS total_cost,
+       count(*) - count(u.cost_estimate) AS rows_without_cost
+FROM u JOIN complaint c ON u.complaint_id = c.complaint_id
+GROUP BY c.ward_id, month ORDER BY c.ward_id, month
+"""

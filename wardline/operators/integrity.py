@@ -145,8 +145,8 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
 def check_references(t: Tables) -> Outcome:
     """Child rows pointing at a missing parent, per foreign-key edge (a null reference passes).
 
-    Each child table is read once: its edges are checked by left joins to the
-    parents' distinct keys and counted in one aggregate.
+    Each child table is read once: its edges are checked by existence joins to
+    the parents' keys and counted in one aggregate.
     """
     rows, orphans = [], {}
     for child in SNAPSHOT_TABLES:
@@ -155,8 +155,9 @@ def check_references(t: Tables) -> Outcome:
             continue
         df = t[child]
         for col, parent in edges:
-            keys = t[parent].select(F.col(KEYS[parent]).alias(f"_pk_{col}")).distinct().withColumn(f"_hit_{col}", F.lit(True))
-            df = df.join(keys, F.col(col) == F.col(f"_pk_{col}"), "left").drop(f"_pk_{col}")
+            # A correlated EXISTS becomes an existence join: no parent de-duplication, no fan-out.
+            hit = t[parent].where(F.col(KEYS[parent]) == F.col(col).outer()).exists()
+            df = df.withColumn(f"_hit_{col}", F.when(hit, F.lit(True)))
         aggs = []
         for col, _ in edges:
             aggs += [F.count(F.col(col)).alias(f"{col}__checked"),
