@@ -3,7 +3,8 @@
 Nearest-worker search never pairs every complaint with every worker of its
 ward. Workers are placed on a grid whose cell size is fitted to each ward's
 worker density; a complaint is compared only with workers in the 3x3 cells
-around it, and is settled once the best distance found is shorter than the
+around it (each worker is copied into its nine neighbouring cells, complaints
+are never copied), and is settled once the best distance found is shorter than the
 smallest distance any worker outside those cells could have. Unsettled
 complaints retry on a grid twice as coarse. The answer is exactly the
 brute-force one (smallest distance, ties to the lower worker_id).
@@ -131,14 +132,16 @@ def nearest_among(points: DataFrame, cands: DataFrame, max_levels: int = 40) ->
             "pid", "ward_id", "lat", "lon", cell.alias("cell"), final.alias("final"),
             F.floor(F.col("lat") / cell).alias("ci"), F.floor(_rotated(F.col("lon")) / cell).alias("cj"),
         )
-        near = p.withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets)).select(
-            "pid", "ward_id", "lat", "lon", (F.col("ci") + F.col("di")).alias("gi"), (F.col("cj") + F.col("dj")).alias("gj")
-        )
+        # Sites (far fewer than complaints) are copied into the 3x3 cells around them,
+        # so each complaint meets them through its own cell without being copied.
         s = site_grid.select(
             "ward_id", "worker_id", "name", "wlat", "wlon",
-            F.floor(F.col("wlat") / cell).alias("gi"), F.floor(_rotated(F.col("wlon")) / cell).alias("gj"),
+            F.floor(F.col("wlat") / cell).alias("si"), F.floor(_rotated(F.col("wlon")) / cell).alias("sj"),
+        ).withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets)).select(
+            "ward_id", "worker_id", "name", "wlat", "wlon",
+            (F.col("si") + F.col("di")).alias("ci"), (F.col("sj") + F.col("dj")).alias("cj"),
         )
-        pairs = near.join(s, ["ward_id", "gi", "gj"])
+        pairs = p.select("pid", "ward_id", "lat", "lon", "ci", "cj").join(s, ["ward_id", "ci", "cj"])
         dist = great_circle_km(F.col("lat"), F.col("lon"), F.col("wlat"), F.col("wlon"))
         best = pairs.groupBy("pid").agg(F.min(F.struct(dist.alias("d"), "worker_id", "name")).alias("b"))
         judged = best.join(p.select("pid", "lat", "cell", "final", "cj"), "pid")
