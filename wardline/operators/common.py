@@ -34,3 +34,18 @@ def restrict(df: DataFrame, column: str, ids) -> DataFrame:
     if isinstance(ids, (list, tuple, set, frozenset)):
         return df.where(F.col(column).isin(list(ids)))
     return df.where(F.col(column) == F.lit(ids))
+
+
+def publish_outcome(outcome: Outcome, out_dir: str) -> None:
+    """Write an operator's result, its quarantine and its new table versions below ``out_dir``.
+
+    Layout: ``result.parquet``, ``quarantine.parquet`` and ``tables/<name>.parquet``.
+    ``out_dir`` must be a new folder: nothing is written over the inputs.
+    """
+    import os
+
+    outcome.result.write.mode("errorifexists").parquet(os.path.join(out_dir, "result.parquet"))
+    if outcome.rejected is not None:
+        outcome.rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine.parquet"))
+    for name, df in outcome.tables.items():
+        df.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", f"{name}.parquet"))
