@@ -334,8 +334,16 @@ def auto_assign(t: Tables) -> Outcome:
         ~F.col("old_status").eqNullSafe(F.lit("in_progress"))
     ).select("complaint_id", "seq", "ts", "old_status", F.lit("in_progress").alias("new_status"),
              F.lit("system_trigger").alias("changed_by"))
-    return Outcome(result, rejected.unionByName(none_left),
-                   {"complaint": complaint, "worker": worker, "transitions": transitions})
+    from wardline.operators import lifecycle, outbox
+
+    tables = {"complaint": complaint, "worker": worker, "transitions": transitions}
+    if t.has("complaint_log"):
+        log_rows = lifecycle.derive_audit_log(t, transitions).where(F.col("changed_by") == "system_trigger")
+        tables["complaint_log"] = t.complaint_log.select(*SCHEMAS["complaint_log"].fieldNames()).unionByName(log_rows)
+    if t.has("notification") and t.has("complaint"):
+        notes = outbox.trigger_notifications(t, transitions).withColumn("_order", F.col("seq"))
+        tables["notification"] = outbox.append_notifications(t, notes, "_order")
+    return Outcome(result, rejected.unionByName(none_left), tables)
 
 
 # Reference SQL (DuckDB dialect): brute-force nearest worker over every pair of

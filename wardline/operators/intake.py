@@ -269,7 +269,12 @@ def file_complaints(t: Tables, ids: str = "dense") -> Outcome:
         "damage_type", "severity", "status", "address", "photo_path", "latitude", "longitude", "filed_at",
         F.lit(None).cast("timestamp").alias("resolved_at"),
     )
-    return Outcome(rows, rejected, {"complaint": _append(t.complaint, stored, "complaint")})
+    from wardline.operators import outbox
+
+    tables = {"complaint": _append(t.complaint, stored, "complaint")}
+    if t.has("notification") and t.has("citizen"):
+        tables["notification"] = outbox.append_notifications(t, outbox.filed_notifications(t, rows), "request_id")
+    return Outcome(rows, rejected, tables)
 
 
 def _decimal_field(name: str, places: int = 2) -> Column:

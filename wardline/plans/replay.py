@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import dispatch, intake, lifecycle, outbox
+from wardline.operators import dispatch, intake, lifecycle
 from wardline.operators.common import Outcome
 from wardline.schema import SCHEMAS, SNAPSHOT_TABLES
 from wardline.sources.requests import COMMAND_COLUMNS
@@ -38,17 +38,6 @@ def _publish(spark: SparkSession, t: Tables, changed: dict[str, DataFrame], fold
     return t.with_tables(**fresh)
 
 
-def _with_log_and_outbox(t: Tables, transitions: DataFrame, named_rows: bool) -> dict[str, DataFrame]:
-    log_rows = lifecycle.derive_audit_log(t, transitions)
-    if not named_rows:
-        log_rows = log_rows.where(F.col("changed_by") == "system_trigger")
-    log = t.complaint_log.select(*SCHEMAS["complaint_log"].fieldNames()).unionByName(log_rows)
-    rows = outbox.outbox_for_transitions(t, transitions) if named_rows else outbox.trigger_notifications(
-        t, transitions).withColumn("_order", F.col("seq") * 2)
-    notification = outbox.append_notifications(t, rows, "_order")
-    return {"complaint_log": log, "notification": notification}
-
-
 def replay_requests(spark: SparkSession, t: Tables, out_dir: str) -> Outcome:
     """Replay ``t.api_request`` over the snapshot ``t`` into ``out_dir``.
 
@@ -94,21 +83,17 @@ def replay_requests(spark: SparkSession, t: Tables, out_dir: str) -> Outcome:
     cur = phase(4, out, {"worker": out.tables["worker"]})
     out = intake.file_complaints(cur)
     hold(out.result)
-    filed = outbox.filed_notifications(cur, out.result)
-    cur = phase(5, out, {"complaint": out.tables["complaint"],
-                         "notification": outbox.append_notifications(cur, filed, "request_id")})
+    cur = phase(5, out, out.tables)
     out = lifecycle.apply_status_changes(cur)
     hold(out.result)
-    cur = phase(6, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"],
-                         **_with_log_and_outbox(cur, out.result, named_rows=True)})
+    cur = phase(6, out, out.tables)
     out = dispatch.assign_workers(cur)
     hold(out.result)
     cur = phase(7, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"]})
     out = dispatch.auto_assign(cur)
     hold(out.result)
     hold(out.tables["transitions"])
-    cur = phase(8, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"],
-                         **_with_log_and_outbox(cur, out.tables["transitions"], named_rows=False)})
+    cur = phase(8, out, {k: v for k, v in out.tables.items() if k != "transitions"})
     out = intake.upsert_feedback(cur)
     hold(out.result)
     cur = phase(9, out, {"complaint_feedback": out.tables["complaint_feedback"]})

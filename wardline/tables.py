@@ -57,6 +57,12 @@ class Tables:
         out = Tables(self.spark, {**self._frames, **frames}, self.folder)
         return out
 
+    def has(self, name: str) -> bool:
+        """Whether the bundle holds ``name`` (given directly, or as a file of its folder)."""
+        if name in self._frames:
+            return True
+        return self.folder is not None and os.path.exists(self.path(name))
+
     def names(self) -> Iterable[str]:
         return self._frames.keys()
 
