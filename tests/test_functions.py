@@ -80,3 +80,12 @@ def test_rank_rows_with_a_hot_text_value(spark):
     want = sorted(rows, key=lambda r: (r[1].encode("utf-8"), r[0]))
     assert [(n, i) for _, n, i in got] == [(n, i) for i, n in want]
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
+
+
+def test_update_by_key_patches_only_named_rows(spark):
+    from wardline.operators.common import update_by_key
+
+    table = spark.createDataFrame([(1, "a", True), (2, "b", True), (3, "c", False)], "id long, name string, ok boolean")
+    patch = spark.createDataFrame([(2, None), (3, "z"), (9, "q")], "id long, name string")
+    got = sorted(tuple(r) for r in update_by_key(table, patch, "id").collect())
+    assert got == [(1, "a", True), (2, None, True), (3, "z", False)]

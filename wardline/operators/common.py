@@ -49,3 +49,18 @@ def publish_outcome(outcome: Outcome, out_dir: str) -> None:
         outcome.rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine.parquet"))
     for name, df in outcome.tables.items():
         df.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", f"{name}.parquet"))
+
+
+def update_by_key(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
+    """``table`` with the columns of ``patch`` replaced on rows whose ``key`` it names.
+
+    ``patch`` holds ``key`` plus the columns to set (one row per key); other
+    rows and columns are unchanged, and a patch value of null sets null. Parquet
+    tables cannot be updated in place, so the result is a new version to write.
+    """
+    cols = [c for c in patch.columns if c != key]
+    p = patch.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_p_{c}") for c in cols]).withColumn("_hit", F.lit(True))
+    j = table.join(p, table[key] == p["_k"], "left")
+    hit = F.col("_hit").isNotNull()
+    out = [F.when(hit, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in table.columns]
+    return j.select(*out)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import label
 from wardline.functions.ids import assign_ids, max_id
+from wardline.operators.common import update_by_key
 from wardline.schema import SCHEMAS
 from wardline.sources.requests import unique_by_key
 from wardline.tables import Tables
@@ -127,11 +128,9 @@ def compose_messages(t: Tables, notifications: DataFrame | None = None) -> DataF
 
 def mark_sent(notification: DataFrame, acknowledged: DataFrame) -> DataFrame:
     """The notification table with acknowledged ids flagged sent; sent_at keeps the creation time."""
-    ack = acknowledged.select(F.col(acknowledged.columns[0]).alias("_k")).distinct().withColumn("_ack", F.lit(True))
-    j = notification.join(ack, notification["notification_id"] == ack["_k"], "left")
-    cols = [F.when(F.col("_ack").isNotNull(), F.lit(True)).otherwise(F.col("is_sent")).alias("is_sent")
-            if c == "is_sent" else F.col(c) for c in SCHEMAS["notification"].fieldNames()]
-    return j.select(*cols)
+    ack = acknowledged.select(F.col(acknowledged.columns[0]).alias("notification_id")).distinct()
+    return update_by_key(notification.select(*SCHEMAS["notification"].fieldNames()),
+                         ack.withColumn("is_sent", F.lit(True)), "notification_id")
 
 
 # Reference SQL (DuckDB dialect) for the outbox rows, reusing the transition and

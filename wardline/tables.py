@@ -33,6 +33,18 @@ class Tables:
     def read(cls, spark: SparkSession, folder: str) -> "Tables":
         return cls(spark, folder=folder)
 
+    @classmethod
+    def read_jdbc(cls, spark: SparkSession, url: str, properties: dict, names: Iterable[str] | None = None) -> "Tables":
+        """The service tables read from the operational database over JDBC, cast to the declared schemas.
+
+        ``properties`` carries user, password and driver as for ``spark.read.jdbc``.
+        """
+        frames = {}
+        for name in names or SCHEMAS:
+            df = spark.read.jdbc(url, name, properties=properties)
+            frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        return cls(spark, frames)
+
     def path(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(name)
