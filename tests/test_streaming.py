@@ -135,3 +135,10 @@ def test_stream_outbox_equals_batch(spark, sf001, scratch):
     assert _sorted(got, cols) == _sorted(outbox.compose_messages(t), cols)
     ids = [r.notification_id for r in got.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_stream_intake_with_a_dedupe_horizon(spark, sf001, arrivals):
+    t = Tables.read(spark, sf001)
+    out = _run_twice(spark, arrivals, lambda s, o, c: si.stream_intake(spark, s, t, o, c, horizon="30 days"))
+    got = common.read_sink(spark, out, "complaints")
+    assert got.count() == got.select("request_id").distinct().count() == intake.file_complaints(t).result.count()

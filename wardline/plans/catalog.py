@@ -63,12 +63,9 @@ def register_sql(spark: SparkSession, t: Tables) -> list[str]:
     """
     names = []
     for name in SCHEMAS:
-        try:
-            t[name].createOrReplaceTempView(name)
-        except Exception as exc:  # a bundle without this table simply does not expose it
-            if "PATH_NOT_FOUND" not in str(exc) and not isinstance(exc, KeyError):
-                raise
+        if not t.has(name):
             continue
+        t[name].createOrReplaceTempView(name)
         names.append(name)
     for stmt in (ACTIVE_COMPLAINTS_VIEW, WARD_SUMMARY_FUNCTION, WARDS_REPORT_FUNCTION):
         spark.sql(stmt)

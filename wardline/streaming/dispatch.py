@@ -10,26 +10,30 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import dispatch
 from wardline.schema import EP_AUTO_ASSIGN, SCHEMAS
-from wardline.streaming.common import read_sink, run_available, write_batch
+from wardline.streaming.common import distinct_requests, read_sink, run_available, write_batch
 from wardline.tables import Tables
 
 
 def _taken_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    path = os.path.join(out_dir, "taken")
-    if not os.path.isdir(path):
-        return None
-    taken = spark.read.parquet(path)
+    try:
+        taken = spark.read.parquet(os.path.join(out_dir, "taken"))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
     return taken.where(F.col("batch_id") < batch_id).select("worker_id").distinct()
 
 
-def stream_auto_assign(spark: SparkSession, requests: DataFrame, t: Tables, out_dir: str, checkpoint: str):
+def stream_auto_assign(spark: SparkSession, requests: DataFrame, t: Tables, out_dir: str, checkpoint: str,
+                       horizon: str | None = None):
     """Start the dispatch stream; sinks ``assignments``, ``quarantine`` and ``taken``."""
-    auto = requests.where(F.col("endpoint") == EP_AUTO_ASSIGN).dropDuplicates(["request_id"])
+    auto = distinct_requests(requests.where(F.col("endpoint") == EP_AUTO_ASSIGN), horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

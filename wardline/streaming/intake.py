@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wardline.operators import intake, outbox
 from wardline.schema import EP_FILE_COMPLAINT
-from wardline.streaming.common import read_sink, run_available, write_batch
+from wardline.streaming.common import distinct_requests, read_sink, run_available, write_batch
 from wardline.tables import Tables
 
 
-def stream_intake(spark: SparkSession, requests: DataFrame, t: Tables, out_dir: str, checkpoint: str):
+def stream_intake(spark: SparkSession, requests: DataFrame, t: Tables, out_dir: str, checkpoint: str,
+                  horizon: str | None = None):
     """Start the intake stream over ``requests`` (a streaming api_request DataFrame).
 
     Per batch: the filings checks and values of ``file_complaints``, with
@@ -22,7 +23,7 @@ def stream_intake(spark: SparkSession, requests: DataFrame, t: Tables, out_dir:
     redelivered request_id is dropped by streaming de-duplication even when the
     copies arrive in different batches.
     """
-    filings = requests.where(F.col("endpoint") == EP_FILE_COMPLAINT).dropDuplicates(["request_id"])
+    filings = distinct_requests(requests.where(F.col("endpoint") == EP_FILE_COMPLAINT), horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +71,18 @@ class Tables:
         return out
 
     def has(self, name: str) -> bool:
-        """Whether the bundle holds ``name`` (given directly, or as a file of its folder)."""
+        """Whether the bundle holds ``name`` (given directly, or as a table of its folder on any file system)."""
         if name in self._frames:
             return True
-        return self.folder is not None and os.path.exists(self.path(name))
+        if self.folder is None:
+            return False
+        try:
+            self[name]
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return False
+            raise
+        return True
 
     def names(self) -> Iterable[str]:
         return self._frames.keys()
