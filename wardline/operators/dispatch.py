@@ -13,7 +13,8 @@ Auto-assignment is sequential within a ward (each assignment removes a
 worker), but wards are independent and a ward with k candidate workers can
 assign at most k requests: every later valid request is rejected as
 'no_worker' by a join, and only the first k per ward go through the greedy
-pass, grouped by ward.
+pass, grouped by ward. Inside a ward with many workers the greedy pass
+searches a grid of cells ring by ring rather than every worker.
 """
 
 from __future__ import annotations
@@ -243,17 +244,31 @@ GREEDY_SCHEMA = T.StructType([
 ])
 
 
-def _make_greedy():
+def _make_greedy(grid_from: int = 256):
     # Built in a closure so Spark ships the function by value to Python workers,
     # which need not have this package installed.
     radius = EARTH_RADIUS_KM
 
+    def km(la, lo, wlat, wlon):
+        x = np.cos(la) * np.cos(wlat) * np.cos(wlon - lo) + np.sin(la) * np.sin(wlat)
+        return radius * np.arccos(np.clip(x, -1.0, 1.0))
+
+    def outside_km(lat_deg, cell_deg):
+        # Smallest distance from the point to anything beyond ``cell_deg`` degrees of latitude or longitude.
+        c = math.radians(min(cell_deg, 180.0))
+        phi = math.radians(lat_deg)
+        far = min(abs(phi) + c, math.pi / 2)
+        inner = math.sqrt(max(math.cos(phi) * math.cos(far), 0.0)) * math.sin(c / 2)
+        return radius * min(c, 2 * math.asin(min(inner, 1.0)))
+
     def greedy_assign(commands: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
         """Assign, in seq order, each command the nearest remaining worker (ties to the lower id).
 
         ``commands``: seq, complaint_id, lat, lon. ``workers``: worker_id, wlat, wlon.
         Both come from one ward; the distance is the same law-of-cosines formula the
-        Spark side uses.
+        Spark side uses. Wards with many workers search a grid of cells ring by ring
+        and stop once no farther ring can hold a closer free worker, which gives the
+        same answer as scanning every worker.
         """
         empty = pd.DataFrame({"seq": [], "complaint_id": [], "worker_id": []}).astype("int64")
         if commands.empty or workers.empty:
@@ -261,18 +276,61 @@ def _make_greedy():
         cmds = commands.sort_values("seq", kind="stable")
         ws = workers.sort_values("worker_id", kind="stable").reset_index(drop=True)
         ids = ws["worker_id"].to_numpy()
-        wlat = np.radians(ws["wlat"].to_numpy(dtype=float))
-        wlon = np.radians(ws["wlon"].to_numpy(dtype=float))
+        lat_deg = ws["wlat"].to_numpy(dtype=float)
+        lon_deg = ws["wlon"].to_numpy(dtype=float)
+        wlat, wlon = np.radians(lat_deg), np.radians(lon_deg)
         free = np.ones(len(ws), dtype=bool)
+        span_lon = float(lon_deg.max() - lon_deg.min())
+        use_grid = len(ws) >= grid_from and span_lon < 90.0 and abs(lon_deg).max() < 170.0
+        if use_grid:
+            area = (float(lat_deg.max() - lat_deg.min()) + 1e-3) * (span_lon + 1e-3)
+            cell = max(math.sqrt(area / len(ws)), 1e-4)
+            gi = np.floor(lat_deg / cell).astype(np.int64)
+            gj = np.floor(lon_deg / cell).astype(np.int64)
+            cells: dict = {}
+            for idx, key in enumerate(zip(gi.tolist(), gj.tolist())):
+                cells.setdefault(key, []).append(idx)
+            cells = {k: np.array(v) for k, v in cells.items()}
+            reach = int(max(gi.max() - gi.min(), gj.max() - gj.min())) + 2
         out_seq, out_c, out_w = [], [], []
+        remaining = len(ws)
         for seq, cid, lat, lon in cmds[["seq", "complaint_id", "lat", "lon"]].itertuples(index=False):
-            if not free.any():
+            if remaining == 0:
                 break
             la, lo = math.radians(lat), math.radians(lon)
-            x = np.cos(la) * np.cos(wlat) * np.cos(wlon - lo) + np.sin(la) * np.sin(wlat)
-            d = np.where(free, radius * np.arccos(np.clip(x, -1.0, 1.0)), np.inf)
-            pick = int(np.argmin(d))  # the first minimum is the lowest worker_id among equals
+            if not use_grid:
+                d = np.where(free, km(la, lo, wlat, wlon), np.inf)
+                pick = int(np.argmin(d))  # the first minimum is the lowest worker_id among equals
+            else:
+                ci, cj = math.floor(lat / cell), math.floor(lon / cell)
+                best_d, pick = math.inf, -1
+                ring = 0
+                while True:
+                    if ring == 0:
+                        keys = [(ci, cj)]
+                    else:
+                        keys = [(ci + a, cj + b) for a in range(-ring, ring + 1) for b in (-ring, ring)]
+                        keys += [(ci + a, cj + b) for a in (-ring, ring) for b in range(-ring + 1, ring)]
+                    for key in keys:
+                        members = cells.get(key)
+                        if members is None:
+                            continue
+                        members = members[free[members]]
+                        if members.size == 0:
+                            continue
+                        d = km(la, lo, wlat[members], wlon[members])
+                        j = int(np.lexsort((members, d))[0])
+                        if d[j] < best_d or (d[j] == best_d and members[j] < pick):
+                            best_d, pick = float(d[j]), int(members[j])
+                    if pick >= 0 and best_d < outside_km(lat, ring * cell) - 1e-6:
+                        break
+                    if ring > reach + abs(ci - int(gi.min())) + abs(cj - int(gj.min())):
+                        break
+                    ring += 1
+                if pick < 0:
+                    break
             free[pick] = False
+            remaining -= 1
             out_seq.append(int(seq))
             out_c.append(int(cid))
             out_w.append(int(ids[pick]))
