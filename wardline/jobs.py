@@ -354,3 +354,7 @@ def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
 
 def ward_material_costs(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ward_material_costs(_t(spark, folder))
+
+
+def repeat_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.repeat_complaints(_t(spark, folder))
