@@ -18,6 +18,8 @@ from wardline.tables import Tables
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
+    # Months, calendar days and timestamp text are defined in UTC.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables.read(spark, folder)
 
 
