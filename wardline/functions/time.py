@@ -1,4 +1,8 @@
-"""Time arithmetic on microsecond timestamps, in the session's UTC zone."""
+"""Time arithmetic on microsecond timestamps.
+
+Text and calendar helpers (months, dates, timestamp text) read the wall clock
+of the session time zone, which the sessions and jobs of this package set to UTC.
+"""
 
 from __future__ import annotations
 
