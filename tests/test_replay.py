@@ -38,3 +38,16 @@ def test_sql_catalog_matches_dataframe_jobs(spark, sf001):
     assert [tuple(r) for r in one] == [tuple(r) for r in analytics.ward_summary(t, 7).collect()]
     assert spark.sql("SELECT count(*) FROM active_complaints_view").first()[0] == t.complaint.where(
         F.col("status") != "resolved").join(t.citizen, "citizen_id", "left_semi").join(t.ward, "ward_id", "left_semi").count()
+
+
+def test_replay_in_segments_keeps_ids_unique(spark, sf0001, scratch):
+    t = Tables.read(spark, sf0001)
+    out = replay.replay_requests(spark, t, scratch, segments=3)
+    rows = {r.table_name: (r.rows_before, r.rows_after) for r in out.result.collect()}
+    assert rows["app_user"][1] - rows["app_user"][0] == intake.register_users(t).result.count()
+    final = Tables.read(spark, scratch)
+    for name, key in (("complaint", "complaint_id"), ("notification", "notification_id"), ("complaint_log", "log_id"),
+                      ("citizen", "citizen_id"), ("resource_usage", "usage_id")):
+        assert final[name].groupBy(key).count().where("count > 1").count() == 0, name
+    seen = out.rejected.select("seq").distinct().count()
+    assert seen == out.rejected.count()

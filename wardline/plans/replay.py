@@ -10,7 +10,8 @@ lineage and keeps every phase's plan short.
 
 Interleavings between kinds are not replayed request by request: for example a
 feedback request is judged against the statuses after all status requests of
-the log, not only the earlier ones.
+its stretch of the log, not only the earlier ones. Cutting the log into more
+stretches (``segments``) narrows that reordering.
 """
 
 from __future__ import annotations
@@ -38,16 +39,51 @@ def _publish(spark: SparkSession, t: Tables, changed: dict[str, DataFrame], fold
     return t.with_tables(**fresh)
 
 
-def replay_requests(spark: SparkSession, t: Tables, out_dir: str) -> Outcome:
+def replay_requests(spark: SparkSession, t: Tables, out_dir: str, segments: int = 1) -> Outcome:
     """Replay ``t.api_request`` over the snapshot ``t`` into ``out_dir``.
 
+    With ``segments`` > 1 the log is cut into that many consecutive request_id
+    ranges, replayed one after another (each through all kinds), which brings
+    the order of effects closer to request order at the cost of more phases.
+
     Writes ``out_dir/<table>.parquet`` for every snapshot table and
     ``out_dir/quarantine.parquet`` (every rejected request with its reason).
     ``result``: one row per table with rows before and after.
     """
     before = {n: t[n] for n in SNAPSHOT_TABLES}
-    work = os.path.join(out_dir, "_phases")
     rejected: list[DataFrame] = []
+    log = t.api_request
+    if segments > 1:
+        cuts = sorted(set(log.approxQuantile("request_id", [i / segments for i in range(1, segments)], 0.001)))
+        bounds = [None, *cuts, None]
+        parts = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("request_id") > F.lit(lo))
+            if hi is not None:
+                cond = cond & (F.col("request_id") <= F.lit(hi))
+            parts.append(log.where(cond))
+    else:
+        parts = [log]
+    cur = t
+    for k, part in enumerate(parts):
+        cur = _replay_segment(spark, cur.with_tables(api_request=part), os.path.join(out_dir, "_phases", f"{k:03d}"),
+                              rejected)
+    final = _publish(spark, cur, {n: cur[n] for n in SNAPSHOT_TABLES}, out_dir)
+    reduce(lambda a, b: a.unionByName(b), rejected).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "quarantine.parquet"))
+    counts = [
+        before[n].agg(F.count(F.lit(1)).alias("rows_before")).select(
+            F.lit(n).alias("table_name"), "rows_before", final[n].select(F.count(F.lit(1))).scalar().alias("rows_after"))
+        for n in SNAPSHOT_TABLES
+    ]
+    return Outcome(reduce(lambda a, b: a.unionByName(b), counts), spark.read.parquet(os.path.join(out_dir, "quarantine.parquet")),
+                   {n: final[n] for n in SNAPSHOT_TABLES})
+
+
+def _replay_segment(spark: SparkSession, t: Tables, work: str, rejected: list[DataFrame]) -> Tables:
+    """Apply one stretch of the log kind by kind; returns the tables after it."""
 
     def phase(i: int, out: Outcome, changed: dict[str, DataFrame]) -> Tables:
         folder = os.path.join(work, f"{i:02d}")
@@ -103,14 +139,4 @@ def replay_requests(spark: SparkSession, t: Tables, out_dir: str) -> Outcome:
     out = intake.post_advisories(cur)
     hold(out.result)
     cur = phase(11, out, {"public_advisory": out.tables["public_advisory"]})
-
-    final = _publish(spark, cur, {n: cur[n] for n in SNAPSHOT_TABLES}, out_dir)
-    reduce(lambda a, b: a.unionByName(b), rejected).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine.parquet"))
-    counts = [
-        before[n].agg(F.count(F.lit(1)).alias("rows_before")).select(
-            F.lit(n).alias("table_name"), "rows_before", final[n].select(F.count(F.lit(1))).scalar().alias("rows_after"))
-        for n in SNAPSHOT_TABLES
-    ]
-    return Outcome(reduce(lambda a, b: a.unionByName(b), counts), spark.read.parquet(os.path.join(out_dir, "quarantine.parquet")),
-                   {n: final[n] for n in SNAPSHOT_TABLES})
+    return cur
