@@ -38,6 +38,7 @@ def test_load_snapshot_reasons_and_publish(spark, odd, scratch):
     for r in rows.values():
         assert r.rows_read == r.rows_accepted + r.rows_rejected
     complaint = spark.read.parquet(f"{scratch}/complaint.parquet")
+    assert complaint.columns == SCHEMAS["complaint"].fieldNames()
     assert complaint.groupBy("complaint_id").count().where("count > 1").count() == 0
     assert complaint.where(F.col("status").isNull() | ~F.col("status").isin("open", "in_progress", "resolved")).count() == 0
     bad = spark.read.parquet(f"{scratch}/quarantine/complaint.parquet")

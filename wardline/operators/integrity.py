@@ -20,7 +20,7 @@ from wardline.schema import (
     ENUM_COLUMNS, FOREIGN_KEYS, KEYS, MAX_LENGTH, NOT_NULL, ON_DELETE, REQUIRED_PARENTS, SCHEMAS, SNAPSHOT_TABLES,
     UNIQUE,
 )
-from wardline.tables import Tables
+from wardline.tables import Tables, write_table
 
 # Order in which tables are validated: every required parent comes first.
 LOAD_ORDER = (
@@ -117,7 +117,7 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         ok_path = os.path.join(out_dir, f"{name}.parquet")
         bad_path = os.path.join(out_dir, "quarantine", f"{name}.parquet")
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(ok_path)
+        write_table(tagged.where(F.col("reason").isNull()).drop("reason", *ORDER_COLS), ok_path, name)
         tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
         tagged.unpersist()
         return name, spark.read.parquet(ok_path), spark.read.parquet(bad_path)
@@ -137,7 +137,7 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
                  F.coalesce(F.col("rows_accepted"), F.lit(0)).cast("long").alias("rows_accepted"),
                  F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long").alias("rows_rejected")))
     result = reduce(lambda a, b: a.unionByName(b), counts)
-    tables = {n: df.drop(*ORDER_COLS) for n, df in accepted.items()}
+    tables = {n: df.drop(*[c for c in ORDER_COLS if c in df.columns]) for n, df in accepted.items()}
     tables.update({f"quarantine/{n}": df for n, df in quarantine.items()})
     return Outcome(result, None, tables)
 

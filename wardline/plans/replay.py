@@ -27,14 +27,14 @@ from wardline.operators import dispatch, intake, lifecycle
 from wardline.operators.common import Outcome
 from wardline.schema import SCHEMAS, SNAPSHOT_TABLES
 from wardline.sources.requests import COMMAND_COLUMNS
-from wardline.tables import Tables
+from wardline.tables import Tables, write_table
 
 
 def _publish(spark: SparkSession, t: Tables, changed: dict[str, DataFrame], folder: str) -> Tables:
     fresh = {}
     for name, df in changed.items():
         path = os.path.join(folder, f"{name}.parquet")
-        df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+        write_table(df.select(*SCHEMAS[name].fieldNames()), path, name)
         fresh[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
     return t.with_tables(**fresh)
 

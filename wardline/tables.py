@@ -16,6 +16,27 @@ from wardline.schema import SCHEMAS
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Columns each table's files are sorted by when written: filters on them (ward and
+# filing time, complaint of a history row, request kind) can then skip row groups
+# by their min/max statistics. Sorting is within partitions, so it adds no shuffle.
+CLUSTER_BY = {
+    "complaint": ("ward_id", "filed_at"),
+    "complaint_log": ("complaint_id", "changed_at"),
+    "notification": ("complaint_id", "sent_at"),
+    "resource_usage": ("complaint_id", "logged_at"),
+    "complaint_feedback": ("complaint_id",),
+    "api_request": ("endpoint", "request_id"),
+}
+
+
+def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "overwrite") -> None:
+    """Write a service table as parquet, its files sorted by the table's clustering columns."""
+    cols = [c for c in CLUSTER_BY.get(name or "", ()) if c in df.columns]
+    if cols:
+        df = df.sortWithinPartitions(*cols)
+    df.write.mode(mode).parquet(path)
+
+
 class Tables:
     """Named DataFrames of the service, read lazily from a folder or given directly.
 
