@@ -360,3 +360,7 @@ def ward_material_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_complaints(spark: SparkSession, folder: str) -> DataFrame:
     return listings.repeat_complaints(_t(spark, folder))
+
+
+def worker_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.worker_workload(_t(spark, folder))

@@ -311,6 +311,23 @@ def ward_material_costs(t: Tables) -> DataFrame:
     return per_ward.orderBy("ward_id", "month")
 
 
+def worker_workload(t: Tables) -> DataFrame:
+    """Per worker: complaints holding them, open jobs, resolved jobs and mean days to resolve those.
+
+    Complaints are reduced per worker before meeting the worker table; the mean
+    is exact, rounded to one place halves away from zero, null without a
+    resolution time. Workers without complaints show zeros.
+    """
+    per = t.complaint.where(F.col("worker_id").isNotNull()).groupBy("worker_id").agg(
+        *_status_counts(), *_resolution_sums())
+    w = t.worker.select("worker_id", "name", "ward_id", "is_available").join(per, "worker_id", "left")
+    return w.select(
+        "worker_id", "name", "ward_id", "is_available", z("total").alias("assigned"),
+        (z("open") + z("in_progress")).alias("open_jobs"), z("resolved").alias("resolved_jobs"),
+        _avg_days().alias("avg_resolution_days"),
+    ).orderBy("worker_id")
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over views
 # named after the tables; tests compare the Spark jobs with it.
 AS_OF_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
@@ -470,3 +487,13 @@ SELECT c.ward_id, strftime(timezone('UTC', u.logged_at), '%Y-%m') AS month, coun
 FROM u JOIN complaint c ON u.complaint_id = c.complaint_id
 GROUP BY c.ward_id, month ORDER BY c.ward_id, month
 """
+
+WORKER_WORKLOAD_SQL = f"""
+WITH per AS (
+  SELECT worker_id, count(*) AS t, count(CASE WHEN status IN ('open', 'in_progress') THEN 1 END) AS o,
+         count(CASE WHEN status = 'resolved' THEN 1 END) AS r, sum(({_RES_US})::HUGEINT) AS us, {_RES_N} AS n
+  FROM complaint WHERE worker_id IS NOT NULL GROUP BY worker_id)
+SELECT w.worker_id, w.name, w.ward_id, w.is_available, coalesce(t, 0) AS assigned, coalesce(o, 0) AS open_jobs,
+       coalesce(r, 0) AS resolved_jobs, {_round_sql("us", "n::HUGEINT * 86400000000")} AS avg_resolution_days
+FROM worker w LEFT JOIN per ON per.worker_id = w.worker_id ORDER BY w.worker_id
+"""
