@@ -89,3 +89,21 @@ def test_update_by_key_patches_only_named_rows(spark):
     patch = spark.createDataFrame([(2, None), (3, "z"), (9, "q")], "id long, name string")
     got = sorted(tuple(r) for r in update_by_key(table, patch, "id").collect())
     assert got == [(1, "a", True), (2, None, True), (3, "z", False)]
+
+
+def test_display_helpers(spark):
+    from wardline.functions import changed, coord_text, ellipsis, label, marker_class, or_placeholder
+
+    df = spark.createDataFrame(
+        [("in_progress", "critical", None, "x" * 60, 18.52031, 73.84, "open"),
+         ("resolved", "low", "0", "short", None, 73.8, None)],
+        "status string, severity string, phone string, address string, lat double, lon double, old string")
+    rows = df.select(
+        label(F.col("status")).alias("t"), label(F.col("status"), "upper").alias("u"),
+        label(F.col("status"), "first").alias("f"), or_placeholder(F.col("phone"), "N/A").alias("p"),
+        ellipsis(F.col("address")).alias("e"), coord_text(F.col("lat"), F.col("lon")).alias("c"),
+        marker_class(F.col("status"), F.col("severity")).alias("m"), changed(F.col("old"), F.col("status")).alias("x"),
+    ).collect()
+    assert tuple(rows[0]) == ("In Progress", "IN PROGRESS", "In progress", "N/A", "x" * 50 + "...", "18.5203, 73.8400",
+                              "critical", True)
+    assert tuple(rows[1]) == ("Resolved", "RESOLVED", "Resolved", "N/A", "short", None, "resolved", True)
