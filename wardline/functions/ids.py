@@ -73,7 +73,8 @@ def _bucket_tree(key: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
-def rank_rows(df: DataFrame, order_cols: list[str], out_col: str, buckets: int | None = None) -> DataFrame:
+def rank_rows(df: DataFrame, order_cols: list[str], out_col: str, buckets: int | None = None,
+              rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row in the total order of ``order_cols``.
 
     Works for any sortable columns (text included). Range bounds come from a
@@ -83,9 +84,10 @@ def rank_rows(df: DataFrame, order_cols: list[str], out_col: str, buckets: int |
     value is split across buckets by the later order columns.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*[F.col(c) for c in order_cols])
     total = df.count()
+    # About one bucket per ``rows_per_bucket`` rows, at most one per shuffle partition.
+    n = buckets or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_bucket)))
     bounds: list[Column] = []
     if total > 0 and n > 1:
         frac = min(1.0, 64.0 * n / total)
