@@ -41,11 +41,10 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    """Tables with nulls, repeated rows and repeated keys, next to the sf folders."""
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
-        path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-table folder next to the test data")
+        pytest.skip("no odd-table folder in TEST_DATA_DIR")
     return path
 
 
