@@ -77,5 +77,5 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
 
 
 def fold(doc_id: str, folds: int) -> Column:
-    """A fold number from 0 for each document, by the CRC-32 of its id as text."""
-    return F.crc32(F.col(doc_id).cast("string")) % folds
+    """A fold number from 0 for each document, by the CRC-32 of its id as text; 0 for a null id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
