@@ -130,7 +130,8 @@ def judge_texts(measured: DataFrame) -> DataFrame:
                                                MAX_LENGTH_RATIO * F.col("usual_chars_per_token"))
               & (F.col("byte_share") <= F.col("usual_byte_share") + MAX_EXTRA_BYTE_SHARE)
               & (F.col("evenness") >= MIN_EVENNESS_RATIO * F.col("usual_evenness")))
-    return (judged.join(bands, group, "left")
+    # One row for each language and power of two of tokens: small for any number of texts.
+    return (judged.join(F.broadcast(bands), group, "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))
             .drop("size_class", *(f"usual_{v}" for v in values)))
 
