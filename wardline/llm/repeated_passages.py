@@ -112,6 +112,12 @@ def _new(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], differs])[:len(columns[0])]
 
 
+def _at_first(first: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which rows start where the first row of their group does: that row, and the same place in a repeated document."""
+    least = np.flatnonzero(first)[np.cumsum(first) - 1]
+    return (doc == doc[least]) & (place.view(np.int64) >> 28 == place[least].view(np.int64) >> 28)
+
+
 # ``place`` packs the first window start, the number of further ones, and some bits of the text's hash.
 def _pack(start: np.ndarray, more: np.ndarray, mark: np.ndarray) -> np.ndarray:
     return start << 28 | more << 21 | mark
@@ -143,8 +149,9 @@ def anchor_rows(texts: DataFrame) -> DataFrame:
             new_anchor = _new(anchor)
             first = new_anchor | _new(around)
             varies = np.add.reduceat(first, np.flatnonzero(new_anchor)) > 1
-            unsettled = first & varies[np.cumsum(new_anchor) - 1]
-            kind = np.where(unsettled, UNSETTLED, np.where(first, CANDIDATE, REPEATED)).astype(np.int8)
+            earliest = _at_first(first, doc, place)
+            unsettled = earliest & varies[np.cumsum(new_anchor) - 1]
+            kind = np.where(unsettled, UNSETTLED, np.where(earliest, CANDIDATE, REPEATED)).astype(np.int8)
             extra = anchor[new_anchor][varies]
             none = np.zeros(len(extra), np.uint64)
             columns = [np.concatenate([a, b]).view(np.int64) for a, b in
@@ -193,8 +200,9 @@ def merge_scan(anchors: DataFrame) -> DataFrame:
                 groups, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
                 varies = (np.add.reduceat(first.astype(int), groups) > 1)[group]
                 asked = np.logical_or.reduceat(kind != INDEXED, groups)[group]
-                judged = np.where(first, UNSETTLED, REPEATED).astype(np.int8)
-                told = np.where(first, varies & asked & (kind != VARIES), kind == CANDIDATE)
+                earliest = _at_first(first, doc, place)
+                judged = np.where(earliest, UNSETTLED, REPEATED).astype(np.int8)
+                told = np.where(earliest, varies & asked & (kind != VARIES), kind == CANDIDATE)
                 out.append((anchor[told], doc[told], place[told], judged[told]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                              ["anchor", "doc_id", "place", "kind"])
