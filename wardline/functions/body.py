@@ -14,7 +14,14 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body's one JSON value; null for invalid JSON and for anything after the value.
+
+    The parser stops at the end of the first value, so the body is read as a field of a
+    larger object: text after the value breaks that object or hides its last field.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end_of_body":true}')))
+    ended = F.try_variant_get(whole, "$.end_of_body", "boolean")
+    return F.when(ended, F.variant_get(whole, "$.body", "variant"))
 
 
 def is_object(v: Column) -> Column:

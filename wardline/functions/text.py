@@ -45,9 +45,9 @@ def changed(old: Column, new: Column) -> Column:
 
 
 def file_extension(name: Column) -> Column:
-    """Lower-cased text after the last dot; empty when there is no dot or the only dot leads."""
+    """Lower-cased text after the last dot; empty when there is no dot or the name starts with its only dot."""
     base = F.regexp_extract(name, r"([^/\\]*)$", 1)
-    stripped = F.regexp_replace(base, r"^\.+", "")
+    later = F.substring(base, 2, 2**31 - 1)  # a first character that is a dot starts no extension
     return F.when(name.isNull(), F.lit(None)).otherwise(
-        F.lower(F.when(F.instr(stripped, ".") > 0, F.regexp_extract(stripped, r"\.([^.]*)$", 1)).otherwise(F.lit("")))
+        F.lower(F.when(F.instr(later, ".") > 0, F.regexp_extract(later, r"\.([^.]*)$", 1)).otherwise(F.lit("")))
     )

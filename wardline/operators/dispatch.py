@@ -19,6 +19,7 @@ searches a grid of cells ring by ring rather than every worker.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -62,30 +63,20 @@ def _sites(cands: DataFrame) -> DataFrame:
     )
 
 
-def _grid_stats(sites: DataFrame, points: DataFrame, spread: float = 1.5) -> DataFrame:
+def _grid_stats(sites: DataFrame, spread: float = 1.5) -> DataFrame:
     """Per ward: starting cell size (degrees) and the longitude the grid is centred on.
 
-    The cell is fitted so that a cell of the box holding the ward's sites and
-    points contains about ``spread``**2 sites, which settles most points at the
-    first level. Both inputs are reduced map-side to one row per ward.
+    The cell is fitted to the middle nine tenths of the ward's sites in each direction, so
+    that one of their cells contains about ``spread``**2 of them. A few sites far off, such
+    as those stored at (0, 0), don't widen it; whatever lies near them settles on a coarser level.
     """
+    ends = [0.05, 0.5, 0.95]
     s = sites.groupBy("ward_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("wlat").alias("_la0"), F.max("wlat").alias("_la1"),
-        F.min("wlon").alias("_lo0"), F.max("wlon").alias("_lo1"),
-    )
-    p = points.groupBy("ward_id").agg(
-        F.min("lat").alias("_pla0"), F.max("lat").alias("_pla1"), F.min("lon").alias("_plo0"), F.max("lon").alias("_plo1"),
-    )
-    agg = s.join(p, "ward_id", "left")
-    la0 = F.least(F.col("_la0"), F.coalesce(F.col("_pla0"), F.col("_la0")))
-    la1 = F.greatest(F.col("_la1"), F.coalesce(F.col("_pla1"), F.col("_la1")))
-    lo0 = F.least(F.col("_lo0"), F.coalesce(F.col("_plo0"), F.col("_lo0")))
-    lo1 = F.greatest(F.col("_lo1"), F.coalesce(F.col("_plo1"), F.col("_lo1")))
-    area = (la1 - la0 + F.lit(1e-3)) * (F.least(lo1 - lo0, F.lit(360.0)) + F.lit(1e-3))
-    return agg.select(
-        "ward_id",
-        F.greatest(F.lit(spread) * F.sqrt(area / F.col("_n")), F.lit(1e-4)).alias("cell0"),
-        ((F.col("_lo0") + F.col("_lo1")) / F.lit(2.0)).alias("center"),
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("wlat", ends).alias("_la"), F.percentile_approx("wlon", ends).alias("_lo"))
+    area = (F.col("_la")[2] - F.col("_la")[0] + F.lit(1e-3)) * (F.col("_lo")[2] - F.col("_lo")[0] + F.lit(1e-3))
+    return s.select(
+        "ward_id", F.greatest(F.lit(spread) * F.sqrt(area / F.col("_n")), F.lit(1e-4)).alias("cell0"),
+        F.col("_lo")[1].alias("center"),
     )
 
 
@@ -108,7 +99,7 @@ def _settle_bound_km(lat: Column, cell: Column) -> Column:
     return F.lit(EARTH_RADIUS_KM) * F.least(c, lon_bound)
 
 
-def nearest_among(points: DataFrame, cands: DataFrame, max_levels: int = 40) -> DataFrame:
+def nearest_among(points: DataFrame, cands: DataFrame) -> DataFrame:
     """Exact nearest candidate of the same ward for each point.
 
     ``points``: (pid, ward_id, lat, lon); ``cands``: (worker_id, name, ward_id, wlat, wlon).
@@ -118,14 +109,14 @@ def nearest_among(points: DataFrame, cands: DataFrame, max_levels: int = 40) ->
     """
     ensure_checkpoint_dir(points.sparkSession)
     sites = _sites(cands)
-    stats = F.broadcast(_grid_stats(sites, points))
+    stats = _grid_stats(sites)
     todo = points.join(stats, "ward_id")
     site_grid = sites.join(stats, "ward_id")
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     results: list[DataFrame] = []
     pending: DataFrame | None = None
-    for level in range(max_levels):
-        scale = float(2**level)
+    for level in itertools.count():
+        scale = float(4**level)
         cur = todo if pending is None else todo.join(pending, "pid", "left_semi")
         cell = F.col("cell0") * F.lit(scale)
         final = cell >= F.lit(TOP_CELL_DEGREES)
@@ -158,9 +149,9 @@ def nearest_among(points: DataFrame, cands: DataFrame, max_levels: int = 40) ->
         left = left.unionByName(unmatched)
         if left.limit(1).count() == 0:
             break
+        if scale * 1e-4 >= TOP_CELL_DEGREES:
+            break  # every ward's cell held the whole globe, so what is left has no coordinates
         pending = left.checkpoint(eager=True)
-        if 2**level * 1e-4 > 4 * TOP_CELL_DEGREES:
-            break
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -225,6 +216,8 @@ def _set_complaint_worker(complaint: DataFrame, patch: DataFrame, status: str |
             cols.append(F.when(hit, F.col("_w")).otherwise(F.col("worker_id")).alias(c))
         elif c == "status" and status is not None:
             cols.append(F.when(hit, F.lit(status)).otherwise(F.col("status")).alias(c))
+        elif c == "resolved_at" and status is not None and status != "resolved":
+            cols.append(F.when(~hit, F.col("resolved_at")).alias(c))
         else:
             cols.append(F.col(c))
     return j.select(*cols)

@@ -106,6 +106,7 @@ def register_citizens(t: Tables) -> Outcome:
          | ~B.optional_ok(_v(), "ward_no", B.is_integer), WRONG_TYPE),
         ((F.length(B.get(_v(), "name", "string")) > 100) | (F.length(B.get(_v(), "phone", "string")) > 15)
          | F.coalesce(F.length(B.get(_v(), "email", "string")) > 150, F.lit(False)), TOO_LONG),
+        (B.present(_v(), "ward_no") & B.get(_v(), "ward_no", "int").isNull(), "out_of_range"),
     )
     ok, rejected = _split(cmds, reason)
     ok = ok.withColumn("phone", B.get(_v(), "phone", "string"))
@@ -322,6 +323,8 @@ def post_advisories(t: Tables, fallback_officer: int = 1) -> Outcome:
          | ~B.optional_ok(_v(), "ward_id", B.is_integer), WRONG_TYPE),
         (B.present(_v(), "ward_id") & ~F.col("_ward_ok"), "unknown_ward"),
         (F.length(B.get(_v(), "title", "string")) > 255, TOO_LONG),
+        (B.present(_v(), "valid_days") & ~F.coalesce(B.get(_v(), "valid_days", "int").between(
+            F.datediff(F.lit("0001-01-02"), "ts"), F.datediff(F.lit("9999-12-30"), "ts")), F.lit(False)), "out_of_range"),
     )
     ok, rejected = _split(cmds, reason)
     days = F.coalesce(B.get(_v(), "valid_days", "int"), F.lit(7))

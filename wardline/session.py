@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,14 +60,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder jobs cut lineage into.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise a
-    ``_checkpoints`` folder under the session's warehouse folder, which on a
-    cluster is shared storage.
+    Uses ``spark.checkpoint.dir`` when the session names one. A session on a single
+    machine may leave it out and gets a ``_checkpoints`` folder under its warehouse
+    folder; on a cluster that is an error, since executors might not share the folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return checkpoint_root(spark)  # raises, naming the setting
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return set_checkpoint_dir_if_unset(spark, warehouse.rstrip("/") + "/_checkpoints")

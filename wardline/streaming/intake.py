@@ -33,7 +33,7 @@ def stream_intake(spark: SparkSession, requests: DataFrame, t: Tables, out_dir:
         write_batch(rows, out_dir, "complaints", batch_id)
         write_batch(out.rejected, out_dir, "quarantine", batch_id)
         notes = outbox.filed_notifications(tb, rows).withColumn(
-            "notification_id", outbox.max_notification_id(tb) + F.col("request_id"))
+            "notification_id", outbox.max_notification_id(tb) + 2 * F.col("request_id"))
         write_batch(notes, out_dir, "notifications", batch_id)
         rows.unpersist()
         batch.unpersist()

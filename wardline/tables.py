@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from wardline.schema import SCHEMAS
 
-# Tables that are fixed reference data of bounded size; joins may broadcast them
-# once their row count has been checked against this limit.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 # Columns each table's files are sorted by when written: filters on them (ward and
 # filing time, complaint of a history row, request kind) can then skip row groups
 # by their min/max statistics. Sorting is within partitions, so it adds no shuffle.
@@ -49,7 +44,6 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, bool] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -109,13 +103,5 @@ class Tables:
         return self._frames.keys()
 
     def dim(self, name: str) -> DataFrame:
-        """A dimension table for a join: hinted for broadcast once its size is checked.
-
-        The row count is taken once per bundle (parquet answers it from footers).
-        Beyond the limit the plain DataFrame is returned and the planner picks a
-        shuffle join instead.
-        """
-        df = self[name]
-        if name not in self._small:
-            self._small[name] = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-        return F.broadcast(df) if self._small[name] else df
+        """A dimension table for a join. The planner and adaptive execution pick the join by its size in bytes."""
+        return self[name]
