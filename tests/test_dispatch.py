@@ -89,7 +89,7 @@ def _auto(seq, cid, user=1):
 def test_contention_each_worker_once_and_status_reopened(spark):
     workers = [_worker(1, 1, 18.50, 73.80), _worker(2, 1, 18.60, 73.90), _worker(3, 2, 18.5, 73.8, False),
                _worker(4, 1, 18.50, None)]
-    complaints = [_complaint(10, 1, 18.51, 73.81), _complaint(11, 1, 18.51, 73.81, "resolved"),
+    complaints = [_complaint(10, 1, 18.51, 73.81), (*_complaint(11, 1, 18.51, 73.81, "resolved")[:-1], T0),
                   _complaint(12, 1, 18.51, 73.81), _complaint(13, 2, 18.5, 73.8), _complaint(14, 1, 0.0, 73.8)]
     reqs = [_auto(1, 10), _auto(2, 11), _auto(3, 12), _auto(4, 13), _auto(5, 14), _auto(6, 99), _auto(7, 10, user=None)]
     t = Tables(spark, {
@@ -105,6 +105,7 @@ def test_contention_each_worker_once_and_status_reopened(spark):
     assert reasons == {3: "no_worker", 4: "no_worker", 5: "no_coordinates", 6: "not_found", 7: "forbidden"}
     status = {r.complaint_id: (r.status, r.worker_id) for r in out.tables["complaint"].collect()}
     assert status[11] == ("in_progress", 2) and status[10] == ("in_progress", 1)
+    assert out.tables["complaint"].where("resolved_at is not null").count() == 0  # reopened, so no longer resolved
     assert {r.worker_id for r in out.tables["worker"].where(~F.col("is_available")).collect()} == {1, 2, 3}
     assert {(r.complaint_id, r.old_status) for r in out.tables["transitions"].collect()} == {(10, "open"), (11, "resolved")}
 
@@ -137,3 +138,15 @@ def test_grid_greedy_equals_plain_scan():
     a, b = grid(commands, workers), plain(commands, workers)
     assert len(a) == n
     assert a.equals(b)
+
+
+def test_nearest_worker_far_from_a_dense_ward(spark):
+    """Workers stored at (0, 0) and a complaint 50 degrees away still get the exact answer."""
+    near = [(i, f"w{i}", 1, 18.5 + i % 20 * 0.003, 73.8 + i // 20 * 0.003) for i in range(1, 400)]
+    cands = spark.createDataFrame([*near, (900, "origin", 1, 0.0, 0.0)], "worker_id long, name string, ward_id long, wlat double, wlon double")
+    spots = [(1, 1, 18.53, 73.83), (2, 1, 60.0, 110.0), (3, 1, 1.0, 2.0), (4, 2, 18.5, 73.8)]
+    points = spark.createDataFrame(spots, "pid long, ward_id long, lat double, lon double")
+    got = {r.pid: r.distance_km for r in D.nearest_among(points, cands).collect()}
+    every = points.join(cands, "ward_id").groupBy("pid").agg(F.min(D.great_circle_km(
+        F.col("lat"), F.col("lon"), F.col("wlat"), F.col("wlon"))).alias("d"))
+    assert got == {r.pid: r.d for r in every.collect()} and set(got) == {1, 2, 3}

@@ -127,3 +127,14 @@ def test_advisories_expiry_and_author_without_officer(spark):
     posted = intake.post_advisories(t).result.first()
     assert posted.officer_id == 1 and posted.ward_id is None
     assert posted.valid_until == (AS_OF + timedelta(days=3)).replace(tzinfo=None)
+
+
+def test_advisories_with_an_expiry_that_cannot_be_stored_are_rejected(spark):
+    days = {1: "2000000000", 2: "3000000000", 3: "5"}
+    t = _tables(spark, [], public_advisory=[], officer=[(1, "O", "1", "JE", None)],
+                api_request=[_req(i, "POST /advisories", f'{{"title": "t", "message": "m", "valid_days": {d}}}', user=7)
+                             for i, d in days.items()],
+                app_user=[(7, "admin.one", "x", "admin", None, None, AS_OF)])
+    out = intake.post_advisories(t)
+    assert {r.seq: r.reason for r in out.rejected.collect()} == {1: "out_of_range", 2: "out_of_range"}
+    assert [r.request_id for r in out.result.collect()] == [3]

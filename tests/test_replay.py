@@ -36,6 +36,8 @@ def test_sql_catalog_matches_dataframe_jobs(spark, sf001):
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, analytics.ward_scorecard(t).collect()))
     one = spark.sql("SELECT * FROM get_ward_summary(:w)", args={"w": 7}).collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in analytics.ward_summary(t, 7).collect()]
+    unknown = spark.sql("SELECT * FROM get_ward_summary(:w)", args={"w": -5}).collect()
+    assert [tuple(r) for r in unknown] == [(-5, None, 0, 0, 0, 0)]
     assert spark.sql("SELECT count(*) FROM active_complaints_view").first()[0] == t.complaint.where(
         F.col("status") != "resolved").join(t.citizen, "citizen_id", "left_semi").join(t.ward, "ward_id", "left_semi").count()
 

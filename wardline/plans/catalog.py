@@ -14,10 +14,11 @@ CREATE OR REPLACE TEMPORARY FUNCTION get_ward_summary(p_ward_id BIGINT)
 RETURNS TABLE (ward_id BIGINT, ward_name STRING, total_complaints BIGINT, open_complaints BIGINT,
                in_progress_complaints BIGINT, resolved_complaints BIGINT)
 RETURN
-SELECT p_ward_id, max(w.ward_name), count(c.complaint_id), count_if(c.status = 'open'), count_if(c.status = 'in_progress'),
-       count_if(c.status = 'resolved')
-FROM ward w LEFT JOIN complaint c ON c.ward_id = w.ward_id
-WHERE w.ward_id = p_ward_id
+SELECT p_ward_id, s.*
+FROM (SELECT max(w.ward_name), count(c.complaint_id), count_if(c.status = 'open'), count_if(c.status = 'in_progress'),
+             count_if(c.status = 'resolved')
+      FROM ward w LEFT JOIN complaint c ON c.ward_id = w.ward_id
+      WHERE w.ward_id = p_ward_id) s
 """
 
 # The per-ward report with exact one-place rounding (halves away from zero) of the
