@@ -99,14 +99,14 @@ def removed(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("batch", [1000, 4])
-def test_repeated_passages_equal_brute_force(spark, docs, rows, batch):
+@pytest.mark.parametrize("batch,crowd", [(1000, 100_000), (1000, 3), (4, 2)])
+def test_repeated_passages_equal_brute_force(spark, docs, rows, batch, crowd):
     shared = [prose(100 + i, 40) for i in range(4)]
     rng = random.Random(8)
     more = [(50 + i, " ".join(x for k in range(4) for x in (prose(1000 + 10 * i + k, rng.randint(0, 25)), rng.choice(shared)[rng.randint(0, 60):])),
              None, None, None, None) for i in range(12)]
     table = docs.union(spark.createDataFrame(more, docs.schema)).repartition(3)
-    got = remove_repeated(table, ["doc_id"], batch_documents=batch, with_text=True).collect()
+    got = remove_repeated(table, ["doc_id"], batch_documents=batch, with_text=True, crowd=crowd).collect()
     assert sorted((r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got) == removed([*rows, *more])
     assert all(hashlib.sha256(r["kept"]).hexdigest() == r["kept_sha256"] for r in got)
 

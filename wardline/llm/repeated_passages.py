@@ -34,6 +34,8 @@ SPAN = LENGTH - ANCHOR  # windows around an anchor start at most this many bytes
 BATCH_DOCUMENTS = 50_000_000
 # Bytes hashed at a time. Longer texts are hashed in parts that overlap by a window.
 SEGMENT = 1 << 19
+# Places of one anchor whose surroundings are compared in one task.
+CROWD = 100_000
 NO_ID = 2**63 - 1
 
 CANDIDATE, REPEATED, UNSETTLED, VARIES, INDEXED = range(5)
@@ -213,20 +215,30 @@ def merge_scan(anchors: DataFrame) -> DataFrame:
             .sortWithinPartitions("anchor").mapInArrow(judge, "anchor long, doc_id long, place long, kind byte"))
 
 
-def compare_windows(texts: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """The windows around unsettled anchors that also start earlier: doc_id, mark, start and end of the starts."""
+def compare_windows(texts: DataFrame, unsettled: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The windows around unsettled anchors that also start earlier: doc_id, mark, start and end of the starts.
+
+    The places of an anchor that has over ``crowd`` of them are dealt to several tasks. Each task tells
+    what repeats among its own places; the earliest place of every window it saw is then
+    compared with those of the other tasks.
+    """
+    crowded = write_once(unsettled.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("tasks"))
+                         .filter("tasks > 1"), "crowded")
+    task = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "place"), F.col("tasks")))
     mark = F.col("place").bitwiseAND((1 << 21) - 1)
-    wanted = (unsettled.groupBy("doc_id", mark.alias("mark"))
-              .agg(F.collect_list(F.struct("anchor", "place")).alias("at")))  # no more than the text has anchors
+    wanted = (unsettled.join(crowded, "anchor", "left")
+              .withColumn("group", F.when(F.col("tasks").isNull(), F.col("anchor")).otherwise(task))
+              .groupBy("doc_id", mark.alias("mark"))  # no more than the text has anchors
+              .agg(F.collect_list(F.struct("group", F.col("tasks").isNotNull().alias("dealt"), "place")).alias("at")))
     start, more = F.shiftright("a.place", 28), F.shiftright("a.place", 21).bitwiseAND(127)
     around = (texts.join(wanted, ["doc_id", "mark"])
               .select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("at").alias("a"))
-              .select("doc_id", "a.anchor", "a.place",
+              .select("doc_id", "a.group", "a.dealt", "a.place",
                       F.substring("text", (start + 1).cast("int"), (more + LENGTH).cast("int")).alias("bytes")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "anchor"):
-            doc, place = table.column("doc_id").to_numpy(), table.column("place").to_numpy()
+        for table in _whole_groups(batches, "group"):
+            doc, place, dealt = (table.column(c).to_numpy() for c in ("doc_id", "place", "dealt"))
             parts = table.column("bytes").to_pylist()
             sizes = np.array([len(p) for p in parts])
             row, nth = spread(sizes - LENGTH + 1)
@@ -243,12 +255,24 @@ def compare_windows(texts: DataFrame, unsettled: DataFrame) -> DataFrame:
             inner = np.flatnonzero(later[1:] & later[:-1] & (row[1:] != row[:-1])) + 1
             first = np.sort(np.concatenate([np.flatnonzero(edge == 1), inner]))
             last = np.sort(np.concatenate([np.flatnonzero(edge == -1), inner])) - 1
+            asked = np.flatnonzero(dealt[row] & ~later)
+            first, last = np.concatenate([first, asked]), np.concatenate([last, asked])
+            open_window = pa.array(windows[first].view(np.int64), mask=np.arange(len(first)) < len(first) - len(asked))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (doc[row[first]], place[row[first]] & (1 << 21) - 1, start[first], start[last])],
-                ["doc_id", "mark", "first", "last"])
-
-    return (around.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare, "doc_id long, mark long, first long, last long"))
+                [*(pa.array(c) for c in (doc[row[first]], place[row[first]] & (1 << 21) - 1, start[first], start[last])),
+                 open_window], ["doc_id", "mark", "first", "last", "window"])
+
+    compared = (around.repartition("group").sortWithinPartitions("group")
+                .mapInArrow(compare, "doc_id long, mark long, first long, last long, window long"))
+    columns = ["doc_id", "mark", "first", "last"]
+    if crowded.isEmpty():
+        return compared.select(columns)
+    compared = write_once(compared, "compared")
+    # At most one place a task for each window, repeated rows aside.
+    asked, place = compared.filter("window is not null"), F.struct("doc_id", "first")
+    earliest = asked.groupBy("window").agg(F.min(place).alias("earliest"))
+    later = asked.join(earliest, "window").filter(place != F.col("earliest"))
+    return compared.filter("window is null").select(columns).union(later.select(columns))
 
 
 class PassageIndex:
@@ -277,7 +301,7 @@ class PassageIndex:
         return [level for _, level in self.levels]
 
 
-def repeated_windows(texts: DataFrame, batch_documents: int = BATCH_DOCUMENTS) -> DataFrame:
+def repeated_windows(texts: DataFrame, batch_documents: int = BATCH_DOCUMENTS, crowd: int = CROWD) -> DataFrame:
     """All windows of texts (doc_id, mark, text) that also start earlier: doc_id, mark, first and last start."""
     total = texts.count()
     batches = max(1, -(-total // batch_documents))
@@ -299,14 +323,14 @@ def repeated_windows(texts: DataFrame, batch_documents: int = BATCH_DOCUMENTS) -
         found.append(judged.filter(F.col("kind") == REPEATED).select(
             "doc_id", place.bitwiseAND((1 << 21) - 1).alias("mark"), F.shiftright(place, 28).alias("first"),
             (F.shiftright(place, 28) + F.shiftright(place, 21).bitwiseAND(127)).alias("last")))
-        found.append(compare_windows(texts, judged.filter(F.col("kind") == UNSETTLED)))
+        found.append(compare_windows(texts, judged.filter(F.col("kind") == UNSETTLED), crowd))
         if n + 1 < len(parts):
             index.add(anchors)
     return reduce(DataFrame.union, found)
 
 
 def remove_repeated(docs: DataFrame, keep: list[str], batch_documents: int = BATCH_DOCUMENTS,
-                    with_text: bool = False) -> DataFrame:
+                    with_text: bool = False, crowd: int = CROWD) -> DataFrame:
     """Remove from every text the bytes that lie in a ``LENGTH``-byte string that also starts earlier.
 
     Earlier is in a document with a smaller doc_id, or before in the same one; strings may overlap
@@ -320,7 +344,7 @@ def remove_repeated(docs: DataFrame, keep: list[str], batch_documents: int = BAT
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"))
     texts = texts.withColumn("mark", F.xxhash64("text").bitwiseAND((1 << 21) - 1))
-    windows = repeated_windows(texts.select("doc_id", "mark", "text"), batch_documents)
+    windows = repeated_windows(texts.select("doc_id", "mark", "text"), batch_documents, crowd)
     spans = windows.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
