@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.common import read_table, spread, text_slices, texts_as_bytes
+from wardline.llm.common import read_table, spread, text_slices, texts_as_bytes, write_once
 
 WINDOW_WORDS = 10
 # Benchmark words sent to the tasks at a time; a larger benchmark is searched in several passes.
@@ -80,8 +81,8 @@ class Benchmark:
 
 
 def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Benchmark]:
-    """The benchmark in blocks of at most about ``block_words`` words, read one item at a time."""
-    items, size = [], 0
+    """The benchmark in blocks of at most about ``block_words`` words, read one item at a time; at least one block."""
+    items, size, full = [], 0, 0
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     for item_id, text in rows.toLocalIterator():
         if item_id is None or not text:
@@ -90,8 +91,56 @@ def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Ben
         size += len(text) // 2 + 1
         if size >= block_words:
             yield Benchmark(items, window)
-            items, size = [], 0
-    yield Benchmark(items, window)
+            items, size, full = [], 0, full + 1
+    if items or not full:
+        yield Benchmark(items, window)
+
+
+_MATCHES = "items array<string>, matches array<struct<first: long, words: long>>"
+
+
+def _search_block(texts: DataFrame, block: Broadcast[Benchmark], keep_text: bool) -> DataFrame:
+    """Add what one block finds to the ``items`` and ``matches`` that earlier blocks found in the same texts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = block.value
+        number = target.numbers.get
+        for batch in text_slices(batches, max_bytes=SHARD_BYTES):
+            words = [split_words(t) for t in texts_as_bytes(batch.column("text"))]
+            sizes = np.array([len(w) for w in words], np.int64)
+            ends = np.cumsum(sizes + 1)
+            starts = ends - 1 - sizes
+            marks = np.zeros(int(ends[-1]) + 1, np.int64)
+            for start, matches in zip(starts.tolist(), batch.column("matches").to_pylist()):
+                for m in matches:
+                    marks[start + m["first"]] += 1
+                    marks[start + m["first"] + m["words"]] -= 1
+            shard = np.zeros(int(ends[-1]), np.uint32)
+            for w, start in zip(words, starts):
+                shard[start:start + len(w)] = np.fromiter((number(x, 0) for x in w), np.uint32, len(w))
+            at, which = target.search(shard)
+            np.add.at(marks, at, 1)
+            np.add.at(marks, at + target.sizes[which], -1)
+            items = [set(i) for i in batch.column("items").to_pylist()]
+            for row, w in set(zip(np.searchsorted(ends, at, side="right").tolist(), which.tolist())):
+                items[row] |= target.items[w]
+            edges = np.diff((np.cumsum(marks) > 0).astype(np.int8), prepend=0)
+            matches = [[] for _ in words]
+            firsts, stops = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+            for row, first, stop in zip(np.searchsorted(ends, firsts, side="right").tolist(), firsts, stops):
+                matches[row].append({"first": int(first - starts[row]), "words": int(stop - first)})
+            columns = {
+                "doc": batch.column("doc"), "text": batch.column("text"), "n_words": pa.array(sizes),
+                "n_hit": pa.array([sum(m["words"] for m in row) for row in matches], pa.int64()),
+                "items": pa.array([sorted(i) for i in items], pa.list_(pa.string())),
+                "matches": pa.array(matches, pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64())]))),
+            }
+            if not keep_text:
+                del columns["text"]
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return texts.mapInArrow(find, f"doc {texts.schema['doc'].dataType.simpleString()}, {'text string, ' * keep_text}"
+                                  f"n_words long, n_hit long, {_MATCHES}")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW_WORDS,
@@ -103,45 +152,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window
     the items found; and ``matches``, the longest runs of hit words as (first word, words).
     A window is ``window`` words of an item in a row, or the whole of a shorter item. A null
     text has no words. Benchmark rows without an id or text are ignored, and repeated ones
-    count once. Documents are read once for each ``block_words`` of benchmark.
+    count once. Each ``block_words`` of benchmark are a pass of their own over the documents, so a
+    task never holds more of the benchmark than that.
     """
-    doc = F.struct(*(F.col(f"`{c}`") for c in keep))
-    frame = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text"))
-    spark = docs.sparkSession
-    blocks = [spark.sparkContext.broadcast(b) for b in _blocks(benchmark, window, block_words)]
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=SHARD_BYTES):
-            words = [split_words(t) for t in texts_as_bytes(batch.column("text"))]
-            sizes = np.array([len(w) for w in words], np.int64)
-            ends = np.cumsum(sizes + 1)
-            marks = np.zeros(int(ends[-1]) + 1, np.int64)
-            items: list[set[str]] = [set() for _ in words]
-            for block in blocks:
-                target = block.value
-                number = target.numbers.get
-                shard = np.zeros(int(ends[-1]), np.uint32)
-                for w, end in zip(words, ends):
-                    shard[end - 1 - len(w):end - 1] = np.fromiter((number(x, 0) for x in w), np.uint32, len(w))
-                at, which = target.search(shard)
-                np.add.at(marks, at, 1)
-                np.add.at(marks, at + target.sizes[which], -1)
-                for row, w in set(zip(np.searchsorted(ends, at, side="right").tolist(), which.tolist())):
-                    items[row] |= target.items[w]
-            edges = np.diff((np.cumsum(marks) > 0).astype(np.int8), prepend=0)
-            starts, stops = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-            matches: list[list] = [[] for _ in words]
-            for row, start, stop in zip(np.searchsorted(ends, starts, side="right").tolist(), starts, stops):
-                matches[row].append({"first": int(start - (ends[row] - 1 - sizes[row])), "words": int(stop - start)})
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc"), pa.array(sizes),
-                pa.array([sum(m["words"] for m in row) for row in matches], pa.int64()),
-                pa.array([sorted(i) for i in items], pa.list_(pa.string())),
-                pa.array(matches, pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64())]))),
-            ], ["doc", "n_words", "n_hit", "items", "matches"])
-
-    return frame.mapInArrow(find, f"doc {frame.schema['doc'].dataType.simpleString()}, n_words long, n_hit long, "
-                                  "items array<string>, matches array<struct<first: long, words: long>>")
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"), F.col("text").cast("string").alias("text"),
+                        *(F.array().cast(f.split(" ", 1)[1]).alias(f.split(" ", 1)[0]) for f in _MATCHES.split(", ", 1)))
+    blocks = _blocks(benchmark, window, block_words)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
+        found = _search_block(found, docs.sparkSession.sparkContext.broadcast(block), following is not None)
+        if following is not None:
+            found = write_once(found, "searched")
+        block = following
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
