@@ -121,23 +121,30 @@ def test_nearest_worker_ties_and_missing_longitude(spark):
     assert [(r.complaint_id, r.worker_id) for r in rows] == [(1, 3)]
 
 
-def test_grid_greedy_equals_plain_scan():
+def test_greedy_equals_one_by_one_search():
     import numpy as np
     import pandas as pd
 
-    grid, _ = D._make_greedy(grid_from=1)
-    plain, _ = D._make_greedy(grid_from=10**9)
     rnd = np.random.default_rng(11)
-    n = 600
+    n = 300
     lat = np.concatenate([18.4 + rnd.random(n // 2) * 0.2, np.full(n // 4, 18.5), 18.52 + rnd.random(n - n // 2 - n // 4) * 0.001])
     lon = np.concatenate([73.7 + rnd.random(n // 2) * 0.3, np.full(n // 4, 73.8), 73.81 + rnd.random(n - n // 2 - n // 4) * 0.001])
     workers = pd.DataFrame({"worker_id": rnd.permutation(n) * 3 + 1, "wlat": lat, "wlon": lon})
-    m = 700
+    m = 350
     commands = pd.DataFrame({"seq": np.arange(m) * 7, "complaint_id": np.arange(m),
                              "lat": 18.38 + rnd.random(m) * 0.25, "lon": 73.68 + rnd.random(m) * 0.35})
-    a, b = grid(commands, workers), plain(commands, workers)
-    assert len(a) == n
-    assert a.equals(b)
+    commands.loc[3, ["lat", "lon"]] = 60.0, -120.0  # far from every worker
+    got = D.greedy_assign(commands, workers)
+    free = {w.worker_id: (w.wlat, w.wlon) for w in workers.itertuples()}
+    assert len(got) == n
+    for r in got.itertuples():
+        c = commands.loc[r.complaint_id]
+        km = {w: _km(c.lat, c.lon, *at) for w, at in free.items()}
+        best = min(km.values())
+        # Sites a hair's breadth apart may differ in the last bit of the distance.
+        assert km[r.worker_id] <= best + 1e-6
+        assert r.worker_id == min(w for w in free if free[w] == free[r.worker_id])
+        del free[r.worker_id]
 
 
 def test_nearest_worker_far_from_a_dense_ward(spark):

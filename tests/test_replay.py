@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from wardline.operators import analytics, dispatch, intake, lifecycle
 from wardline.plans import catalog, replay
+from wardline.schema import SCHEMAS
 from wardline.tables import Tables
 
 
@@ -53,3 +57,76 @@ def test_replay_in_segments_keeps_ids_unique(spark, sf0001, scratch):
         assert final[name].groupBy(key).count().where("count > 1").count() == 0, name
     seen = out.rejected.select("seq").distinct().count()
     assert seen == out.rejected.count()
+
+
+def _service_model(wards, workers, requests):
+    """The service applying made-up requests one at a time."""
+    complaint = {c: {"ward": w, "at": at, "status": "open", "resolved": None, "worker": None} for c, (w, at) in wards.items()}
+    worker = {w: {"ward": ward, "at": at, "free": free} for w, (ward, at, free) in workers.items()}
+    log, rejected, feedback = [], {}, {}
+
+    def change(c, status, ts, author):
+        old = complaint[c]["status"]
+        if old != status:
+            complaint[c].update(status=status, resolved=ts if status == "resolved" else None if old == "resolved" else complaint[c]["resolved"])
+            log.extend((c, old, status, who) for who in ["system_trigger", author] if who)
+            return True
+
+    for seq, ts, kind, c, value in requests:
+        if kind == "status":
+            if change(c, value, ts, "Officer") and value == "resolved" and complaint[c]["worker"]:
+                worker[complaint[c]["worker"]]["free"] = True
+        elif kind == "worker":
+            if worker[value]["free"]:
+                worker[value]["free"], complaint[c]["worker"] = False, value
+            else:
+                rejected[seq] = "worker_unavailable"
+        elif kind == "auto":
+            near = [(abs(w["at"] - complaint[c]["at"]), i) for i, w in worker.items() if w["free"] and w["ward"] == complaint[c]["ward"]]
+            if near:
+                pick = min(near)[1]
+                worker[pick]["free"], complaint[c]["worker"] = False, pick
+                change(c, "in_progress", ts, None)
+            else:
+                rejected[seq] = "no_worker"
+        elif complaint[c]["status"] == "resolved":
+            feedback[c] = value
+        else:
+            rejected[seq] = "not_resolved"
+    return complaint, worker, log, rejected, feedback
+
+
+def test_replay_applies_kinds_in_request_order(spark, scratch):
+    rng = random.Random(4)
+    start = datetime(2026, 4, 1, tzinfo=timezone.utc)
+    wards = {c: (c % 2 + 1, 73.0 + c * 0.013) for c in range(1, 13)}
+    workers = {w: (w % 2 + 1, 73.0 + w * 0.0171, w != 3) for w in range(1, 7)}
+    requests = [(1, start, "auto", 1, None), (2, start, "status", 1, "resolved"), (3, start, "feedback", 1, 5)]
+    for seq in range(4, 200):
+        kind = rng.choice(["status", "status", "worker", "auto", "feedback"])
+        value = {"status": rng.choice(["open", "in_progress", "resolved", "resolved"]), "worker": rng.choice(list(workers)),
+                 "auto": None, "feedback": rng.randint(1, 5)}[kind]
+        requests.append((seq, start + timedelta(minutes=seq), kind, rng.choice(list(wards)), value))
+    endpoint = {"status": ("PATCH", "status", lambda v: {"status": v, "changed_by": "Officer"}), "auto": ("POST", "auto-assign", None),
+                "worker": ("PATCH", "worker", lambda v: {"worker_id": v}), "feedback": ("POST", "feedback", lambda v: {"rating": v})}
+    rows = [(seq, ts, 1, f"{endpoint[k][0]} /complaints/{{id}}/{endpoint[k][1]}", c, None if v is None else json.dumps(endpoint[k][2](v)), None, None)
+            for seq, ts, k, c, v in requests]
+    given = {
+        "api_request": rows, "app_user": [(1, "o", "x", "officer", None, None, start)],
+        "ward": [(1, "A", "Pune", None), (2, "B", "Pune", None)],
+        "worker": [(w, f"w{w}", "1", "road", ward, free, 18.5, at) for w, (ward, at, free) in workers.items()],
+        "complaint": [(c, 1, ward, None, "d", "pothole", "low", "open", "a", None, 18.5, at, start, None) for c, (ward, at) in wards.items()],
+        "citizen": [],
+    }
+    t = Tables(spark, {n: spark.createDataFrame(given.get(n, []), SCHEMAS[n]) for n in SCHEMAS})
+    out = replay.replay_requests(spark, t, scratch)
+    complaint, worker, log, rejected, feedback = _service_model(wards, workers, requests)
+    utc = lambda ts: None if ts is None else ts.astimezone(timezone.utc)
+    got = {r.complaint_id: (r.status, utc(r.resolved_at), r.worker_id) for r in out.tables["complaint"].collect()}
+    assert got == {c: (s["status"], s["resolved"], s["worker"]) for c, s in complaint.items()}
+    assert {r.worker_id: r.is_available for r in out.tables["worker"].collect()} == {w: s["free"] for w, s in worker.items()}
+    entries = out.tables["complaint_log"].orderBy("log_id").collect()
+    assert [(r.complaint_id, r.old_status, r.new_status, r.changed_by) for r in entries] == log
+    assert [r.log_id for r in entries] == list(range(1, len(log) + 1))
+    assert {r.seq: r.reason for r in out.rejected.collect()} == rejected
+    assert {r.complaint_id: r.rating for r in out.tables["complaint_feedback"].collect()} == feedback

@@ -5,28 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges that a column is cut into at most: the cut points are looked up for each row.
+MAX_RANGES = 256
+
 
 def max_id(table: DataFrame, key: str) -> Column:
     """Largest existing id of ``table`` (0 when empty), as a lazy scalar subquery."""
     return table.select(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
 
 
-def value_bounds(table: DataFrame, col: str) -> tuple[Column, Column]:
-    """Lazy (min, max) of one column of a source table, from one scalar subquery.
+def value_bounds(table: DataFrame, col: str, n: int | None = None) -> Column:
+    """Lazy cut points of one column of a source table, as an array from one scalar subquery.
+
+    They cut the column's values into ``n`` ranges of about the same number of rows (by
+    default one for each shuffle partition, at most ``MAX_RANGES``), however far off single values lie.
 
     Operators pass the bounds of the table their order values come from (for
     example the request log's request_id), so the bounds cost one narrow scan
     instead of re-running the operator's own pipeline.
     """
-    b = table.select(F.struct(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))).scalar()
-    return b["lo"], b["hi"]
+    n = n or min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    shares = [i / n for i in range(1, n)] or [0.5]
+    return table.select(F.percentile_approx(F.col(col).cast("double"), shares)).scalar()
 
 
-def range_bucket(col: Column, bounds: tuple[Column, Column], n: int) -> Column:
-    """Equal-width value range of ``col`` between the bounds: an int in [0, n)."""
-    lo, hi = bounds
-    raw = F.floor((col.cast("double") - lo) / (hi - lo + F.lit(1.0)) * F.lit(n))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(n - 1)).cast("int")
+def range_bucket(col: Column, bounds: Column) -> Column:
+    """The range of ``col`` between the cut points ``bounds``: 0 up to the first, and so on."""
+    value = col.cast("double")
+    return F.coalesce(F.array_position(F.sort_array(F.array_append(bounds, value)), value) - 1, F.lit(0))
 
 
 def assign_ids(
@@ -36,21 +42,19 @@ def assign_ids(
     start: Column | int = 0,
     buckets: int | None = None,
     step: int = 1,
-    bounds: tuple[Column, Column] | None = None,
+    bounds: Column | None = None,
 ) -> DataFrame:
     """Number rows ``start + step, start + 2*step, ...`` in ascending ``order_col``.
 
     ``order_col`` must be unique and numeric. Rows are cut into ``buckets`` value
-    ranges of the order column (``bounds`` cover its values; by default they are
-    taken from ``df`` itself as lazy scalar subqueries), each range is
+    ranges of the order column (``bounds`` are their cut points; by default they are
+    taken from ``df`` itself as a lazy scalar subquery), each range is
     numbered in its own task, and the per-range counts - one small row per range -
     give every range its offset. A global ``row_number`` would put all rows in one
     task instead.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    bucket = range_bucket(F.col(order_col), bounds or value_bounds(df, order_col), n)
+    bucket = range_bucket(F.col(order_col), value_bounds(df, order_col, buckets) if bounds is None else bounds)
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from wardline.functions.ids import range_bucket, value_bounds
 
 def with_previous(
     df: DataFrame, key: str, order_col: str, cols: list[str], chunks: int | None = None,
-    bounds: tuple[Column, Column] | None = None,
+    bounds: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``cols``: the value on the row before, within ``key``, by ``order_col``.
 
@@ -18,11 +18,9 @@ def with_previous(
     ranges of ``order_col`` (chunks), so a hot key is spread over many tasks. Inside
     a chunk ``lag`` gives the previous row; the first row of a chunk takes the last
     row of the key's nearest earlier chunk, found from a one-row-per-chunk summary.
-    ``bounds`` cover the order values (see ``ids.value_bounds``).
+    ``bounds`` are the cut points of the ranges (see ``ids.value_bounds``).
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunk = range_bucket(F.col(order_col), bounds or value_bounds(df, order_col), n)
+    chunk = range_bucket(F.col(order_col), value_bounds(df, order_col, chunks) if bounds is None else bounds)
     tagged = df.withColumn("_chunk", chunk)
     inner = Window.partitionBy(key, "_chunk").orderBy(order_col)
     backwards = Window.partitionBy(key, "_chunk").orderBy(F.desc(order_col))
@@ -39,3 +37,20 @@ def with_previous(
             f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}"))
         )
     return joined.drop("_chunk", "_rn", "_rd", "_carry")
+
+
+def with_last_known(df: DataFrame, key: str, order_col: str, cols: list[str], bounds: Column | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for each ``c`` in ``cols``: its last value before the row that isn't null, within ``key``.
+
+    Rows are split into chunks as in :func:`with_previous`, so a hot key is spread over many tasks.
+    """
+    chunk = range_bucket(F.col(order_col), value_bounds(df, order_col) if bounds is None else bounds)
+    tagged = df.withColumn("_chunk", chunk)
+    ends = tagged.groupBy(key, "_chunk").agg(
+        *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_end_{c}") for c in cols))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, "_chunk", *(F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols))
+    inner = Window.partitionBy(key, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumns({f"prev_{c}": F.last(c, ignorenulls=True).over(inner) for c in cols})
+    return local.join(carried, [key, "_chunk"], "left").withColumns(
+        {f"prev_{c}": F.coalesce(f"prev_{c}", f"_carry_{c}") for c in cols}).drop("_chunk", *(f"_carry_{c}" for c in cols))

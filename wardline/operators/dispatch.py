@@ -13,17 +13,18 @@ Auto-assignment is sequential within a ward (each assignment removes a
 worker), but wards are independent and a ward with k candidate workers can
 assign at most k requests: every later valid request is rejected as
 'no_worker' by a join, and only the first k per ward go through the greedy
-pass, grouped by ward. Inside a ward with many workers the greedy pass
-searches a grid of cells ring by ring rather than every worker.
+pass, grouped by ward.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,18 +172,13 @@ def nearest_worker(t: Tables) -> DataFrame:
     )
 
 
-def assign_workers(t: Tables) -> Outcome:
-    """Manual assignments in request order: the worker must exist and be available, and then becomes busy.
-
-    Per worker only the earliest otherwise-valid request can succeed (and only
-    if the worker was stored as available); a complaint keeps the worker of its
-    latest accepted request. No ward or status check; replaced workers stay busy.
-    """
+def manual_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Requests that give a known complaint a known worker (``worker_id``, ``_avail``, ``_worker_ward``), and the rejected."""
     cmds = commands_for(t, EP_ASSIGN)
     known = unique_by_key(t.complaint, "complaint_id", ["status"]).select(
         F.col("complaint_id").alias("_cid"), F.lit(True).alias("_found"))
-    workers = unique_by_key(t.worker, "worker_id", ["is_available"]).select(
-        F.col("worker_id").alias("_wid"), F.col("is_available").alias("_avail"))
+    workers = unique_by_key(t.worker, "worker_id", ["is_available", "ward_id"]).select(
+        F.col("worker_id").alias("_wid"), F.col("is_available").alias("_avail"), F.col("ward_id").alias("_worker_ward"))
     wid = B.get(_v(), "worker_id", "long")
     cmds = cmds.join(known, F.col("path_id") == F.col("_cid"), "left").join(workers, wid == F.col("_wid"), "left")
     reason = reason_chain(
@@ -192,7 +188,17 @@ def assign_workers(t: Tables) -> Outcome:
         (F.col("_wid").isNull(), UNKNOWN_WORKER),
     )
     ok, rejected = _split(cmds, reason)
-    ok = ok.withColumn("worker_id", wid)
+    return ok.withColumn("worker_id", wid), rejected
+
+
+def assign_workers(t: Tables) -> Outcome:
+    """Manual assignments in request order: the worker must exist and be available, and then becomes busy.
+
+    Per worker only the earliest otherwise-valid request can succeed (and only
+    if the worker was stored as available); a complaint keeps the worker of its
+    latest accepted request. No ward or status check; replaced workers stay busy.
+    """
+    ok, rejected = manual_requests(t)
     first = ok.groupBy("worker_id").agg(F.min("seq").alias("_first"))
     ranked = ok.join(first, "worker_id")
     wins = F.coalesce(F.col("_avail"), F.lit(False)) & (F.col("seq") == F.col("_first"))
@@ -237,111 +243,101 @@ GREEDY_SCHEMA = T.StructType([
 ])
 
 
-def _make_greedy(grid_from: int = 256):
-    # Built in a closure so Spark ships the function by value to Python workers,
+def _make_dispatch():
+    # Built in a closure so Spark ships the functions by value to Python workers,
     # which need not have this package installed.
     radius = EARTH_RADIUS_KM
 
-    def km(la, lo, wlat, wlon):
-        x = np.cos(la) * np.cos(wlat) * np.cos(wlon - lo) + np.sin(la) * np.sin(wlat)
-        return radius * np.arccos(np.clip(x, -1.0, 1.0))
+    def roster(ids, lat, lon, free):
+        """The workers of a ward in worker_id order, with each site as a point on the unit sphere."""
+        order = np.argsort(np.asarray(ids, dtype=np.int64), kind="stable")
+        la, lo = (np.radians(np.asarray(x, dtype=float)[order]) for x in (lat, lon))
+        site = np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
+        return {"id": np.asarray(ids, dtype=np.int64)[order], "lat": la, "lon": lo, "site": site,
+                "placed": np.isfinite(la) & np.isfinite(lo), "free": np.asarray(free, dtype=bool)[order]}
 
-    def outside_km(lat_deg, cell_deg):
-        # Smallest distance from the point to anything beyond ``cell_deg`` degrees of latitude or longitude.
-        c = math.radians(min(cell_deg, 180.0))
-        phi = math.radians(lat_deg)
-        far = min(abs(phi) + c, math.pi / 2)
-        inner = math.sqrt(max(math.cos(phi) * math.cos(far), 0.0)) * math.sin(c / 2)
-        return radius * min(c, 2 * math.asin(min(inner, 1.0)))
+    def nearest(ward, lat, lon):
+        """Row of the nearest free worker, ties to the lower id; -1 if none is free.
+
+        One product with the sites finds the few that can be nearest; the exact distance decides among those.
+        """
+        la, lo = math.radians(lat), math.radians(lon)
+        point = np.array([math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)])
+        cosine = np.where(ward["free"] & ward["placed"], ward["site"] @ point, -np.inf)
+        if not len(cosine) or cosine.max() == -np.inf:
+            return -1
+        near = np.flatnonzero(cosine >= cosine.max() - 1e-12)
+        wlat, wlon = ward["lat"][near], ward["lon"][near]
+        x = np.cos(la) * np.cos(wlat) * np.cos(wlon - lo) + np.sin(la) * np.sin(wlat)
+        return int(near[np.argmin(radius * np.arccos(np.clip(x, -1.0, 1.0)))])
 
     def greedy_assign(commands: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
         """Assign, in seq order, each command the nearest remaining worker (ties to the lower id).
 
-        ``commands``: seq, complaint_id, lat, lon. ``workers``: worker_id, wlat, wlon.
-        Both come from one ward; the distance is the same law-of-cosines formula the
-        Spark side uses. Wards with many workers search a grid of cells ring by ring
-        and stop once no farther ring can hold a closer free worker, which gives the
-        same answer as scanning every worker.
+        ``commands``: seq, complaint_id, lat, lon. ``workers``: worker_id, wlat, wlon. Both come from one ward.
         """
-        empty = pd.DataFrame({"seq": [], "complaint_id": [], "worker_id": []}).astype("int64")
-        if commands.empty or workers.empty:
-            return empty
-        cmds = commands.sort_values("seq", kind="stable")
-        ws = workers.sort_values("worker_id", kind="stable").reset_index(drop=True)
-        ids = ws["worker_id"].to_numpy()
-        lat_deg = ws["wlat"].to_numpy(dtype=float)
-        lon_deg = ws["wlon"].to_numpy(dtype=float)
-        wlat, wlon = np.radians(lat_deg), np.radians(lon_deg)
-        free = np.ones(len(ws), dtype=bool)
-        span_lon = float(lon_deg.max() - lon_deg.min())
-        use_grid = len(ws) >= grid_from and span_lon < 90.0 and abs(lon_deg).max() < 170.0
-        if use_grid:
-            area = (float(lat_deg.max() - lat_deg.min()) + 1e-3) * (span_lon + 1e-3)
-            cell = max(math.sqrt(area / len(ws)), 1e-4)
-            gi = np.floor(lat_deg / cell).astype(np.int64)
-            gj = np.floor(lon_deg / cell).astype(np.int64)
-            cells: dict = {}
-            for idx, key in enumerate(zip(gi.tolist(), gj.tolist())):
-                cells.setdefault(key, []).append(idx)
-            cells = {k: np.array(v) for k, v in cells.items()}
-            reach = int(max(gi.max() - gi.min(), gj.max() - gj.min())) + 2
-        out_seq, out_c, out_w = [], [], []
-        remaining = len(ws)
-        for seq, cid, lat, lon in cmds[["seq", "complaint_id", "lat", "lon"]].itertuples(index=False):
-            if remaining == 0:
+        ward = roster(workers["worker_id"], workers["wlat"], workers["wlon"], np.ones(len(workers), dtype=bool))
+        out = []
+        for seq, cid, lat, lon in commands.sort_values("seq")[["seq", "complaint_id", "lat", "lon"]].itertuples(index=False):
+            pick = nearest(ward, lat, lon)
+            if pick < 0:
                 break
-            la, lo = math.radians(lat), math.radians(lon)
-            if not use_grid:
-                d = np.where(free, km(la, lo, wlat, wlon), np.inf)
-                pick = int(np.argmin(d))  # the first minimum is the lowest worker_id among equals
-            else:
-                ci, cj = math.floor(lat / cell), math.floor(lon / cell)
-                best_d, pick = math.inf, -1
-                ring = 0
-                while True:
-                    if ring == 0:
-                        keys = [(ci, cj)]
-                    else:
-                        keys = [(ci + a, cj + b) for a in range(-ring, ring + 1) for b in (-ring, ring)]
-                        keys += [(ci + a, cj + b) for a in (-ring, ring) for b in range(-ring + 1, ring)]
-                    for key in keys:
-                        members = cells.get(key)
-                        if members is None:
-                            continue
-                        members = members[free[members]]
-                        if members.size == 0:
-                            continue
-                        d = km(la, lo, wlat[members], wlon[members])
-                        j = int(np.lexsort((members, d))[0])
-                        if d[j] < best_d or (d[j] == best_d and members[j] < pick):
-                            best_d, pick = float(d[j]), int(members[j])
-                    if pick >= 0 and best_d < outside_km(lat, ring * cell) - 1e-6:
-                        break
-                    if ring > reach + abs(ci - int(gi.min())) + abs(cj - int(gj.min())):
-                        break
-                    ring += 1
-                if pick < 0:
-                    break
-            free[pick] = False
-            remaining -= 1
-            out_seq.append(int(seq))
-            out_c.append(int(cid))
-            out_w.append(int(ids[pick]))
-        if not out_seq:
-            return empty
-        return pd.DataFrame({"seq": out_seq, "complaint_id": out_c, "worker_id": out_w}, dtype="int64")
+            ward["free"][pick] = False
+            out.append((int(seq), int(cid), int(ward["id"][pick])))
+        return pd.DataFrame(out, columns=["seq", "complaint_id", "worker_id"]).astype("int64")
 
     def per_ward(key, commands: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
         return greedy_assign(commands, workers)
 
-    return greedy_assign, per_ward
+    def replay_wards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step through rows sorted by ward and seq, each ward's workers first (see ``WARD_EVENTS``)."""
+        ward_id, hired, ward = None, [], None
+        for batch in batches:
+            out = []
+            for e in batch.to_pylist():
+                if e["ward_id"] != ward_id:
+                    ward_id, hired, ward = e["ward_id"], [], None
+                if e["kind"] == WORKER:
+                    hired.append((e["worker_id"], math.nan if e["lat"] is None else e["lat"],
+                                  math.nan if e["lon"] is None else e["lon"], e["free"]))
+                    continue
+                if ward is None:
+                    ward = roster(*(zip(*hired) if hired else ([], [], [], [])))
+                    row = {w: i for i, w in enumerate(ward["id"].tolist())}
+                pick = nearest(ward, e["lat"], e["lon"]) if e["kind"] == NEAREST else row.get(e["worker_id"], -1)
+                if pick < 0:
+                    continue
+                if e["kind"] == FREED:
+                    ward["free"][pick] = True
+                elif ward["free"][pick]:
+                    ward["free"][pick] = False
+                    out.append({"seq": e["seq"], "complaint_id": e["complaint_id"], "worker_id": int(ward["id"][pick])})
+            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([(c, pa.int64()) for c in ("seq", "complaint_id", "worker_id")]))
 
+    return greedy_assign, per_ward, replay_wards
 
-greedy_assign, _greedy_group = _make_greedy()
 
+# What can happen in a ward: a worker it has at the start, a worker who becomes available, a
+# request for a certain worker and one for the nearest.
+WORKER, FREED, CHOSEN, NEAREST = range(4)
+WARD_EVENTS = ("ward_id", "seq", "kind", "complaint_id", "worker_id", "lat", "lon", "free")
 
-def auto_assign(t: Tables) -> Outcome:
-    """Dispatch the nearest available worker of the complaint's ward to each auto-assign request, in order."""
+greedy_assign, _greedy_group, _replay_wards = _make_dispatch()
+
+
+def assign_in_order(events: DataFrame) -> DataFrame:
+    """The requests that get a worker, with that worker: seq, complaint_id and worker_id.
+
+    ``events`` has the columns ``WARD_EVENTS``; the ward is that of the worker, or of the complaint for a
+    request for the nearest one. A ward's events are sequential by nature and pass through one
+    task as a stream, which holds no more than the ward's workers.
+    """
+    return (events.select(*WARD_EVENTS).repartition("ward_id").sortWithinPartitions("ward_id", "seq")
+            .mapInArrow(_replay_wards, GREEDY_SCHEMA))
+
+
+def auto_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Auto-assign requests for a known complaint with coordinates (``_ward``, ``lat``, ``lon``, ``_status``), and the rejected."""
     cmds = commands_for(t, EP_AUTO_ASSIGN)
     place = unique_by_key(t.complaint, "complaint_id", ["ward_id", "latitude", "longitude", "status"]).select(
         F.col("complaint_id").alias("_cid"), F.col("ward_id").alias("_ward"), F.col("latitude").alias("lat"),
@@ -354,7 +350,12 @@ def auto_assign(t: Tables) -> Outcome:
         (F.col("_cid").isNull(), NOT_FOUND),
         (no_coords, NO_COORDINATES),
     )
-    valid, rejected = _split(cmds, reason)
+    return _split(cmds, reason)
+
+
+def auto_assign(t: Tables) -> Outcome:
+    """Dispatch the nearest available worker of the complaint's ward to each auto-assign request, in order."""
+    valid, rejected = auto_requests(t)
     cands = candidate_workers(t.worker)
     per_ward = cands.groupBy("ward_id").agg(F.count(F.lit(1)).alias("_k"))
     cap = per_ward.agg(F.max("_k")).first()[0] or 0
@@ -379,17 +380,16 @@ def auto_assign(t: Tables) -> Outcome:
     complaint = _set_complaint_worker(t.complaint, latest, "in_progress")
     worker = _set_unavailable(t.worker, assigned.select("worker_id"))
     first = assigned.groupBy("complaint_id").agg(F.min("seq").alias("seq"))
-    stored = place.select(F.col("_cid").alias("complaint_id"), F.col("_status").alias("old_status"))
-    ts = valid.select("seq", "ts")
-    transitions = first.join(stored, "complaint_id").join(ts, "seq").where(
+    stored = valid.select("seq", "ts", F.col("_status").alias("old_status"))
+    transitions = first.join(stored, "seq").where(
         ~F.col("old_status").eqNullSafe(F.lit("in_progress"))
     ).select("complaint_id", "seq", "ts", "old_status", F.lit("in_progress").alias("new_status"),
-             F.lit("system_trigger").alias("changed_by"))
+             F.lit(None).cast("string").alias("changed_by"))
     from wardline.operators import lifecycle, outbox
 
     tables = {"complaint": complaint, "worker": worker, "transitions": transitions}
     if t.has("complaint_log"):
-        log_rows = lifecycle.derive_audit_log(t, transitions).where(F.col("changed_by") == "system_trigger")
+        log_rows = lifecycle.derive_audit_log(t, transitions)
         tables["complaint_log"] = t.complaint_log.select(*SCHEMAS["complaint_log"].fieldNames()).unionByName(log_rows)
     if t.has("notification") and t.has("complaint"):
         notes = outbox.trigger_notifications(t, transitions).withColumn("_order", F.col("seq"))

@@ -337,18 +337,21 @@ def post_advisories(t: Tables, fallback_officer: int = 1) -> Outcome:
     return Outcome(rows, rejected, {"public_advisory": _append(t.public_advisory, rows, "public_advisory")})
 
 
-def upsert_feedback(t: Tables) -> Outcome:
+def upsert_feedback(t: Tables, status_at: DataFrame | None = None) -> Outcome:
     """Merge feedback requests into the one-row-per-complaint table; the latest valid request wins.
 
     An existing row keeps its feedback_id and photo path; a missing or null
     comment overwrites with null. New complaints get ids after the largest,
-    in complaint_id order.
+    in complaint_id order. A complaint must be resolved: by its stored status, or by that in
+    ``status_at`` (seq, status), which tells what it was when each request arrived.
     """
     cmds = commands_for(t, EP_FEEDBACK)
     status = unique_by_key(t.complaint, "complaint_id", ["status"]).select(
         F.col("complaint_id").alias("_cid"), F.col("status").alias("_status"), F.lit(True).alias("_found")
     )
     cmds = cmds.join(status, F.col("path_id") == F.col("_cid"), "left")
+    if status_at is not None:
+        cmds = cmds.drop("_status").join(status_at.select("seq", F.col("status").alias("_status")), "seq", "left")
     rating = B.get(_v(), "rating", "int")
     reason = reason_chain(
         (F.col("role").isNull(), FORBIDDEN),

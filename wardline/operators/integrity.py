@@ -118,7 +118,7 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
         ok_path = os.path.join(out_dir, f"{name}.parquet")
         bad_path = os.path.join(out_dir, "quarantine", f"{name}.parquet")
         write_table(tagged.where(F.col("reason").isNull()).drop("reason", *ORDER_COLS), ok_path, name)
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
+        tagged.where(F.col("reason").isNotNull()).write.parquet(bad_path)
         tagged.unpersist()
         return name, spark.read.parquet(ok_path), spark.read.parquet(bad_path)
 

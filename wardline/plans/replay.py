@@ -1,17 +1,15 @@
 """Apply the whole mixed request log to a snapshot and publish the next version of every table.
 
-Requests are applied kind by kind, in the order their effects depend on each
-other: accounts, citizens, wards and workers first (filings refer to them),
-then filings, status changes, manual and automatic assignment, and finally
-feedback, material usage and advisories. Inside a kind, requests apply in
-request order with the exact semantics of that kind's operator. Between kinds
-the changed tables are written to the run folder and read back, which cuts the
-lineage and keeps every phase's plan short.
-
-Interleavings between kinds are not replayed request by request: for example a
-feedback request is judged against the statuses after all status requests of
-its stretch of the log, not only the earlier ones. Cutting the log into more
-stretches (``segments``) narrows that reordering.
+Accounts, citizens, wards and workers come first, then filings, since the other requests refer
+to them. Status changes and assignments are then replayed as one sequence in request order
+(``plans/timeline.py``); feedback is judged by the status its complaint had when it arrived. Material usage
+and advisories depend on none of these. Inside each kind requests apply in request
+order. A request for a complaint that is filed only later is rejected, and a worker can be
+assigned only from the request on that created them. Between the steps the changed tables are
+written to the run folder and read back, which cuts the lineage and keeps every plan short.
+
+An account, citizen or ward created by the log counts as present for the whole log; cutting
+the log into more stretches (``segments``) narrows that.
 """
 
 from __future__ import annotations
@@ -23,10 +21,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import dispatch, intake, lifecycle
+from wardline.operators import intake
 from wardline.operators.common import Outcome
+from wardline.plans.timeline import replay_timeline
 from wardline.schema import SCHEMAS, SNAPSHOT_TABLES
-from wardline.sources.requests import COMMAND_COLUMNS
+from wardline.sources.requests import COMMAND_COLUMNS, dedupe_requests
 from wardline.tables import Tables, write_table
 
 
@@ -71,7 +70,7 @@ def replay_requests(spark: SparkSession, t: Tables, out_dir: str, segments: int
         cur = _replay_segment(spark, cur.with_tables(api_request=part), os.path.join(out_dir, "_phases", f"{k:03d}"),
                               rejected)
     final = _publish(spark, cur, {n: cur[n] for n in SNAPSHOT_TABLES}, out_dir)
-    reduce(lambda a, b: a.unionByName(b), rejected).write.mode("overwrite").parquet(
+    reduce(lambda a, b: a.unionByName(b), rejected).write.parquet(
         os.path.join(out_dir, "quarantine.parquet"))
     counts = [
         before[n].agg(F.count(F.lit(1)).alias("rows_before")).select(
@@ -89,7 +88,7 @@ def _replay_segment(spark: SparkSession, t: Tables, work: str, rejected: list[Da
         folder = os.path.join(work, f"{i:02d}")
         if out.rejected is not None:
             path = os.path.join(folder, "_rejected.parquet")
-            out.rejected.select(*COMMAND_COLUMNS, "reason").write.mode("overwrite").parquet(path)
+            out.rejected.select(*COMMAND_COLUMNS, "reason").write.parquet(path)
             rejected.append(spark.read.parquet(path))
         published = _publish(spark, cur, changed, folder)
         for df in held:
@@ -104,6 +103,11 @@ def _replay_segment(spark: SparkSession, t: Tables, work: str, rejected: list[Da
         held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return df
 
+    def created(rows: DataFrame, key: str, name: str) -> DataFrame:
+        path = os.path.join(work, name)
+        rows.select(key, F.col("request_id").alias("seq")).write.parquet(path)
+        return spark.read.parquet(path)
+
     cur = t
     out = intake.register_users(cur)
     hold(out.result)
@@ -115,28 +119,29 @@ def _replay_segment(spark: SparkSession, t: Tables, work: str, rejected: list[Da
     hold(out.result)
     cur = phase(3, out, {"ward": out.tables["ward"]})
     out = intake.create_workers(cur)
-    hold(out.result)
+    hired = created(hold(out.result), "worker_id", "hired")
     cur = phase(4, out, {"worker": out.tables["worker"]})
     out = intake.file_complaints(cur)
-    hold(out.result)
+    filed = created(hold(out.result), "complaint_id", "filed")
     cur = phase(5, out, out.tables)
-    out = lifecycle.apply_status_changes(cur)
-    hold(out.result)
-    cur = phase(6, out, out.tables)
-    out = dispatch.assign_workers(cur)
-    hold(out.result)
-    cur = phase(7, out, {"complaint": out.tables["complaint"], "worker": out.tables["worker"]})
-    out = dispatch.auto_assign(cur)
-    hold(out.result)
-    hold(out.tables["transitions"])
-    cur = phase(8, out, {k: v for k, v in out.tables.items() if k != "transitions"})
-    out = intake.upsert_feedback(cur)
+    log = cur.api_request
+    early = log.join(filed.withColumnRenamed("complaint_id", "path_id"), "path_id").where(
+        F.col("endpoint").contains("/complaints/{id}/") & (F.col("request_id") < F.col("seq"))).select("request_id").distinct()
+    unknown = dedupe_requests(log.join(early, "request_id", "left_semi")).select(
+        *COMMAND_COLUMNS, F.lit(intake.NOT_FOUND).alias("reason"))
+    cur = phase(6, Outcome(filed, unknown), {"api_request": log.join(early, "request_id", "left_anti")})
+    out = replay_timeline(cur, os.path.join(work, "timeline"), hired)
+    status_at = out.tables.pop("status_at")
+    before = cur
+    cur = phase(7, out, out.tables)
+    # The statuses were taken from the tables before the phase, whose files are still there.
+    out = intake.upsert_feedback(before, status_at)
     hold(out.result)
-    cur = phase(9, out, {"complaint_feedback": out.tables["complaint_feedback"]})
+    cur = phase(8, out, {"complaint_feedback": out.tables["complaint_feedback"]})
     out = intake.log_resources(cur)
     hold(out.result)
-    cur = phase(10, out, {"resource_usage": out.tables["resource_usage"]})
+    cur = phase(9, out, {"resource_usage": out.tables["resource_usage"]})
     out = intake.post_advisories(cur)
     hold(out.result)
-    cur = phase(11, out, {"public_advisory": out.tables["public_advisory"]})
+    cur = phase(10, out, {"public_advisory": out.tables["public_advisory"]})
     return cur

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import timestamp_text
+from wardline.functions.ids import assign_ids
 from wardline.schema import SCHEMAS
 
 # Timestamp text with a numeric offset, fraction optional: '2026-03-27 13:52:15.128045+00:00'.
@@ -45,27 +46,22 @@ def export_json(complaint: DataFrame) -> DataFrame:
 
 def write_json_records(records: DataFrame, path: str) -> None:
     """Write the ``json`` column as JSON-lines text files, one record per line."""
-    records.select("json").write.mode("overwrite").text(path)
+    records.select("json").write.text(path)
 
 
 def write_json_dump(complaint: DataFrame, path: str, rows_per_file: int = 50_000, offset: str = "+00:00") -> None:
     """Write complaints as dump files: each file holds one JSON array on a single line.
 
-    Rows are cut into groups of about ``rows_per_file`` by complaint_id ranges,
+    Rows are cut into groups of ``rows_per_file`` in complaint_id order,
     so no group grows with the table; each group becomes one line in its own
     partition folder.
     """
     recs = complaint_records(complaint, offset)
-    n = recs.count()
-    groups = max(1, -(-n // rows_per_file))
-    lo = recs.select(F.min("complaint_id").cast("double")).scalar()
-    hi = recs.select(F.max("complaint_id").cast("double")).scalar()
-    bucket = F.least(F.floor((F.col("complaint_id").cast("double") - lo) / (hi - lo + F.lit(1.0)) * F.lit(groups)),
-                     F.lit(groups - 1)).cast("int")
-    arrays = recs.groupBy(bucket.alias("part")).agg(
+    numbered = assign_ids(recs, "complaint_id", "nth")
+    arrays = numbered.groupBy(F.floor((F.col("nth") - 1) / rows_per_file).alias("part")).agg(
         F.concat(F.lit("["), F.array_join(F.collect_list("json"), ","), F.lit("]")).alias("value")
     )
-    arrays.repartition("part").write.mode("overwrite").partitionBy("part").text(path)
+    arrays.repartition("part").write.partitionBy("part").text(path)
 
 
 def read_json_dump(spark: SparkSession, path: str) -> DataFrame:

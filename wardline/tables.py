@@ -24,7 +24,7 @@ CLUSTER_BY = {
 }
 
 
-def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "errorifexists") -> None:
     """Write a service table as parquet, its files sorted by the table's clustering columns."""
     cols = [c for c in CLUSTER_BY.get(name or "", ()) if c in df.columns]
     if cols:
