@@ -12,7 +12,7 @@ from wardline.llm.decontamination import drop_contaminated, find_passages
 from wardline.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from wardline.llm.quality_classifier import learn_quality, score_quality
 from wardline.llm.quality_rules import judge_texts, keep_good_texts, measure_texts
-from wardline.llm.secret_scan import redact_secrets
+from wardline.llm.secret_scan import FEATURES, label_findings, redact_secrets, scan_texts
 from wardline.llm.tokenizing import tokenizer_path
 from wardline.llm.url_filters import filter_captures
 
@@ -135,3 +135,16 @@ def test_secrets_are_replaced_and_the_rest_stays(spark, docs, no_docs, path):
     assert [got[r[0]] for r in plain] == [r[1] for r in plain]
     assert got[2] is None and got[3] == ""
     assert redact_secrets(no_docs, tokenizer_path(PIECES), path).count() == 0
+
+
+def test_words_in_the_prose_do_not_excuse_a_secret(spark):
+    # The keys and the address are made up for this test.
+    key = "9f3b07c1d2e84a65b7f09c1e3d5a7b2468ace013"
+    secrets = [f'{words} token = "{key}" {after}' for words, after in [
+        ("we share", ""), ("they shall", ""), ("the committee", ""), ("mail@example.com", ""), ("", "for example"), ("a commit with", "")]]
+    others = [f'{name} = "{key}"' for name in ("sha", "token_sha256", "commitSha", "example-token", "md5sum")] + [f"commit {key}"]
+    table = spark.createDataFrame(list(enumerate(secrets + others)), "doc_id long, text string")
+    found = scan_texts(table, ["doc_id"], tokenizer_path(PIECES), None).selectExpr("doc.doc_id", "inline(findings)")
+    got = {r["doc_id"]: (r["label"], r["features"][FEATURES.index("other_name")])
+           for r in label_findings(found).filter(f"length = {len(key)}").collect()}
+    assert got == {i: (1.0, 0.0) if i < len(secrets) else (0.0, 1.0) for i in range(len(secrets + others))}

@@ -2,7 +2,7 @@
 
 Wide patterns find every string that could be a credential. Most are long words, digests or
 identifiers, so each candidate is described by its length, its changes between character
-kinds, how much of it a dictionary covers, where it comes from and the words around it. A
+kinds, how much of it a dictionary covers, where it comes from and the words before it. A
 random forest trained on labelled findings decides.
 """
 
@@ -31,7 +31,8 @@ SEED = 42
 
 # Names that a credential is assigned to, and words that tell of something else.
 SECRET_NAMES = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth", re.I)
-OTHER_NAMES = re.compile(r"example|sample|dummy|placeholder|sha\d*|md5|commit|digest|checksum|uuid|hash", re.I)
+_DIGESTS = r"(?:sha\d*|md5)(?:sum)?|commits?|digests?|checksums?|uuids?|hash(?:es)?"
+OTHER_NAMES = re.compile(rf"(?<![^\W_])(?:examples?|samples?|dummy|placeholders?|{_DIGESTS})(?![^\W_])", re.I)
 TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|docs?\b", re.I)
 # Formats that their issuers fix.
 ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36}|xox[abpr]-[0-9A-Za-z-]{10,}"
@@ -40,6 +41,9 @@ ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36}|xox[ab
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % MIN_LENGTH)
 _ASSIGNED = re.compile(r"""[:=]\s{0,3}["']?([^\s"',;]{6,})""")
 _NAME_BEFORE = re.compile(r"""([\w-]+)["']?\s{0,3}$""")
+# A digest is also named without an assignment, as in "commit 1f0c...".
+_DIGEST_BEFORE = re.compile(rf"(?<![^\W_])(?:{_DIGESTS})\s{{1,3}}$", re.I)
+_HUMP = re.compile(r"(?<=[a-z\d])(?=[A-Z])")
 
 FEATURES = ["length", "kinds", "transitions", "digit_share", "upper_share", "dictionary_share", "distinct_share",
             "secret_name", "other_name", "assigned", "test_path"]
@@ -69,7 +73,12 @@ def _kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.isupper() else 2 if char.isalpha() else 3
 
 
-def describe(candidate: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
+def is_other(before: str, name: str | None) -> bool:
+    """Whether a candidate is called an example or a digest: by the name it is assigned to, not by the prose around it."""
+    return bool(_DIGEST_BEFORE.search(before) if name is None else OTHER_NAMES.search(_HUMP.sub("_", name)))
+
+
+def describe(candidate: str, before: str, path: str, dictionary: frozenset[str]) -> list[float]:
     """The features of a candidate, in the order of ``FEATURES``. Only its first 200 characters are described."""
     part = candidate[:200]
     kinds = [_kind(c) for c in part]
@@ -77,7 +86,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
     name = _NAME_BEFORE.search(before.rstrip("\"' ").rstrip(":=").rstrip()) if re.search(r"[:=]\W{0,4}$", before) else None
     return [float(len(candidate)), float(len(set(kinds))), sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
             kinds.count(0) / size, kinds.count(1) / size, covered_share(part, dictionary), len(set(part)) / size,
-            float(bool(SECRET_NAMES.search(before))), float(bool(OTHER_NAMES.search(before + " " + after))),
+            float(bool(SECRET_NAMES.search(before))), float(is_other(before, name and name[1])),
             float(name is not None), float(bool(TEST_PATHS.search(path)))]
 
 
@@ -106,7 +115,7 @@ def scan_texts(docs: DataFrame, keep: list[str], vocabulary: str, path: str | No
             rows = []
             for text, place in zip(texts_as_str(batch.column("text")), texts_as_str(batch.column("path"))):
                 rows.append([{"start": a, "length": b - a, "issued": bool(ISSUED.fullmatch(text[a:b])),
-                              "features": describe(text[a:b], text[max(0, a - 40):a], text[b:b + 20], place, dictionary)}
+                              "features": describe(text[a:b], text[max(0, a - 40):a], place, dictionary)}
                              for a, b in find_candidates(text)])
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(rows, found)], ["doc", "findings"])
 
