@@ -12,7 +12,7 @@ from wardline.llm.decontamination import drop_contaminated, find_passages
 from wardline.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from wardline.llm.quality_classifier import learn_quality, score_quality
 from wardline.llm.quality_rules import judge_texts, keep_good_texts, measure_texts
-from wardline.llm.secret_scan import FEATURES, label_findings, redact_secrets, scan_texts
+from wardline.llm.secret_scan import FEATURES, find_candidates, label_findings, redact_secrets, scan_texts
 from wardline.llm.tokenizing import tokenizer_path
 from wardline.llm.url_filters import filter_captures
 
@@ -148,3 +148,17 @@ def test_words_in_the_prose_do_not_excuse_a_secret(spark):
     got = {r["doc_id"]: (r["label"], r["features"][FEATURES.index("other_name")])
            for r in label_findings(found).filter(f"length = {len(key)}").collect()}
     assert got == {i: (1.0, 0.0) if i < len(secrets) else (0.0, 1.0) for i in range(len(secrets + others))}
+
+
+def test_secrets_joined_to_their_name_or_a_full_stop(spark):
+    # The keys and passwords are made up for this test.
+    issued, key = "ghp_" + "aB3dE6gH9j" * 3 + "kLmN0p", "9f3b07c1d2e84a65b7f09c1e3d5a7b2468ace013"
+    cases = [("GITHUB_TOKEN=", issued, ""), ("export GITHUB_TOKEN='", issued, "'"), ("The key is ", issued, "."), ("https://me:", issued, "@host.example/a"),
+             ("SERVICE_ACCESS_TOKEN=", key, "\nNEXT=1"), ("https://host.example/?page=2&api_key=", key, "&sort=up"), ("The password: ", "hunter2x9", "."),
+             ("env: DB_PASSWORD=", "hunter2x9", " run"), ("password: ", "abc=def123", ""), ("secret=", "QWxhZGRpbjpvcGVuc2VzYW1l==", "")]
+    for before, secret, after in cases:
+        assert (len(before), len(before) + len(secret)) in find_candidates(before + secret + after), before
+    plain = [(100 + i, f"{prose(i, 20)} {'garden' * 4}") for i in range(20)]
+    table = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases[:6])] + plain, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in redact_secrets(table, tokenizer_path(PIECES), None).collect()}
+    assert got == {i: f"{before}<secret>{after}" for i, (before, _, after) in enumerate(cases[:6])} | dict(plain)

@@ -30,16 +30,25 @@ THRESHOLD = 0.5
 SEED = 42
 
 # Names that a credential is assigned to, and words that tell of something else.
-SECRET_NAMES = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth", re.I)
+SECRET_NAMES = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!ors?(?![a-z])|orit)",
+                          re.I)
 _DIGESTS = r"(?:sha\d*|md5)(?:sum)?|commits?|digests?|checksums?|uuids?|hash(?:es)?"
 OTHER_NAMES = re.compile(rf"(?<![^\W_])(?:examples?|samples?|dummy|placeholders?|{_DIGESTS})(?![^\W_])", re.I)
 TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|docs?\b", re.I)
 # Formats that their issuers fix.
-ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36}|xox[abpr]-[0-9A-Za-z-]{10,}"
-                    r"|[sr]k_live_[0-9A-Za-z]{16,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+|AIza[\w-]{35}")
-
-_LONG = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % MIN_LENGTH)
-_ASSIGNED = re.compile(r"""[:=]\s{0,3}["']?([^\s"',;]{6,})""")
+ISSUED = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36}|xox[abpr]-[0-9A-Za-z-]{10,}"
+                    r"|[sr]k_live_[0-9A-Za-z]{16,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+|AIza[\w-]{35})(?![A-Za-z0-9])")
+
+# An equals sign ends a string, unless it pads the end of one in base 64.
+_LONG = re.compile(r"""(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_.=-]|["']\w))?""" % MIN_LENGTH)
+MIN_ASSIGNED = 6
+# What starts a value. One that is itself "token=..." starts after its own name.
+_ASSIGNS = re.compile(rf"""[:=]\s{{0,3}}["']?(?=[^\s"',;]{{{MIN_ASSIGNED}}})"""
+                      rf"""(?![\w-]{{0,40}}(?i:{SECRET_NAMES.pattern})[\w-]{{0,40}}=["']?[^\s"',;&=]{{{MIN_ASSIGNED}}})""")
+# A value ends where the next parameter of a URL starts.
+_VALUE = re.compile(r"""(?:[^\s"',;&]|&(?![\w.%-]{1,40}=))+""")
+# Other settings before a value, as in "token=...&page=": their names say nothing about it.
+_SETTING = re.compile(r"[\w-]+=[^\s&;]+(?:[&;\n]|\s(?=[\w-]+=))")
 _NAME_BEFORE = re.compile(r"""([\w-]+)["']?\s{0,3}$""")
 # A digest is also named without an assignment, as in "commit 1f0c...".
 _DIGEST_BEFORE = re.compile(rf"(?<![^\W_])(?:{_DIGESTS})\s{{1,3}}$", re.I)
@@ -86,24 +95,59 @@ def describe(candidate: str, before: str, path: str, dictionary: frozenset[str])
     name = _NAME_BEFORE.search(before.rstrip("\"' ").rstrip(":=").rstrip()) if re.search(r"[:=]\W{0,4}$", before) else None
     return [float(len(candidate)), float(len(set(kinds))), sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
             kinds.count(0) / size, kinds.count(1) / size, covered_share(part, dictionary), len(set(part)) / size,
-            float(bool(SECRET_NAMES.search(before))), float(is_other(before, name and name[1])),
+            float(names_secret(before)), float(is_other(before, name and name[1])),
             float(name is not None), float(bool(TEST_PATHS.search(path)))]
 
 
-def find_candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of every string that could be a credential; none overlaps another."""
-    spans = [m.span() for m in _LONG.finditer(text)]
-    if "=" in text or ":" in text:
-        spans += [m.span(1) for m in _ASSIGNED.finditer(text) if SECRET_NAMES.search(text[max(0, m.start() - 24):m.start()])]
+def names_secret(before: str) -> bool:
+    """Whether the words before a string name a credential."""
+    return bool(SECRET_NAMES.search(before) and SECRET_NAMES.search(_SETTING.sub("", before)))
+
+
+def _without_stop(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without the full stops that end a sentence."""
+    if text[end - 1] == "." and (end == len(text) or text[end].isspace()):
+        end = start + len(text[start:end].rstrip("."))
+    return start, end
+
+
+def _assigned(text: str) -> list[tuple[int, int]]:
+    """The values that are assigned to a credential's name."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start < out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
+    for m in _ASSIGNS.finditer(text) if "=" in text or ":" in text else ():
+        if (not out or m.start() >= out[-1][1]) and names_secret(text[max(0, m.start() - 24):m.start()]):
+            if value := _VALUE.match(text, m.end()):
+                out.append(_without_stop(text, *value.span()))
     return out
 
 
+def _add(taken: list[tuple[int, int]], spans: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
+    """``taken`` and the parts of ``spans`` outside it that have ``least`` characters. Both are in order."""
+    out, at = list(taken), 0
+    for start, end in spans:
+        while at < len(taken) and taken[at][0] < end:
+            if taken[at][0] - start >= least:
+                out.append((start, taken[at][0]))
+            start = max(start, taken[at][1])
+            if taken[at][1] > end:
+                break
+            at += 1
+        if end - start >= least:
+            out.append((start, end))
+    return sorted(out)
+
+
+def find_candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every string that could be a credential; none overlaps another.
+
+    A string in an issuer's format is a candidate of its own, whatever it is joined to, and so
+    is a value assigned to a credential's name. What is left of a long string around them stays one too.
+    """
+    long = [_without_stop(text, *m.span()) for m in _LONG.finditer(text)]
+    issued = [m.span() for start, end in long for m in ISSUED.finditer(text, start, end)]
+    return _add(_add(issued, _assigned(text), MIN_ASSIGNED), long, MIN_LENGTH)
+
+
 def scan_texts(docs: DataFrame, keep: list[str], vocabulary: str, path: str | None = "source") -> DataFrame:
     """The columns ``keep`` of ``docs``, as a struct ``doc``, and the candidates of each whole text.
 
