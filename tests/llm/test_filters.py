@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import datetime
 
@@ -49,6 +50,18 @@ def test_quality_rules_reject_symbol_noise(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(30))
 
 
+@pytest.mark.parametrize("beside", [[], [(98, prose(98, 11000), "en")]])
+def test_few_texts_of_a_length_or_language_set_no_band(spark, beside):
+    # The noise is made up for this test.
+    rng = random.Random(7)
+    noise = " ".join("".join(rng.choices("q7#zX%k9&", k=7)) for _ in range(3000))
+    good = [(i, prose(i, 200), "en") for i in range(30)] + [(97, prose(97, 150), "de")]
+    table = spark.createDataFrame([*good, *beside, (99, noise, "en"), (100, noise[:2000], "fr")], "doc_id long, text string, lang string")
+    judged = judge_texts(measure_texts(table, ["doc_id"], tokenizer_path(PIECES))).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert {r["doc"]["doc_id"] for r in judged if r["kept"]} == {r[0] for r in good + beside}
+
+
 def test_passages_equal_brute_force(spark, docs, no_docs, rows):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: words.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

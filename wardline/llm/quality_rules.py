@@ -28,6 +28,8 @@ MIN_LENGTH_RATIO = 0.8
 MAX_LENGTH_RATIO = 1.25
 MIN_EVENNESS_RATIO = 0.91
 MAX_EXTRA_BYTE_SHARE = 0.05
+# Distinct texts whose median says what is usual; smaller groups are compared with a wider one.
+MIN_TEXTS = 10
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_tokens long, chars_per_token double, byte_share double, evenness double, script string")
@@ -106,6 +108,42 @@ def measure_texts(docs: DataFrame, keep: list[str], vocabulary: str, lang: str |
     return frame.mapInArrow(measure, f"doc {frame.schema['doc'].dataType.simpleString()}, lang string, {MEASURES}")
 
 
+def _usual_measures(good: DataFrame) -> DataFrame:
+    """What is usual for each language, script and size class among ``good``, distinct texts that pass the base rules.
+
+    A class with ``MIN_TEXTS`` texts of the language speaks for itself. Otherwise characters per token
+    and byte share come from all texts of the language, or of the script if those are few too
+    (``spread`` 2: languages differ among themselves, so the bands are twice as wide). Evenness comes from
+    the nearest class with enough texts, with the entropy there in ``usual_entropy``, first of the language,
+    then of the script.
+    """
+    # Among few texts the greater of two middle values counts: noise has the lower ones.
+    median = lambda v: (F.when(F.count("*") >= MIN_TEXTS, F.percentile_approx(v, 0.5))
+                        .otherwise(-F.percentile_approx(-F.col(v), 0.5)))
+    names = F.array(F.struct(F.lit(False).alias("by_script"), F.col("language").alias("name")),
+                    F.struct(F.lit(True).alias("by_script"), F.col("script").alias("name")))
+    groups = (good.withColumn("entropy", F.col("evenness") * F.log2(F.greatest("n_tokens", F.lit(1))))
+              .withColumn("group", F.explode(names))
+              .withColumn("of_class", F.explode(F.array(F.col("size_class"), F.lit(None).cast("long"))))
+              .groupBy("group", "of_class").agg(
+                  F.count("*").alias("texts"), median("chars_per_token").alias("usual_chars_per_token"),
+                  F.percentile_approx("byte_share", 0.5).alias("usual_byte_share"),
+                  median("evenness").alias("usual_evenness"), median("entropy").alias("usual_entropy")))
+    cell = ["language", "script", "size_class"]
+    by_script, enough, whole = F.col("group.by_script"), F.col("texts") >= MIN_TEXTS, F.col("of_class").isNull()
+    away = F.abs(F.col("of_class") - F.col("size_class"))
+    # The lowest number wins; groups without one are not used.
+    fit = F.when(~by_script & enough & (away == 0), 0).when(~by_script & enough & whole, 1).when(by_script & whole, 2)
+    near = F.when(enough & ~whole, 2 * away + F.when(by_script, 1000).otherwise(0)
+                  + (F.col("of_class") > F.col("size_class")).cast("int")).when(by_script & whole, 2000)
+    pick = lambda v, order: F.min_by(v, order).alias(v)
+    return (good.select(*cell).distinct().withColumn("group", F.explode(names)).join(groups, "group")
+            .withColumns({"fit": fit, "near": near, "spread": F.when(fit == 2, 2).otherwise(1),
+                          "usual_entropy": F.when(near != 0, F.col("usual_entropy"))})
+            .groupBy(*cell).agg(pick("usual_chars_per_token", "fit"), pick("usual_byte_share", "fit"), pick("spread", "fit"),
+                                pick("usual_evenness", "near"), pick("usual_entropy", "near")))
+
+
 def judge_texts(measured: DataFrame) -> DataFrame:
     """Add base_failed and kept to measured texts.
 
@@ -113,8 +151,9 @@ def judge_texts(measured: DataFrame) -> DataFrame:
     ``MAX_REPEATED_PERCENT`` percent of its words in repeated windows. It is kept if it
     passes them and its characters per token, byte share and token evenness lie within the
     bands of its language, or of its script where the language is unknown. Evenness falls
-    with the length of a text, so texts are compared with those of about their length.
-    Copies of a text count once in the medians; all other texts that pass the base rules count.
+    with the length of a text, so texts are compared with those of about their length; where these
+    are few, with a wider group. Copies of a text count once in the medians; all other texts that
+    pass the base rules count.
     """
     judged = measured.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS)
@@ -123,17 +162,18 @@ def judge_texts(measured: DataFrame) -> DataFrame:
         "size_class": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
     })
     values = ["chars_per_token", "byte_share", "evenness"]
-    group = ["language", "size_class"]
-    bands = (judged.filter(~F.col("base_failed")).select(*group, "n_tokens", *values).distinct()
-             .groupBy(*group).agg(*(F.percentile_approx(v, 0.5).alias(f"usual_{v}") for v in values)))
-    within = (F.col("chars_per_token").between(MIN_LENGTH_RATIO * F.col("usual_chars_per_token"),
-                                               MAX_LENGTH_RATIO * F.col("usual_chars_per_token"))
-              & (F.col("byte_share") <= F.col("usual_byte_share") + MAX_EXTRA_BYTE_SHARE)
-              & (F.col("evenness") >= MIN_EVENNESS_RATIO * F.col("usual_evenness")))
-    # One row for each language and power of two of tokens: small for any number of texts.
-    return (judged.join(F.broadcast(bands), group, "left")
+    group = ["language", "script", "size_class"]
+    usual = _usual_measures(judged.filter(~F.col("base_failed")).select(*group, "n_tokens", *values).distinct())
+    # With length evenness falls and entropy rises, so another class bounds evenness by the lesser of the two.
+    evenness = F.least("usual_evenness", F.col("usual_entropy") / F.log2(F.greatest("n_tokens", F.lit(2))))
+    within = (F.col("chars_per_token").between(F.pow(F.lit(MIN_LENGTH_RATIO), "spread") * F.col("usual_chars_per_token"),
+                                               F.pow(F.lit(MAX_LENGTH_RATIO), "spread") * F.col("usual_chars_per_token"))
+              & (F.col("byte_share") <= F.col("usual_byte_share") + F.col("spread") * MAX_EXTRA_BYTE_SHARE)
+              & (F.col("evenness") >= MIN_EVENNESS_RATIO * evenness))
+    # One row for each language, script and power of two of tokens: small for any number of texts.
+    return (judged.join(F.broadcast(usual), group, "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))
-            .drop("size_class", *(f"usual_{v}" for v in values)))
+            .drop("size_class", "spread", "usual_entropy", *(f"usual_{v}" for v in values)))
 
 
 def keep_good_texts(docs: DataFrame, vocabulary: str, lang: str | None = "lang") -> DataFrame:
