@@ -72,9 +72,8 @@ def test_passages_equal_brute_force(spark, docs, no_docs, rows):
     windows = {}
     for item, text in items:
         w = split(text)
-        if item is not None and w:
-            for i in range(max(1, len(w) - 9)):
-                windows.setdefault(tuple(w[i:i + 10]), set()).add(str(item))
+        for i in range(max(1, len(w) - 9) if w else 0):
+            windows.setdefault(tuple(w[i:i + 10]), set()).update([str(item)] if item is not None else [])
     expected = []
     for r in rows:
         w, hit, found = split(r[1]), set(), set()

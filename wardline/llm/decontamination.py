@@ -39,13 +39,13 @@ class Benchmark:
     item shorter than that is one window, padded with zeros); ``sizes`` the words in it.
     """
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.numbers: dict[bytes, int] = {}
         needles: dict[tuple[int, ...], set[str]] = {}
         for item_id, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in split_words((text or "").encode())]
             for start in range(max(1, len(words) - window + 1) if words else 0):
-                needles.setdefault(tuple(words[start:start + window]), set()).add(item_id)
+                needles.setdefault(tuple(words[start:start + window]), set()).update([] if item_id is None else [item_id])
         self.window = window
         self.items = list(needles.values())
         self.sizes = np.array([len(n) for n in needles], np.int64)
@@ -85,7 +85,7 @@ def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Ben
     items, size, full = [], 0, 0
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     for item_id, text in rows.toLocalIterator():
-        if item_id is None or not text:
+        if not text:
             continue
         items.append((item_id, text))
         size += len(text) // 2 + 1
@@ -151,8 +151,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window
     n_hit, the words inside an occurrence of a benchmark window; ``items``, the sorted ids of
     the items found; and ``matches``, the longest runs of hit words as (first word, words).
     A window is ``window`` words of an item in a row, or the whole of a shorter item. A null
-    text has no words. Benchmark rows without an id or text are ignored, and repeated ones
-    count once. Each ``block_words`` of benchmark are a pass of their own over the documents, so a
+    text has no words. Benchmark rows without a text are ignored, and repeated ones count once;
+    passages of an item without an id count like others, but add nothing to ``items``. Each ``block_words`` of benchmark are a pass of their own over the documents, so a
     task never holds more of the benchmark than that.
     """
     found = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"), F.col("text").cast("string").alias("text"),
