@@ -1,7 +1,7 @@
-"""Removing passages that repeat earlier text, found with sparse suffix arrays.
+"""Removing passages that repeat earlier text, found with a sorted index of hashes.
 
 A passage repeats if its first ``LENGTH`` bytes also start somewhere earlier. Sorting every
-suffix of a corpus would need many times its size, so only suffixes at anchors are kept: in
+suffix of a corpus would need many times its size, so only hashes of anchors are sorted: in
 each window of ``LENGTH`` bytes the ``ANCHOR``-byte string with the smallest hash. Equal windows
 have the same anchor at the same place, so they always meet when the anchors are sorted.
 
