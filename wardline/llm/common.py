@@ -79,3 +79,42 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
 def fold(doc_id: str, folds: int) -> Column:
     """A fold number from 0 for each document, by the CRC-32 of its id as text; 0 for a null id."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
+
+
+def deal_in_cells(rows: DataFrame, key: str, member: str, most: int) -> DataFrame:
+    """Spread groups whose members are compared with each other over tasks: adds cell, part and across.
+
+    A group of up to ``most`` rows with one ``key`` is one cell. A larger one is cut into parts by the hash of
+    ``member``; each part has a cell, and so have every two parts, where only rows ``across`` the two
+    parts are to be compared.
+    """
+    crowds = rows.groupBy(key).count().filter(F.col("count") > most).select(
+        key, F.ceil(F.col("count") / most).cast("int").alias("_parts"))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = (rows.join(crowds, key, "left").withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1))))
+    return (dealt.withColumn("cell", F.concat_ws(" ", key, F.least("part", "_other"), F.greatest("part", "_other")))
+            .withColumn("across", F.col("part") != F.col("_other")).drop("_parts", "_other"))
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``cell``, as tables of whole cells with about ``rows`` rows, and the number of each row's cell."""
+    held: list[pa.RecordBatch] = []
+
+    def numbers(table: pa.Table) -> np.ndarray:
+        cell = table.column("cell").combine_chunks()
+        return np.concatenate([[0], np.cumsum(pc.not_equal(cell[1:], cell[:-1]).to_numpy(zero_copy_only=False))])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            table = pa.Table.from_batches(held).combine_chunks()
+            number = numbers(table)
+            cut = int(np.searchsorted(number, number[-1]))
+            if cut:
+                yield table.slice(0, cut), number[:cut]
+            held = table.slice(cut).to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, numbers(table)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.common import spread, text_slices, texts_as_str, write_once
+from wardline.llm.common import deal_in_cells, spread, text_slices, texts_as_str, whole_cells, write_once
 
 MIN_LETTERS = 7
 MIN_COUNT = 2
@@ -154,12 +154,11 @@ def _parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
         start = stop
 
 
-def _half_groups(words: DataFrame, group_words: int) -> DataFrame:
-    """Every word once for each group it belongs to: cell, shorter, back, part, across, word (Latin-1) and n.
+def _half_groups(words: DataFrame) -> DataFrame:
+    """Every word once for each group it belongs to: group, shorter, back, word and n.
 
     A group holds words of ``shorter`` letters and of one more that share their first half or, if
-    ``back``, their second. A crowded group is cut into parts. Each part has a cell, and so have every
-    two parts, where only words ``across`` the two are compared.
+    ``back``, their second.
     """
     size = F.length("word")
 
@@ -167,41 +166,10 @@ def _half_groups(words: DataFrame, group_words: int) -> DataFrame:
         first = F.floor(shorter / 2).cast("int")
         rest = shorter - first
         part = F.substring("word", size - rest + 1, rest) if back else F.substring("word", F.lit(1), first)
-        return F.struct(shorter.alias("shorter"), F.lit(back).alias("back"), part.alias("half"))
-
-    dealt = words.select("word", "n", F.explode(F.array(*(half(s, b) for s in (size, size - 1) for b in (False, True)))).alias("g"))
-    crowds = dealt.groupBy("g").count().filter(F.col("count") > group_words).select(
-        "g", F.ceil(F.col("count") / group_words).cast("int").alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    cut = dealt.join(crowds, "g", "left").withColumn("part", F.pmod(F.xxhash64("word"), parts).cast("int"))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    cell = F.concat_ws(" ", "g.shorter", "g.back", "g.half", F.least("part", "other"), F.greatest("part", "other"))
-    return cut.select(cell.alias("cell"), "g.shorter", "g.back", "part", (F.col("part") != F.col("other")).alias("across"),
-                      F.encode("word", "ISO-8859-1").alias("word"), "n")
-
-
-def _whole_cells(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Rows sorted by cell, as tables of whole cells with about ``rows`` rows, and the number of each row's cell."""
-    held: list[pa.RecordBatch] = []
-
-    def cells(table: pa.Table) -> np.ndarray:
-        cell = table.column("cell").combine_chunks()
-        return np.concatenate([[0], np.cumsum(pc.not_equal(cell[1:], cell[:-1]).to_numpy(zero_copy_only=False))])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            table = pa.Table.from_batches(held).combine_chunks()
-            number = cells(table)
-            cut = int(np.searchsorted(number, number[-1]))
-            if cut:
-                yield table.slice(0, cut), number[:cut]
-            held = table.slice(cut).to_batches()
-    if held:
-        table = pa.Table.from_batches(held)
-        yield table, cells(table)
+        return F.struct(F.concat_ws(" ", shorter, F.lit(back), part).alias("group"), shorter.alias("shorter"), F.lit(back).alias("back"))
+
+    return words.select(F.explode(F.array(*(half(s, b) for s in (size, size - 1) for b in (False, True)))).alias("g"),
+                        "word", "n").select("g.*", "word", "n")
 
 
 def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -212,7 +180,7 @@ def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, group in _whole_cells(batches):
+        for table, group in whole_cells(batches):
             word = table.column("word").combine_chunks()
             sizes = pc.binary_length(word).to_numpy().astype(np.int64)
             trie = Trie(np.frombuffer(b"".join(word.to_pylist()), np.uint8), sizes, group)
@@ -234,7 +202,9 @@ def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
                 [word.take(pa.array(a[first])), pa.array(np.diff(first, append=len(a))), pa.array(n[b[first]]),
                  word.take(pa.array(b[first]))], ["word", "n_near", "near_n", "near"])
 
-    dealt = _half_groups(words, group_words).repartition("cell").sortWithinPartitions("cell")
+    dealt = deal_in_cells(_half_groups(words), "group", "word", group_words).select(
+        "cell", "shorter", "back", "part", "across", F.encode("word", "ISO-8859-1").alias("word"), "n")
+    dealt = dealt.repartition("cell").sortWithinPartitions("cell")
     rows = dealt.mapInArrow(search, "word binary, n_near long, near_n long, near binary").select(
         F.decode("word", "ISO-8859-1").alias("word"), "n_near",
         F.struct((-F.col("near_n")).alias("less"), F.decode("near", "ISO-8859-1").alias("word")).alias("near"))
