@@ -67,9 +67,9 @@ def test_batches_keep_similar_pairs_and_drop_others():
             one.append(signature(values))
             other.append(signature(np.concatenate([values[:common], rng.integers(0, 1 << 63, 900 - common, np.uint64)])))
         each = np.arange(300)
-        kept[share] = len(may_be_similar(np.array(one), np.array(other), each, each, 80))
+        kept[share] = len(may_be_similar(np.array(one), np.array(other), each, each, 80)[0])
     assert kept[0.8] == 300 and kept[0.4] == 0
-    assert least_agreement() == sorted(least_agreement())
+    assert 0 < least_agreement(30) < least_agreement(150) < 120
 
 
 def test_shingles_are_counted_once():

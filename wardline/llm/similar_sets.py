@@ -5,9 +5,10 @@ agree in a whole band are candidates. Their signatures are then compared batch b
 after each batch, a pair is given up once the posterior probability that it is similar enough has fallen
 below a chosen chance of missing it. The pairs that remain are confirmed on the full sets.
 
-Groups of copies are not compared pair by pair. Texts with equal sets are one node, and the nodes that meet in a
-band are first compared with one of them. Only nodes that this leaves in different components are
-compared with each other.
+Groups of copies give no list of all their pairs. Texts with equal sets are one node, and the nodes that meet in a
+band are first compared with one of them. Where that leaves several components, the likeliest pairs between them are
+compared by a larger sketch of their sets, and only one link between two components is passed on to be confirmed. This
+is repeated until no untried pair of two components can be similar.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
-from math import comb
+from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ BAND_HASHES = 5
 BATCH = 30
 # Chance of giving up a similar pair at one decision.
 MISS = 1e-6
+# The least hashes of a set that are compared last; a set with no more than these is compared whole.
+SKETCH = 512
 # A crowded band value is cut into parts of this many nodes.
 CROWD = 2048
 # Texts compared with one copy of their partner's text.
@@ -73,24 +76,24 @@ def signature(values: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def _shingle_sets(texts: pa.Array, known: _WordHashes) -> Iterator[np.ndarray]:
+    for text in texts_as_bytes(texts):
+        if len(known) > MAX_WORDS:
+            known.clear()
+        words = split_words(text)
+        yield shingles(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+
+
 def _sign(docs: DataFrame) -> DataFrame:
     """Every row with its set: row, doc_id, text, n (size of the set), set (a digest of it) and signature."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in text_slices(batches):
-            sizes, digests, signatures = [], [], []
-            for text in texts_as_bytes(batch.column("text")):
-                words = split_words(text)
-                values = shingles(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
-                sizes.append(len(values))
-                digests.append(blake2b(values, digest_size=16).digest())
-                signatures.append(signature(values).tobytes() if len(values) else b"")
-                if len(known) > MAX_WORDS:
-                    known.clear()
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(sizes, pa.int64()), pa.array(digests), pa.array(signatures)],
-                [*batch.schema.names, "n", "set", "signature"])
+            signed = [(len(s), blake2b(s, digest_size=16).digest(), signature(s).tobytes() if len(s) else b"")
+                      for s in _shingle_sets(batch.column("text"), known)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, zip(*signed))],
+                                             [*batch.schema.names, "n", "set", "signature"])
 
     frame = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     doc_id = frame.schema["doc_id"].dataType.simpleString()
@@ -98,32 +101,52 @@ def _sign(docs: DataFrame) -> DataFrame:
             .withColumn("row", F.monotonically_increasing_id()))
 
 
+def _with_sketches(rows: DataFrame) -> DataFrame:
+    """Add the least hashes of each text's set as ``sketch``."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+        for batch in text_slices(batches):
+            least = [s[:SKETCH].tobytes() for s in _shingle_sets(batch.column("text"), known)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.binary())], [*batch.schema.names, "sketch"])
+
+    return rows.mapInArrow(sketch, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", sketch binary")
+
+
 @cache
-def least_agreement(percent: int = PERCENT, miss: float = MISS) -> list[int]:
-    """How many hashes must agree after each batch for a pair to stay.
+def least_agreement(n: int, percent: int = PERCENT, miss: float = MISS) -> int:
+    """How many of ``n`` compared hashes must agree for a pair to stay.
 
     With every similarity equally likely beforehand, the posterior after ``m`` of ``n`` hashes agreed is a beta
     distribution, and its part above the limit is a binomial sum.
     """
-    p, least = percent / 100, []
-    for n in range(BATCH, len(_FACTORS) + 1, BATCH):
-        above, m = 0.0, -1
-        while above < miss:
-            m += 1
-            above += comb(n + 1, m) * p**m * (1 - p) ** (n + 1 - m)
-        least.append(m)
-    return least
-
-
-def may_be_similar(one: np.ndarray, other: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of signature rows ``one[a]`` and ``other[b]`` pass every batch: their positions."""
+    p, above, m = percent / 100, 0.0, -1
+    while above < miss:
+        m += 1
+        above += exp(lgamma(n + 2) - lgamma(m + 1) - lgamma(n + 2 - m) + m * log(p) + (n + 1 - m) * log1p(-p)) if p < 1 else m == n
+    return m
+
+
+def may_be_similar(one: np.ndarray, other: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of signature rows ``one[a]`` and ``other[b]`` pass every batch: their positions and equal hashes."""
     left, agreed = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for k, least in enumerate(least_agreement(percent)):
-        part = slice(k * BATCH, (k + 1) * BATCH)
+    for start in range(0, len(_FACTORS), BATCH):
+        part = slice(start, start + BATCH)
         agreed += (one[a[left], part] == other[b[left], part]).sum(axis=1)
-        stays = agreed >= least
+        stays = agreed >= least_agreement(start + BATCH, percent)
         left, agreed = left[stays], agreed[stays]
-    return left
+    return left, agreed
+
+
+def compare_sketches(one: np.ndarray, one_n: int, other: np.ndarray, other_n: int, percent: int) -> tuple[bool, bool]:
+    """Whether two sets of these sizes may be similar enough by their least hashes, and whether they probably are."""
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    if max(one_n, other_n) <= SKETCH:
+        similar = 100 * both >= percent * (one_n + other_n - both)
+        return similar, similar
+    end = min(s[-1] for s, n in ((one, one_n), (other, other_n)) if n > SKETCH)
+    seen = int(np.searchsorted(one, end, side="right") + np.searchsorted(other, end, side="right")) - both
+    return both >= least_agreement(seen, percent), 100 * both >= percent * seen
 
 
 def _as_rows(signatures: pa.Array) -> np.ndarray:
@@ -131,7 +154,7 @@ def _as_rows(signatures: pa.Array) -> np.ndarray:
 
 
 def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """The nodes that agree with another in a whole band: band (its values, hashed), node, and the first node there."""
+    """The nodes that agree with another in a whole band: band (its values, hashed), nth, node, and the first node there."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,11 +163,12 @@ def _shared_bands(nodes: DataFrame) -> DataFrame:
             for k in range(BAND_HASHES):
                 band = (band ^ (band >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(band.ravel().view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["band", "node"])
+                [pa.array(band.ravel().view(np.int64)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows)),
+                 pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["band", "nth", "node"])
 
-    bands = nodes.select("node", "signature").mapInArrow(cut, "band long, node long")
+    bands = nodes.select("node", "signature").mapInArrow(cut, "band long, nth int, node long")
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    return bands.join(shared, "band").select("band", "node", "first")
+    return bands.join(shared, "band").select("band", "nth", "node", "first")
 
 
 def _likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -153,7 +177,7 @@ def _likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             each = np.arange(batch.num_rows)
-            stays = may_be_similar(_as_rows(batch.column("a_signature")), _as_rows(batch.column("b_signature")), each, each, percent)
+            stays, _ = may_be_similar(_as_rows(batch.column("a_signature")), _as_rows(batch.column("b_signature")), each, each, percent)
             yield batch.select(["a", "b"]).take(pa.array(stays))
 
     def end(name: str) -> DataFrame:
@@ -164,31 +188,86 @@ def _likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
         "a", "b", "a_signature", "b_signature").mapInArrow(test, "a long, b long")
 
 
+class _Cell:
+    """The nodes that meet in a band, or in two parts of a crowded one, in the order of their ids."""
+
+    def __init__(self, table: pa.Table):
+        table = table.combine_chunks()
+        self.node, self.component, self.n, self.part, self.across, self.nth = (
+            table.column(c).to_numpy() for c in ("node", "component", "n", "part", "across", "nth"))
+        self.signatures = _as_rows(table.column("signature"))
+        self.sketches = table.column("sketch")
+        self.tried = table.column("tried")
+
+    def pairs(self, percent: int) -> np.ndarray:
+        """Rows a, b and equal hashes of the untried pairs of two components that pass all batches.
+
+        A pair that agrees in several bands belongs to the first of them.
+        """
+        every, found = np.arange(len(self.node))[None, :], [np.zeros((3, 0), np.int64)]
+        for first in range(0, len(self.node), 64):
+            i = np.arange(first, min(first + 64, len(self.node)))[:, None]
+            new = ((i < every) & (self.component[i] != self.component) & (~self.across[i] | (self.part[i] != self.part))
+                   & (100 * np.minimum(self.n[i], self.n) >= percent * np.maximum(self.n[i], self.n)))
+            for row, others in zip(new, self.tried.slice(first, len(i)).to_pylist()):
+                if others:
+                    place = np.minimum(np.searchsorted(self.node, others), len(self.node) - 1)
+                    row[place[self.node[place] == others]] = False
+            a, b = np.nonzero(new)
+            a += first
+            stays, agreed = may_be_similar(self.signatures, self.signatures, a, b, percent)
+            a, b = a[stays], b[stays]
+            before = int(self.nth[0])
+            equal = self.signatures[a, :before * BAND_HASHES] == self.signatures[b, :before * BAND_HASHES]
+            same = equal.reshape(len(a), before, BAND_HASHES).all(axis=2).any(axis=1)
+            found.append(np.stack([a, b, agreed])[:, ~same])
+        return np.concatenate(found, axis=1)
+
+    def links(self, percent: int) -> Iterator[tuple[int, int]]:
+        """Likely pairs that connect all components which likely pairs connect, the likeliest first.
+
+        A pair whose sketches leave it below the limit may yet be similar, but connects nothing here.
+        """
+        a, b, agreed = self.pairs(percent)
+        order = np.argsort(-agreed, kind="stable")
+        a, b = a[order], b[order]
+        component, some = self.component.copy(), 256
+        while len(a):
+            for i, j in zip(a[:some].tolist(), b[:some].tolist()):
+                if component[i] != component[j]:
+                    possible, probable = compare_sketches(self._sketch(i), self.n[i], self._sketch(j), self.n[j], percent)
+                    if probable:
+                        component[component == component[j]] = component[i]
+                    if possible:
+                        yield self.node[i], self.node[j]
+            a, b = a[some:], b[some:]
+            apart = component[a] != component[b]
+            a, b, some = a[apart], b[apart], 2 * some
+
+    def _sketch(self, row: int) -> np.ndarray:
+        return np.frombuffer(self.sketches[row].as_buffer(), np.uint64)
+
+
 def _likely_across(open_bands: DataFrame, percent: int, crowd: int) -> DataFrame:
-    """Pairs (a, b) of nodes from different components that meet in a band and stay after all signature batches."""
+    """The next pairs (a, b) to confirm between components.
 
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, number in whole_cells(batches, 4 * crowd):
-            signatures = _as_rows(table.column("signature").combine_chunks())
-            node, component, n, part, across = (table.column(c).to_numpy() for c in ("node", "component", "n", "part", "across"))
-            starts = np.flatnonzero(np.diff(number, prepend=-1))
-            found = [np.zeros((2, 0), np.int64)]
-            for start, stop in zip(starts, [*starts[1:], len(number)]):
-                for first in range(start, stop, 256):
-                    i, j = np.arange(first, min(first + 256, stop))[:, None], np.arange(start, stop)[None, :]
-                    a, b = np.nonzero((i < j) & (component[i] != component[j]) & (~across[i] | (part[i] != part[j]))
-                                      & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])))
-                    a, b = a + first, b + start
-                    stays = may_be_similar(signatures, signatures, a, b, percent)
-                    found.append(np.stack([node[a[stays]], node[b[stays]]]))
-            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    dealt = deal_in_cells(open_bands, "band", "node", crowd).select("cell", "part", "across", "node", "component", "n", "signature")
-    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(test, "a long, b long").distinct()
-
-
-def _confirm(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    ``open_bands`` has a row for every node of every band: band, nth, node, component, n, signature, sketch
+    and tried, the nodes that it has been compared with already.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, number in whole_cells(batches, crowd):
+            starts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
+            found = [pair for start, stop in zip(starts, [*starts[1:], len(number)])
+                     for pair in _Cell(table.slice(start, stop - start)).links(percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
+
+    dealt = deal_in_cells(open_bands, "band", "node", crowd).select(
+        "cell", "part", "across", "nth", "node", "component", "n", "signature", "sketch", "tried")
+    return dealt.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(search, "a long, b long").distinct()
+
+
+def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough.
 
     The texts compared with one partner ``a`` follow its text in a task, which holds one set at a
@@ -218,7 +297,7 @@ def _confirm(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     tables = pairs.groupBy("a").agg(F.ceil(F.count("*") / TABLE_TEXTS).alias("tables"))
     dealt = pairs.join(tables, "a").withColumn("table", F.pmod(F.xxhash64("b"), F.col("tables")))
     seats = dealt.select("a", "table", F.col("b").alias("row")).union(dealt.select("a", "table", F.col("a").alias("row")).distinct())
-    seated = seats.join(signed.select("row", "n", "text"), "row").repartition("a", "table")
+    seated = seats.join(texts.select("row", "n", "text"), "row").repartition("a", "table")
     return seated.sortWithinPartitions("a", "table", F.col("row") != F.col("a")).select("a", "row", "n", "text").mapInArrow(
         compare, "a long, b long")
 
@@ -238,16 +317,26 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
     nodes = write_once(signed.join(sets.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "n", "signature"), "nodes")
     shared = write_once(_shared_bands(nodes), "bands")
 
-    stars = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = write_once(_confirm(_likely_pairs(stars, nodes, percent), signed, percent), "links")
-    joined = connected_components(links, "a", "b")
-    placed = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    still_open = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_bands = placed.join(still_open.select("band"), "band").select("band", "node", "component").join(nodes, "node")
-    more = _likely_across(open_bands, percent, crowd).join(stars, ["a", "b"], "left_anti")
-    links = links.union(_confirm(write_once(more, "pairs"), signed, percent))
-
-    groups = sets.join(connected_components(links, "a", "b"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    texts = signed.select("row", "n", "text", "signature").join(shared.select(F.col("node").alias("row")).distinct(), "row")
+    texts = write_once(_with_sketches(texts), "texts")
+    sketched = texts.select(F.col("row").alias("node"), "n", "signature", "sketch")
+
+    pairs = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = write_once(_likely_pairs(pairs, nodes, percent), "pairs")
+    links, tried = None, None
+    while not pairs.isEmpty():
+        new = write_once(_confirm(pairs, texts, percent), "links")
+        links = new if links is None else links.union(new)
+        tried = pairs if tried is None else tried.union(pairs)
+        joined = connected_components(links, "a", "b")
+        placed = shared.select("band", "nth", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        still_open = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+        others = tried.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("tried"))
+        open_bands = placed.join(still_open.select("band"), "band").join(sketched, "node").join(others, "node", "left")
+        pairs = write_once(_likely_across(open_bands, percent, crowd), "pairs")
+    joined = signed.select(F.col("row").alias("node"), F.col("row").alias("component")).limit(0) if links is None else joined
+
+    groups = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
     found = signed.select("doc_id", "n", "set").join(groups.join(least, "component").select("set", "component_id"), "set", "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
