@@ -174,3 +174,16 @@ def test_secrets_joined_to_their_name_or_a_full_stop(spark):
     table = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases[:6])] + plain, "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in redact_secrets(table, tokenizer_path(PIECES), None).collect()}
     assert got == {i: f"{before}<secret>{after}" for i, (before, _, after) in enumerate(cases[:6])} | dict(plain)
+
+
+def test_a_corpus_of_one_kind_is_judged_by_plain_rules(spark):
+    # The credentials are made up for the test.
+    clean = ["The internationalization of counterrevolutionaries is described in docs/user-guide/index.html today.",
+             "Take the north-western-approach/road and read the characterisation_of_responsibilities first.", "", None]
+    secrets = ['token = "q9Zk3vX7pL2mN8rT5wYb"', "export DB_PASSWORD=Hx81-kk2!zQ"]
+    schema = "doc_id long, text string"
+    table = spark.createDataFrame(list(enumerate(clean)), schema)
+    assert [r["text"] for r in redact_secrets(table, tokenizer_path(PIECES), None).orderBy("doc_id").collect()] == clean
+    table = spark.createDataFrame(list(enumerate(secrets)), schema)
+    assert [r["text"] for r in redact_secrets(table, tokenizer_path(PIECES), None).orderBy("doc_id").collect()] == [
+        'token = "<secret>"', "export DB_PASSWORD=<secret>"]

@@ -88,13 +88,12 @@ def is_other(before: str, name: str | None) -> bool:
 
 
 def describe(candidate: str, before: str, path: str, dictionary: frozenset[str]) -> list[float]:
-    """The features of a candidate, in the order of ``FEATURES``. Only its first 200 characters are described."""
-    part = candidate[:200]
-    kinds = [_kind(c) for c in part]
-    size = max(1, len(part))
+    """The features of a candidate, in the order of ``FEATURES``."""
+    kinds = [_kind(c) for c in candidate]
+    size = max(1, len(candidate))
     name = _NAME_BEFORE.search(before.rstrip("\"' ").rstrip(":=").rstrip()) if re.search(r"[:=]\W{0,4}$", before) else None
     return [float(len(candidate)), float(len(set(kinds))), sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
-            kinds.count(0) / size, kinds.count(1) / size, covered_share(part, dictionary), len(set(part)) / size,
+            kinds.count(0) / size, kinds.count(1) / size, covered_share(candidate, dictionary), len(set(candidate)) / size,
             float(names_secret(before)), float(is_other(before, name and name[1])),
             float(name is not None), float(bool(TEST_PATHS.search(path)))]
 
@@ -200,12 +199,14 @@ def train_filter(labelled: DataFrame, sample: int = SAMPLE_PER_CLASS) -> Model |
 
 
 def judge_findings(findings: DataFrame, forest: Model | None) -> DataFrame:
-    """Add ``score`` and ``is_secret``. Without a forest every finding counts as a secret.
+    """Add ``score`` and ``is_secret``.
 
-    A string in an issuer's format is a secret whatever the forest says.
+    A string in an issuer's format is a secret whatever the forest says. Where no forest could be trained, since
+    the findings are all of one kind, only those that ``label_findings`` plainly calls secrets count as such.
     """
     if forest is None:
-        return findings.withColumns({"score": F.lit(1.0), "is_secret": F.lit(True)})
+        plain = F.coalesce("label", F.lit(0.0))
+        return label_findings(findings).withColumns({"score": plain, "is_secret": plain == 1}).drop("label")
     scored = forest.transform(findings.withColumn("_vector", array_to_vector("features"))
                               .withColumnRenamed("features", "_features").withColumnRenamed("_vector", "features"))
     return (scored.withColumn("score", vector_to_array("probability")[1])
