@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -30,7 +31,9 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: float(v) if hasattr(v, "as_tuple") else v)
+            out[c] = s.map(lambda v: float(v) if hasattr(v, "as_tuple") else pd.Timestamp(v) if type(v) is date else v)
+            if len(s) and s.map(lambda v: type(v) is date).all():
+                out[c] = out[c].astype("datetime64[us]")
     return out
 
 

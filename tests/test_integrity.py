@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from wardline import jobs
 from wardline.operators import integrity as G
-from wardline.schema import SCHEMAS
+from wardline.schema import FOREIGN_KEYS, SCHEMAS
 from wardline.tables import Tables
 
 T0 = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -70,3 +70,24 @@ def test_delete_cascade_small(spark):
                    "public_advisory": (1, 0)}
     assert [r.ward_id for r in out.tables["officer"].collect()] == [None]
     assert [r.advisory_id for r in out.tables["public_advisory"].collect()] == [2]
+
+
+def test_orphans_are_counted_and_quarantined_on_every_edge(spark, sf0001):
+    real = Tables.read(spark, sf0001)
+    planted = {}
+    for child in {c for c, _, _ in FOREIGN_KEYS}:
+        columns = [c for ch, c, _ in FOREIGN_KEYS if ch == child]
+        # One row points at missing parents everywhere, and one at none at all.
+        lost = real[child].limit(1).withColumns({c: F.lit(-5).cast("long") for c in columns})
+        free = real[child].limit(1).withColumns({c: F.lit(None).cast("long") for c in columns})
+        planted[child] = real[child].unionByName(lost).unionByName(free)
+    t = Tables(spark, {name: planted.get(name, real[name]) for name in G.SNAPSHOT_TABLES})
+    out = G.check_references(t)
+    before = {(r.child_table, r.child_column): r for r in G.check_references(real).result.collect()}
+    rows = out.result.collect()
+    assert {(r.child_table, r.child_column, r.parent_table) for r in rows} == set(FOREIGN_KEYS) and len(rows) == 15
+    for r in rows:
+        old = before[r.child_table, r.child_column]
+        assert (r.rows_checked, r.orphan_rows) == (old.rows_checked + 1, old.orphan_rows + 1), r
+        kept = out.tables[f"orphans/{r.child_table}.{r.child_column}"]
+        assert kept.where(F.col(r.child_column) == -5).count() == 1 and kept.count() == r.orphan_rows

@@ -134,7 +134,7 @@ def test_compose_messages_subjects(spark, sf001):
     rows = OB.compose_messages(t).collect()
     assert rows
     for r in rows:
-        assert r.recipient
+        assert r.recipient and r.attachment == f"complaint_report_{r.complaint_id}.pdf"
         assert r.subject.startswith(f"Your Complaint #{r.complaint_id} Status Updated — ") or r.subject.startswith(
             f"Complaint #{r.complaint_id} Registered — ")
     status_subjects = {r.subject.rsplit("— ", 1)[1] for r in rows if r.subject.startswith("Your")}

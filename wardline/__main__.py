@@ -15,7 +15,7 @@ import argparse
 import inspect
 
 from wardline import jobs
-from wardline.operators import dispatch, intake, lifecycle
+from wardline.operators import citizens, dispatch, intake, integrity, lifecycle, open_data
 from wardline.operators.common import publish_outcome
 from wardline.session import build_session
 from wardline.tables import Tables
@@ -33,6 +33,10 @@ COMMANDS = {
     "apply_status_changes": lifecycle.apply_status_changes,
     "assign_workers": dispatch.assign_workers,
     "auto_assign": dispatch.auto_assign,
+    "check_references": integrity.check_references,
+    "delete_cascade": integrity.delete_cascade,
+    "merge_citizens": citizens.merge_citizens,
+    "open_data_export": open_data.open_data_export,
 }
 
 
@@ -53,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     apply.add_argument("operator", choices=sorted(COMMANDS))
     apply.add_argument("tables")
     apply.add_argument("out")
+    apply.add_argument("--wards", type=int, nargs="+", help="ids of the wards that delete_cascade deletes")
     sub.add_parser("list", help="list the jobs and command operators")
     args = parser.parse_args(argv)
     if args.cmd == "list":
@@ -64,7 +69,10 @@ def main(argv: list[str] | None = None) -> None:
         df = getattr(jobs, args.job)(spark, args.tables)
         df.write.mode("errorifexists").format(args.format).save(args.out)
     else:
-        publish_outcome(COMMANDS[args.operator](Tables.read(spark, args.tables)), args.out)
+        if (args.operator == "delete_cascade") != bool(args.wards):
+            parser.error("delete_cascade needs --wards, and no other operator takes it")
+        t = Tables.read(spark, args.tables)
+        publish_outcome(COMMANDS[args.operator](t, *([args.wards] if args.wards else [])), args.out)
 
 
 if __name__ == "__main__":

@@ -10,6 +10,7 @@ from wardline.functions.text import (
     label,
     marker_class,
     or_placeholder,
+    receipt_file_name,
 )
 from wardline.functions.time import (
     add_days,
@@ -20,10 +21,11 @@ from wardline.functions.time import (
     elapsed_micros,
     month_key,
     timestamp_text,
+    utc_date,
 )
 
 __all__ = [
     "add_days", "as_timestamp", "calendar_days", "changed", "coord_text", "days_pending", "elapsed_days",
     "elapsed_micros", "ellipsis", "file_extension", "great_circle_km", "label", "marker_class", "month_key",
-    "or_placeholder", "round_ratio", "timestamp_text",
+    "or_placeholder", "receipt_file_name", "round_ratio", "timestamp_text", "utc_date",
 ]

@@ -51,3 +51,8 @@ def file_extension(name: Column) -> Column:
     return F.when(name.isNull(), F.lit(None)).otherwise(
         F.lower(F.when(F.instr(later, ".") > 0, F.regexp_extract(later, r"\.([^.]*)$", 1)).otherwise(F.lit("")))
     )
+
+
+def receipt_file_name(complaint_id: Column) -> Column:
+    """The file name of a complaint's printed receipt, as mails attach it."""
+    return F.concat(F.lit("complaint_report_"), complaint_id.cast("string"), F.lit(".pdf"))

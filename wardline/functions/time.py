@@ -77,3 +77,8 @@ def timestamp_text(ts: Column, style: str = "iso") -> Column:
     if style == "stamp":
         return F.date_format(ts, "yyyyMMdd_HHmmss")
     raise ValueError(f"unknown timestamp style {style!r}")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

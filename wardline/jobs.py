@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import analytics, dispatch, intake, integrity, lifecycle, listings, outbox, reports
+from wardline.operators import (analytics, citizens, dispatch, history, intake, integrity, lifecycle, listings, open_data,
+                                outbox, reports, sites)
 from wardline.plans import catalog, replay
 from wardline.session import ensure_checkpoint_dir, scratch_path
 from wardline.sources import json_dump, photos, requests
@@ -364,3 +365,31 @@ def repeat_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 def worker_workload(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.worker_workload(_t(spark, folder))
+
+
+def ward_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ward_satisfaction(_t(spark, folder))
+
+
+def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return history.status_timeline(_t(spark, folder))
+
+
+def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.backlog_history(_t(spark, folder))
+
+
+def repair_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return sites.repair_sites(_t(spark, folder))
+
+
+def merge_citizens(spark: SparkSession, folder: str) -> DataFrame:
+    return citizens.merge_citizens(_t(spark, folder)).result
+
+
+def open_data_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the open data to a new folder below the checkpoint folder and return what was written."""
+    ensure_checkpoint_dir(spark)
+    path = scratch_path(spark, "open-data")
+    open_data.open_data(_t(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)

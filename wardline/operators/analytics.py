@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import as_timestamp, calendar_days, elapsed_micros, month_key, round_ratio
+from wardline.functions import as_timestamp, calendar_days, elapsed_micros, month_key, round_ratio, utc_date
 from wardline.functions.time import MICROS_PER_DAY
 from wardline.operators.common import restrict
+from wardline.sources.requests import unique_by_key
 from wardline.tables import Tables
 
 SLA_DAYS = 7
@@ -328,6 +329,20 @@ def worker_workload(t: Tables) -> DataFrame:
     ).orderBy("worker_id")
 
 
+def ward_satisfaction(t: Tables) -> DataFrame:
+    """Ratings of repairs per ward and UTC month of the feedback: their number and exact mean, to one place.
+
+    Feedback is reduced per complaint and month before it meets the complaint table. It belongs to the
+    complaint's ward; feedback on unknown complaints is left out.
+    """
+    month = F.date_format(utc_date(F.col("submitted_at")), "yyyy-MM").alias("month")
+    per_complaint = t.complaint_feedback.groupBy("complaint_id", month).agg(
+        F.count("*").alias("_n"), F.count("rating").alias("_rated"), F.sum("rating").alias("_sum"))
+    wards = unique_by_key(t.complaint, "complaint_id", ["ward_id"])
+    return per_complaint.join(wards, "complaint_id").groupBy("ward_id", "month").agg(
+        F.sum("_n").alias("ratings"), round_ratio(F.sum("_sum"), F.sum("_rated"), 1).alias("avg_rating"))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over views
 # named after the tables; tests compare the Spark jobs with it.
 AS_OF_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
@@ -497,3 +512,10 @@ SELECT w.worker_id, w.name, w.ward_id, w.is_available, coalesce(t, 0) AS assigne
        coalesce(r, 0) AS resolved_jobs, {_round_sql("us", "n::HUGEINT * 86400000000")} AS avg_resolution_days
 FROM worker w LEFT JOIN per ON per.worker_id = w.worker_id ORDER BY w.worker_id
 """
+
+WARD_SATISFACTION_SQL = """
+WITH c AS (SELECT complaint_id, min(ward_id) AS ward_id FROM complaint GROUP BY complaint_id)
+SELECT ward_id, strftime(submitted_at, '%Y-%m') AS month, count(*) AS ratings,
+       floor(sum(rating) * 10 / count(rating)::DOUBLE + 0.5) / 10 AS avg_rating
+FROM complaint_feedback JOIN c USING (complaint_id) GROUP BY 1, 2
+"""

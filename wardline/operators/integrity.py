@@ -145,8 +145,8 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
 def check_references(t: Tables) -> Outcome:
     """Child rows pointing at a missing parent, per foreign-key edge (a null reference passes).
 
-    Each child table is read once: its edges are checked by existence joins to
-    the parents' keys and counted in one aggregate.
+    Each child table is read once: its edges are checked by joins to the parents' distinct keys, counted in
+    one aggregate and turned into one row per edge. ``tables`` holds the orphan rows of every edge.
     """
     rows, orphans = [], {}
     for child in SNAPSHOT_TABLES:
@@ -155,22 +155,15 @@ def check_references(t: Tables) -> Outcome:
             continue
         df = t[child]
         for col, parent in edges:
-            # A correlated EXISTS becomes an existence join: no parent de-duplication, no fan-out.
-            hit = t[parent].where(F.col(KEYS[parent]) == F.col(col).outer()).exists()
-            df = df.withColumn(f"_hit_{col}", F.when(hit, F.lit(True)))
-        aggs = []
+            keys = t[parent].select(F.col(KEYS[parent]).alias(f"_parent_{col}")).distinct()
+            df = df.join(keys, F.col(col) == F.col(f"_parent_{col}"), "left")
+        lost = {col: F.col(col).isNotNull() & F.col(f"_parent_{col}").isNull() for col, _ in edges}
+        counts = df.agg(F.array(*(F.struct(
+            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
+            F.count(col).alias("rows_checked"), F.count_if(lost[col]).alias("orphan_rows")) for col, parent in edges)).alias("edges"))
+        rows.append(counts.select(F.inline("edges")))
         for col, _ in edges:
-            aggs += [F.count(F.col(col)).alias(f"{col}__checked"),
-                     F.count(F.when(F.col(col).isNotNull() & F.col(f"_hit_{col}").isNull(), F.lit(1))).alias(f"{col}__orphans")]
-        summary = df.agg(*aggs)
-        for col, parent in edges:
-            rows.append(summary.select(
-                F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
-                F.col(f"{col}__checked").cast("long").alias("rows_checked"),
-                F.col(f"{col}__orphans").cast("long").alias("orphan_rows"),
-            ))
-            orphans[f"orphans/{child}.{col}"] = df.where(F.col(col).isNotNull() & F.col(f"_hit_{col}").isNull()).select(
-                *SCHEMAS[child].fieldNames())
+            orphans[f"orphans/{child}.{col}"] = df.where(lost[col]).select(*SCHEMAS[child].fieldNames())
     return Outcome(reduce(lambda a, b: a.unionByName(b), rows), None, orphans)
 
 

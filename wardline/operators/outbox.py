@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import label
+from wardline.functions import label, receipt_file_name
 from wardline.functions.ids import assign_ids, max_id
 from wardline.operators.common import update_by_key
 from wardline.schema import SCHEMAS
@@ -94,7 +94,7 @@ def compose_messages(t: Tables, notifications: DataFrame | None = None) -> DataF
     """One email per unsent application notification to a citizen with an email.
 
     Status mails take the new status from the message; filing mails name the
-    damage type and the complaint's ward. Trigger rows are never mailed.
+    damage type and the complaint's ward. Both attach the complaint's receipt. Trigger rows are never mailed.
     """
     n = (notifications if notifications is not None else t.notification).where(~F.col("is_sent"))
     is_status = F.col("message").startswith(STATUS_PREFIX)
@@ -106,6 +106,7 @@ def compose_messages(t: Tables, notifications: DataFrame | None = None) -> DataF
     n = n.join(details, "complaint_id", "left").join(wards, "ward_id", "left")
     new_status = F.regexp_extract(F.col("message"), r"to '([^']*)'", 1)
     cid = F.col("complaint_id").cast("string")
+    attachment = receipt_file_name(F.col("complaint_id"))
     subject = F.when(
         is_status, F.concat(F.lit("Your Complaint #"), cid, F.lit(" Status Updated — "), label(new_status, "title"))
     ).otherwise(
@@ -115,14 +116,14 @@ def compose_messages(t: Tables, notifications: DataFrame | None = None) -> DataF
     body = F.when(
         is_status,
         F.concat(F.lit("The status of your complaint #"), cid, F.lit(" is now "), label(new_status, "title"),
-                 F.lit(". Attached: complaint_"), cid, F.lit(".pdf")),
+                 F.lit(". Attached: "), attachment),
     ).otherwise(
         F.concat(F.lit("We received your complaint #"), cid, F.lit(". "), F.col("message"),
-                 F.lit(". Attached: complaint_"), cid, F.lit(".pdf"))
+                 F.lit(". Attached: "), attachment)
     )
     return n.select(
         "notification_id", "complaint_id", F.col("email").alias("recipient"), subject.alias("subject"),
-        body.alias("body"),
+        attachment.alias("attachment"), body.alias("body"),
     )
 
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import label, or_placeholder, timestamp_text
+from wardline.functions import label, or_placeholder, receipt_file_name, timestamp_text
 from wardline.operators import analytics, listings
 from wardline.tables import Tables
 
@@ -60,7 +60,7 @@ def complaint_receipts(t: Tables, complaint_ids=None) -> DataFrame:
     body = F.array_join(F.concat(F.array(*lines), hist), "\n")
     return d.select(
         "complaint_id",
-        F.concat(F.lit("complaint_"), F.col("complaint_id").cast("string"), F.lit(".pdf")).alias("file_name"),
+        receipt_file_name(F.col("complaint_id")).alias("file_name"),
         F.concat(F.lit("Road Complaint #"), F.col("complaint_id").cast("string")).alias("title"),
         label(F.col("status"), "upper").alias("status_label"), label(F.col("severity"), "upper").alias("severity_label"),
         label(F.col("damage_type"), "title").alias("damage_label"), worker.alias("worker_text"),

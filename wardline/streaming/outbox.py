@@ -18,7 +18,7 @@ def stream_outbox(spark: SparkSession, notifications: DataFrame, t: Tables, out_
     composes nothing twice; a retried batch overwrites its own output.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(outbox.compose_messages(t, batch), out_dir, "messages", batch_id)
+        write_batch(outbox.compose_messages(t, batch).drop("attachment"), out_dir, "messages", batch_id)
 
     return (notifications.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
