@@ -7,8 +7,8 @@ below a chosen chance of missing it. The pairs that remain are confirmed on the
 
 Groups of copies give no list of all their pairs. Texts with equal sets are one node, and the nodes that meet in a
 band are first compared with one of them. Where that leaves several components, the likeliest pairs between them are
-compared by a larger sketch of their sets, and only one link between two components is passed on to be confirmed. This
-is repeated until no untried pair of two components can be similar.
+compared by a larger sketch of their sets, and only one link between two components is passed on to be confirmed. Where
+such a link fails, its band is gone through again without it.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def _with_sketches(rows: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in text_slices(batches):
-            least = [s[:SKETCH].tobytes() for s in _shingle_sets(batch.column("text"), known)]
+            least = [(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in _shingle_sets(batch.column("text"), known)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.binary())], [*batch.schema.names, "sketch"])
 
     return rows.mapInArrow(sketch, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", sketch binary")
@@ -140,10 +140,11 @@ def may_be_similar(one: np.ndarray, other: np.ndarray, a: np.ndarray, b: np.ndar
 
 def compare_sketches(one: np.ndarray, one_n: int, other: np.ndarray, other_n: int, percent: int) -> tuple[bool, bool]:
     """Whether two sets of these sizes may be similar enough by their least hashes, and whether they probably are."""
-    both = len(np.intersect1d(one, other, assume_unique=True))
+    both = int((other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum())
     if max(one_n, other_n) <= SKETCH:
-        similar = 100 * both >= percent * (one_n + other_n - both)
-        return similar, similar
+        # Sketches keep 32 bits of a hash, so a set may seem to share one element less than it does.
+        likely, certain = (100 * (both + more) >= percent * (one_n + other_n - both - more) for more in (1, 0))
+        return likely, certain
     end = min(s[-1] for s, n in ((one, one_n), (other, other_n)) if n > SKETCH)
     seen = int(np.searchsorted(one, end, side="right") + np.searchsorted(other, end, side="right")) - both
     return both >= least_agreement(seen, percent), 100 * both >= percent * seen
@@ -223,10 +224,11 @@ class _Cell:
             found.append(np.stack([a, b, agreed])[:, ~same])
         return np.concatenate(found, axis=1)
 
-    def links(self, percent: int) -> Iterator[tuple[int, int]]:
+    def links(self, percent: int) -> Iterator[tuple[int, int, bool]]:
         """Likely pairs that connect all components which likely pairs connect, the likeliest first.
 
-        A pair whose sketches leave it below the limit may yet be similar, but connects nothing here.
+        A pair whose sketches leave it just below the limit may yet be similar. It comes with False, and
+        connects nothing here.
         """
         a, b, agreed = self.pairs(percent)
         order = np.argsort(-agreed, kind="stable")
@@ -239,17 +241,17 @@ class _Cell:
                     if probable:
                         component[component == component[j]] = component[i]
                     if possible:
-                        yield self.node[i], self.node[j]
+                        yield self.node[i], self.node[j], probable
             a, b = a[some:], b[some:]
             apart = component[a] != component[b]
             a, b, some = a[apart], b[apart], 2 * some
 
     def _sketch(self, row: int) -> np.ndarray:
-        return np.frombuffer(self.sketches[row].as_buffer(), np.uint64)
+        return np.frombuffer(self.sketches[row].as_buffer(), np.uint32)
 
 
 def _likely_across(open_bands: DataFrame, percent: int, crowd: int) -> DataFrame:
-    """The next pairs (a, b) to confirm between components.
+    """Pairs (a, b) to confirm between components, with their band and whether they connect their components there.
 
     ``open_bands`` has a row for every node of every band: band, nth, node, component, n, signature, sketch
     and tried, the nodes that it has been compared with already.
@@ -258,13 +260,17 @@ def _likely_across(open_bands: DataFrame, percent: int, crowd: int) -> DataFrame
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, number in whole_cells(batches, crowd):
             starts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
-            found = [pair for start, stop in zip(starts, [*starts[1:], len(number)])
+            bands = table.column("band").to_numpy()
+            found = [(*pair, bands[start]) for start, stop in zip(starts, [*starts[1:], len(number)])
                      for pair in _Cell(table.slice(start, stop - start)).links(percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
+            columns = zip(*found) if found else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
+                                             ["a", "b", "connects", "band"])
 
     dealt = deal_in_cells(open_bands, "band", "node", crowd).select(
-        "cell", "part", "across", "nth", "node", "component", "n", "signature", "sketch", "tried")
-    return dealt.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(search, "a long, b long").distinct()
+        "cell", "part", "across", "band", "nth", "node", "component", "n", "signature", "sketch", "tried")
+    return dealt.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(
+        search, "a long, b long, connects boolean, band long")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -317,24 +323,33 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
     nodes = write_once(signed.join(sets.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "n", "signature"), "nodes")
     shared = write_once(_shared_bands(nodes), "bands")
 
-    texts = signed.select("row", "n", "text", "signature").join(shared.select(F.col("node").alias("row")).distinct(), "row")
-    texts = write_once(_with_sketches(texts), "texts")
+    # Written first, so that a short list is sent to the texts and not the texts to the list.
+    met = write_once(shared.select(F.col("node").alias("row")).distinct(), "met")
+    texts = write_once(_with_sketches(signed.select("row", "n", "text", "signature").join(met, "row")), "texts")
     sketched = texts.select(F.col("row").alias("node"), "n", "signature", "sketch")
 
-    pairs = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = write_once(_likely_pairs(pairs, nodes, percent), "pairs")
-    links, tried = None, None
-    while not pairs.isEmpty():
-        new = write_once(_confirm(pairs, texts, percent), "links")
-        links = new if links is None else links.union(new)
-        tried = pairs if tried is None else tried.union(pairs)
+    stars = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    tried = write_once(_likely_pairs(stars, nodes, percent), "pairs")
+    links = write_once(_confirm(tried, texts, percent), "links")
+    bands = shared.select("band", "nth", "node")
+    while True:
         joined = connected_components(links, "a", "b")
-        placed = shared.select("band", "nth", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = bands.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         still_open = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         others = tried.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("tried"))
         open_bands = placed.join(still_open.select("band"), "band").join(sketched, "node").join(others, "node", "left")
-        pairs = write_once(_likely_across(open_bands, percent, crowd), "pairs")
-    joined = signed.select(F.col("row").alias("node"), F.col("row").alias("component")).limit(0) if links is None else joined
+        found = write_once(_likely_across(open_bands, percent, crowd), "pairs")
+        pairs = found.select("a", "b").distinct()
+        if pairs.isEmpty():
+            break
+        new = write_once(_confirm(pairs, texts, percent), "links")
+        links, tried = links.union(new), tried.union(pairs)
+        # A link that fails may have kept other pairs of its band from being tried.
+        failed = found.filter("connects").join(new, ["a", "b"], "left_anti").select("band").distinct()
+        bands = write_once(bands.join(failed, "band"), "bands")
+        if bands.isEmpty():
+            joined = connected_components(links, "a", "b")
+            break
 
     groups = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
