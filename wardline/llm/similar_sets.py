@@ -335,7 +335,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
     while True:
         joined = connected_components(links, "a", "b")
         placed = bands.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        still_open = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+        # Where only two nodes meet, their pair was among the stars.
+        still_open = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.count("*").alias("nodes")).filter("low <> high and nodes > 2")
         others = tried.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("tried"))
         open_bands = placed.join(still_open.select("band"), "band").join(sketched, "node").join(others, "node", "left")
         found = write_once(_likely_across(open_bands, percent, crowd), "pairs")
