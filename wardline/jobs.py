@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import (analytics, citizens, dispatch, history, intake, integrity, lifecycle, listings, open_data,
-                                outbox, reports, sites)
+from wardline.operators import (analytics, citizens, dispatch, history, intake, integrity, lifecycle, listings, misfiled,
+                                open_data, outbox, reports, returns, routes, sites)
 from wardline.plans import catalog, replay
 from wardline.session import ensure_checkpoint_dir, scratch_path
 from wardline.sources import json_dump, photos, requests
@@ -351,6 +351,14 @@ def stream_outbox(spark: SparkSession, folder: str) -> DataFrame:
                                 _stream_run(spark, "stream-outbox"))
 
 
+def stream_mark_sent(spark: SparkSession, folder: str) -> DataFrame:
+    """Match the folder's outbox with its mail server log, both read as streams, and return the confirmed notifications."""
+    from wardline.streaming import common, delivery as st
+
+    return st.run_stream_mark_sent(spark, common.table_stream(spark, folder, "notification"),
+                                   common.table_stream(spark, folder, "mail_event"), _stream_run(spark, "stream-mark-sent"))
+
+
 def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.backlog_aging(_t(spark, folder))
 
@@ -383,6 +391,18 @@ def repair_sites(spark: SparkSession, folder: str) -> DataFrame:
     return sites.repair_sites(_t(spark, folder))
 
 
+def failed_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.failed_repairs(_t(spark, folder))
+
+
+def misfiled_wards(spark: SparkSession, folder: str) -> DataFrame:
+    return misfiled.misfiled_wards(_t(spark, folder))
+
+
+def worker_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.worker_routes(_t(spark, folder))
+
+
 def merge_citizens(spark: SparkSession, folder: str) -> DataFrame:
     return citizens.merge_citizens(_t(spark, folder)).result
 

@@ -67,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("received_at", TS), ("user_id", L), ("endpoint", S), ("path_id", L), ("body", S),
         ("photo_name", S), ("photo_bytes", L),
     ),
+    "mail_event": _struct(("event_id", L), ("notification_id", L), ("event", S), ("event_at", TS), ("reply", S)),
 }
 
 SNAPSHOT_TABLES = (
