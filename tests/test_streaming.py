@@ -79,11 +79,15 @@ def test_stream_lifecycle_equals_batch(spark, sf001, arrivals):
     want = lifecycle.apply_status_changes(t).result
     assert _sorted(got, TRANSITION_COLUMNS) == _sorted(want, TRANSITION_COLUMNS)
     assert common.read_sink(spark, out, "late").count() == 0
+    unknown = lifecycle.status_commands(t).rejected.where(F.col("reason") == "not_found")
+    assert common.read_sink(spark, out, "not_found").where(F.col("complaint_id").isNotNull()).count() == unknown.where("path_id IS NOT NULL").count()
+    freed = {r.worker_id for r in common.read_sink(spark, out, "released").collect()}
+    assert freed >= {r.worker_id for r in lifecycle.release_workers(t, want).collect()}
     assert common.read_sink(spark, out, "audit_log").count() == 2 * want.count()
     assert common.read_sink(spark, out, "audit_log").select("log_id").distinct().count() == 2 * want.count()
 
     counts_dir = os.path.join(out, "counts")
-    schema = common.read_sink(spark, out, "transitions").select(*TRANSITION_COLUMNS).schema
+    schema = common.read_sink(spark, out, "transitions").drop("batch_id").schema
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(os.path.join(out, "transitions"))
     common.run_available(sw.stream_ward_counts(spark, stream, t, counts_dir, os.path.join(counts_dir, "_ckpt")))
     final = lifecycle.apply_status_changes(t).tables["complaint"]
@@ -94,6 +98,17 @@ def test_stream_lifecycle_equals_batch(spark, sf001, arrivals):
     assert _sorted(sw.latest_counts(spark, counts_dir), cols) == _sorted(expected, cols)
 
 
+def test_stored_complaints_are_read_once(spark, sf001, arrivals):
+    t = Tables.read(spark, sf001)
+    table, folder, scratch = arrivals
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _split(table, 4, folder, 0, 4)
+    query = sl.stream_lifecycle(spark, common.table_stream(spark, folder, "api_request", 1, single_file=False), t, out, ckpt)
+    common.run_available(query)
+    stored = [sum(s.numInputRows for s in p.sources if sf001 in s.description) for p in query.recentProgress]
+    assert stored[0] == t.complaint.count() and not any(stored[1:])
+
+
 def test_stream_lifecycle_reports_late_requests(spark, sf001, scratch):
     t = Tables.read(spark, sf001)
     table = pq.read_table(os.path.join(sf001, "api_request.parquet"))

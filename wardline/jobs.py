@@ -324,12 +324,11 @@ def stream_ward_counts(spark: SparkSession, folder: str) -> DataFrame:
     import os
 
     from wardline.streaming import common, lifecycle as sl, ward_counts as sw
-    from wardline.operators.lifecycle import TRANSITION_COLUMNS
 
     t = _t(spark, folder)
     run = _stream_run(spark, "stream-ward-counts")
     sl.run_stream_lifecycle(spark, common.table_stream(spark, folder, "api_request"), t, os.path.join(run, "lifecycle"))
-    schema = spark.read.parquet(os.path.join(run, "lifecycle", "transitions")).select(*TRANSITION_COLUMNS).schema
+    schema = spark.read.parquet(os.path.join(run, "lifecycle", "transitions")).drop("batch_id").schema
     transitions = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(
         os.path.join(run, "lifecycle", "transitions"))
     return sw.run_stream_ward_counts(spark, transitions, t, os.path.join(run, "counts"))
