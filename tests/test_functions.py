@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wardline.functions import file_extension, round_ratio, timestamp_text
-from wardline.functions.ids import assign_ids, rank_rows
+from wardline.functions.ids import assign_ids, rank_rows, with_range
 from wardline.functions.sequence import with_previous
 
 
@@ -107,3 +108,11 @@ def test_display_helpers(spark):
     assert tuple(rows[0]) == ("In Progress", "IN PROGRESS", "In progress", "N/A", "x" * 50 + "...", "18.5203, 73.8400",
                               "critical", True)
     assert tuple(rows[1]) == ("Resolved", "RESOLVED", "Resolved", "N/A", "short", None, "resolved", True)
+
+
+@pytest.mark.parametrize("cuts", [[], [5.0], [1.0, 2.0, 2.0, 7.0], [float(i) for i in range(255)]])
+def test_range_of_a_value_is_the_number_of_cut_points_below_it(spark, cuts):
+    values = [None, -1, 0, 1, 2, 3, 5, 7, 8, 128, 254, 255, 300]
+    bounds = spark.createDataFrame([(cuts,)], "b array<double>").select("b").scalar()
+    df = with_range(spark.createDataFrame([(v,) for v in values], "v long"), "r", F.col("v"), bounds)
+    assert all(r.r == (0 if r.v is None else sum(c < r.v for c in cuts)) for r in df.collect())

@@ -18,6 +18,11 @@ def test_body_is_one_object(spark, text, valid):
     assert row["ok"] is valid
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    body = B.parse(F.lit('{"rating": 1, "rating": 4}'))
+    assert spark.range(1).select(B.is_object(body), B.get(body, "rating", "int")).first()[:] == (True, 4)
+
+
 @pytest.mark.parametrize("name,extension", [("..png", "png"), (".png", ""), ("a.JPG", "jpg"), ("a.b.png", "png"), ("png", ""), ("a.", "")])
 def test_extension_of_a_file_name(spark, name, extension):
     assert spark.createDataFrame([(name,)], "n string").select(file_extension(F.col("n")).alias("e")).first()["e"] == extension

@@ -36,13 +36,38 @@ def test_json_dump_round_trip_with_offsets(spark, sf001, scratch):
     assert _rows(back) == _rows(c.select(*SCHEMAS["complaint"].fieldNames()))
 
 
-def test_malformed_dump_fails(spark, scratch):
-    path = os.path.join(scratch, "bad")
-    os.makedirs(path)
-    with open(os.path.join(path, "part-0.json"), "w", encoding="utf-8") as fh:
-        fh.write('[{"complaint_id": 1, "filed_at": "2026-01-01 00:00:00+00:00"}, {"complaint_id": ')
+@pytest.mark.parametrize("text", [
+    '[{"complaint_id": 1, "filed_at": "2026-01-01 00:00:00+00:00"}, {"complaint_id": ',
+    '[{"complaint_id": 1}, {"complaint_id": 2}',
+    '[{"complaint_id": 1}, ',
+    '[{"complaint_id": 1, "ward_id": }]',
+    '{"complaint_id": 1}]',
+    '[{"complaint_id": 1}][{"complaint_id": 2}]',
+])
+def test_malformed_dump_fails(spark, scratch, text):
+    for name, content in (("good", '[{"complaint_id": 7}]'), ("bad", text)):
+        with open(os.path.join(scratch, f"{name}.json"), "w", encoding="utf-8") as fh:
+            fh.write(content)
     with pytest.raises(Exception):
-        J.read_json_dump(spark, path).collect()
+        J.read_json_dump(spark, scratch).collect()
+
+
+def test_one_line_is_read_by_several_tasks(spark, scratch):
+    # Descriptions made up to look like the places where records start and end.
+    texts = ['}, {"complaint_id": 5}]', "},{", "}]", "[", '\\"', "é }\n, "]
+    rows = [{"complaint_id": i, "ward_id": None, "description": texts[i % len(texts)] * (i % 50)} for i in range(5000)]
+    with open(os.path.join(scratch, "dump.json"), "w", encoding="utf-8") as fh:
+        json.dump(rows, fh)
+    with open(os.path.join(scratch, "none.json"), "w", encoding="utf-8") as fh:
+        fh.write("[]\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = J.read_json_dump(spark, scratch).select("complaint_id", "ward_id", "description", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r[:3] for r in back) == [(r["complaint_id"], None, r["description"]) for r in rows]
+    assert len({r.task for r in back}) > 5
 
 
 def test_export_json_keeps_nulls_text_and_timestamp_form(spark, sf001):

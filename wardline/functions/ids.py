@@ -24,15 +24,20 @@ def value_bounds(table: DataFrame, col: str, n: int | None = None) -> Column:
     example the request log's request_id), so the bounds cost one narrow scan
     instead of re-running the operator's own pipeline.
     """
-    n = n or min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    n = min(n or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     shares = [i / n for i in range(1, n)] or [0.5]
     return table.select(F.percentile_approx(F.col(col).cast("double"), shares)).scalar()
 
 
-def range_bucket(col: Column, bounds: Column) -> Column:
-    """The range of ``col`` between the cut points ``bounds``: 0 up to the first, and so on."""
-    value = col.cast("double")
-    return F.coalesce(F.array_position(F.sort_array(F.array_append(bounds, value)), value) - 1, F.lit(0))
+def with_range(df: DataFrame, name: str, col: Column, bounds: Column) -> DataFrame:
+    """Add ``name``, the range of ``col`` between the sorted cut points ``bounds``: 0 up to the first, and so on.
+
+    A binary search: each step skips a number of cut points if the last of them lies below the value.
+    """
+    steps = F.array(*(F.lit(2**i) for i in reversed(range(MAX_RANGES.bit_length()))))
+    value = F.col("_value")
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_bounds", at + step - 1) < value, at + step).otherwise(at))
+    return df.withColumns({"_value": col.cast("double"), "_bounds": bounds}).withColumn(name, found).drop("_value", "_bounds")
 
 
 def assign_ids(
@@ -54,8 +59,7 @@ def assign_ids(
     task instead.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    bucket = range_bucket(F.col(order_col), value_bounds(df, order_col, buckets) if bounds is None else bounds)
-    tagged = df.withColumn("_bucket", bucket)
+    tagged = with_range(df, "_bucket", F.col(order_col), value_bounds(df, order_col, buckets) if bounds is None else bounds)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

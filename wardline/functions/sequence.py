@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.ids import range_bucket, value_bounds
+from wardline.functions.ids import value_bounds, with_range
 
 
 def with_previous(
@@ -20,8 +20,7 @@ def with_previous(
     row of the key's nearest earlier chunk, found from a one-row-per-chunk summary.
     ``bounds`` are the cut points of the ranges (see ``ids.value_bounds``).
     """
-    chunk = range_bucket(F.col(order_col), value_bounds(df, order_col, chunks) if bounds is None else bounds)
-    tagged = df.withColumn("_chunk", chunk)
+    tagged = with_range(df, "_chunk", F.col(order_col), value_bounds(df, order_col, chunks) if bounds is None else bounds)
     inner = Window.partitionBy(key, "_chunk").orderBy(order_col)
     backwards = Window.partitionBy(key, "_chunk").orderBy(F.desc(order_col))
     local = tagged.withColumn("_rn", F.row_number().over(inner)).withColumn("_rd", F.row_number().over(backwards))
@@ -44,8 +43,7 @@ def with_last_known(df: DataFrame, key: str, order_col: str, cols: list[str], bo
 
     Rows are split into chunks as in :func:`with_previous`, so a hot key is spread over many tasks.
     """
-    chunk = range_bucket(F.col(order_col), value_bounds(df, order_col) if bounds is None else bounds)
-    tagged = df.withColumn("_chunk", chunk)
+    tagged = with_range(df, "_chunk", F.col(order_col), value_bounds(df, order_col) if bounds is None else bounds)
     ends = tagged.groupBy(key, "_chunk").agg(
         *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_end_{c}") for c in cols))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.operators import (analytics, citizens, dispatch, history, intake, integrity, lifecycle, listings, misfiled,
                                 open_data, outbox, reports, returns, routes, sites)
 from wardline.plans import catalog, replay
-from wardline.session import ensure_checkpoint_dir, scratch_path
+from wardline.session import RECOMMENDED_CONF, ensure_checkpoint_dir, scratch_path
 from wardline.sources import json_dump, photos, requests
 from wardline.tables import Tables
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
-    # Months, calendar days and timestamp text are defined in UTC.
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Months, calendar days and timestamp text are defined in UTC, and a JSON object may repeat a key.
+    for setting in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(setting, RECOMMENDED_CONF[setting])
     return Tables.read(spark, folder)
 
 

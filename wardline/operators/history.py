@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import as_timestamp, utc_date
-from wardline.functions.ids import range_bucket, value_bounds
+from wardline.functions.ids import value_bounds, with_range
 from wardline.sources.requests import unique_by_key
 from wardline.tables import Tables
 
@@ -22,7 +22,7 @@ def _with_next(changes: DataFrame, ranges: int | None) -> DataFrame:
     """
     time = F.unix_micros("changed_at")
     bounds = value_bounds(changes.select(time.alias("at")), "at", ranges)
-    cut = changes.withColumn("_range", range_bucket(time, bounds))
+    cut = with_range(changes, "_range", time, bounds)
     inside = Window.partitionBy("complaint_id", "_range").orderBy("changed_at", "log_id")
     numbered = cut.withColumns({"_nth": F.row_number().over(inside), "_next": F.lead("changed_at").over(inside)})
     whole = cut.groupBy("complaint_id", "_range").agg(F.count("*").alias("_n"), F.min("changed_at").alias("_first"))

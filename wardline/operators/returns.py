@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.geo import cells_within, grid_cell, has_place, short_distance_m
-from wardline.functions.ids import range_bucket, value_bounds
+from wardline.functions.ids import value_bounds, with_range
 from wardline.tables import Tables
 
 RADIUS_M = 25.0
@@ -33,7 +33,7 @@ def count_until(rows: DataFrame, bounds) -> DataFrame:
     ``rows`` holds filings (``filing`` is their (time, id)) and moments to look up (``filing`` is null), ordered by ``at``.
     A spot's rows are split into ranges of time, so a spot with very many complaints is spread over many tasks.
     """
-    rows = rows.withColumn("_range", range_bucket(F.col("at.time"), bounds))
+    rows = with_range(rows, "_range", F.col("at.time"), bounds)
     ranges = rows.groupBy(*SPOT, "_range").agg(F.count("filing").alias("_n"), F.min("filing").alias("_first"))
     order = Window.partitionBy(*SPOT)
     earlier = order.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: UTC timestamps, adaptive execution with skew-join
-# splitting and partition coalescing, and Arrow transfer for the grouped pandas steps.
+# splitting and partition coalescing, Arrow transfer for the grouped pandas steps, and
+# request bodies in which a repeated key's last value counts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

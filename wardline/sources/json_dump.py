@@ -12,6 +12,8 @@ from wardline.schema import SCHEMAS
 # Timestamp text with a numeric offset, fraction optional: '2026-03-27 13:52:15.128045+00:00'.
 DUMP_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX"
 
+RECORD_START = '{"complaint_id"'
+
 
 def _offset_text(ts, offset: str):
     """Timestamp text at a fixed offset such as '+05:30' (same instant, other wall clock)."""
@@ -64,18 +66,31 @@ def write_json_dump(complaint: DataFrame, path: str, rows_per_file: int = 50_000
     arrays.repartition("part").write.partitionBy("part").text(path)
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The text of dump files, cut where each record starts.
+
+    Quotes inside JSON text are escaped, so ``RECORD_START`` occurs nowhere else, whatever brackets a description holds. Spark
+    can therefore give byte ranges of one long line to several tasks.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", RECORD_START).text(path)
+    end = F.col("value").rlike
+    kind = (F.when(end(r"^\s*\[\s*$"), "opened").when(end(r"^\s*\[\s*\]\s*$"), "empty")
+            .when(end(r"\}\s*,\s*$"), "record").when(end(r"\}\s*\]\s*$"), "last").otherwise("malformed"))
+    return text.select("value", F.input_file_name().alias("file"), kind.alias("kind"))
+
+
 def read_json_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump files (one JSON array per file) into the typed complaint table.
+    """Read dump files (one JSON array of complaints per file, complaint_id first) into the typed complaint table.
 
-    Offsets in timestamp text are honoured (the same instant is stored), JSON
-    nulls stay null, and a malformed file fails the read instead of being dropped.
+    Offsets in timestamp text are honoured (the same instant is stored), JSON nulls stay null, and a malformed or
+    truncated file fails the read instead of being dropped. A file is read by as many tasks as its size asks for.
     """
-    df = (
-        spark.read.schema(SCHEMAS["complaint"])
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", DUMP_TIMESTAMP_FORMAT)
-        .option("recursiveFileLookup", True)
-        .json(path)
-    )
-    return df.select(*SCHEMAS["complaint"].fieldNames())
+    pieces = _pieces(spark, path)
+    number = lambda kind: F.count_if(F.col("kind") == kind)
+    whole = (number("malformed") == 0) & (number("opened") == number("last")) & (number("opened") + number("empty") == 1)
+    broken = pieces.groupBy("file").agg(whole.alias("whole")).where(~F.col("whole")).select(F.min("file")).scalar()
+    sound = F.when(broken.isNotNull(), F.raise_error(F.concat(F.lit("not one JSON array of complaints: "), broken)).cast("boolean"))
+    records = pieces.where(F.coalesce(sound, F.lit(True)) & F.col("kind").isin("record", "last"))
+    text = F.concat(F.lit(RECORD_START), F.regexp_replace("value", r"\s*[,\]]\s*$", ""))
+    options = {"mode": "FAILFAST", "timestampFormat": DUMP_TIMESTAMP_FORMAT}
+    return records.select(F.from_json(text, SCHEMAS["complaint"], options).alias("r")).select("r.*")
