@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +41,20 @@ def publish_outcome(outcome: Outcome, out_dir: str) -> None:
     """Write an operator's result, its quarantine and its new table versions below ``out_dir``.
 
     Layout: ``result.parquet``, ``quarantine.parquet`` and ``tables/<name>.parquet``.
-    ``out_dir`` must be a new folder: nothing is written over the inputs.
+    ``out_dir`` must be a new folder: nothing is written over the inputs. The result is kept on the executors' disks
+    until all is written, so the tables that build on it don't work it out again.
     """
     import os
 
-    outcome.result.write.mode("errorifexists").parquet(os.path.join(out_dir, "result.parquet"))
-    if outcome.rejected is not None:
-        outcome.rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine.parquet"))
-    for name, df in outcome.tables.items():
-        df.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", f"{name}.parquet"))
+    result = outcome.result.persist(StorageLevel.DISK_ONLY)
+    try:
+        result.write.mode("errorifexists").parquet(os.path.join(out_dir, "result.parquet"))
+        if outcome.rejected is not None:
+            outcome.rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine.parquet"))
+        for name, df in outcome.tables.items():
+            df.write.mode("errorifexists").parquet(os.path.join(out_dir, "tables", f"{name}.parquet"))
+    finally:
+        result.unpersist()
 
 
 def update_by_key(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
