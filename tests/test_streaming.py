@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from wardline import jobs
 from wardline.operators import dispatch, intake, lifecycle, outbox
 from wardline.operators.lifecycle import TRANSITION_COLUMNS
+from wardline.schema import SCHEMAS
 from wardline.streaming import common
 from wardline.streaming import dispatch as sd
 from wardline.streaming import intake as si
@@ -157,3 +159,19 @@ def test_stream_intake_with_a_dedupe_horizon(spark, sf001, arrivals):
     out = _run_twice(spark, arrivals, lambda s, o, c: si.stream_intake(spark, s, t, o, c, horizon="30 days"))
     got = common.read_sink(spark, out, "complaints")
     assert got.count() == got.select("request_id").distinct().count() == intake.file_complaints(t).result.count()
+
+
+@pytest.mark.parametrize("job,tables", [
+    (jobs.stream_auto_assign, ["api_request"]),
+])
+def test_streams_read_tables_of_part_files(spark, sf0001, scratch, job, tables):
+    for name in SCHEMAS:
+        path = os.path.join(sf0001, f"{name}.parquet")
+        if name not in tables:
+            os.symlink(path, os.path.join(scratch, f"{name}.parquet"))
+            continue
+        table = pq.read_table(path)
+        _split(table, 2, os.path.join(scratch, f"{name}.parquet"), 0, 2)
+    got = job(spark, scratch)
+    assert got.count() > 0
+    assert _sorted(got, got.columns) == _sorted(job(spark, sf0001), got.columns)
