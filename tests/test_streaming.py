@@ -164,6 +164,7 @@ def test_stream_intake_with_a_dedupe_horizon(spark, sf001, arrivals):
 @pytest.mark.parametrize("job,tables", [
     (jobs.stream_auto_assign, ["api_request"]),
     (jobs.stream_intake, ["api_request"]),
+    (jobs.stream_lifecycle, ["api_request", "complaint"]),
 ])
 def test_streams_read_tables_of_part_files(spark, sf0001, scratch, job, tables):
     for name in SCHEMAS:
