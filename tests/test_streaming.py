@@ -167,6 +167,7 @@ def test_stream_intake_with_a_dedupe_horizon(spark, sf001, arrivals):
     (jobs.stream_lifecycle, ["api_request", "complaint"]),
     (jobs.stream_mark_sent, ["notification", "mail_event"]),
     (jobs.stream_outbox, ["notification"]),
+    (jobs.stream_ward_counts, ["api_request", "complaint"]),
 ])
 def test_streams_read_tables_of_part_files(spark, sf0001, scratch, job, tables):
     for name in SCHEMAS:
