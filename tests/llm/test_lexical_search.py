@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
+from glob import glob
 
+import pyarrow.parquet as pq
 import pytest
 
 import wardline.llm.lexical_search as lexical_search
 from tests.llm.conftest import prose
+from wardline.session import checkpoint_root
 
 
 def terms(text: str | None) -> list[str]:
@@ -56,3 +60,15 @@ def test_empty_tables(spark, docs, no_docs):
     queries = spark.createDataFrame([("q", "river")], "item_id string, text string")
     assert lexical_search.best_documents(no_docs, queries).count() == 0
     assert lexical_search.best_documents(docs, queries.limit(0)).count() == 0
+
+
+def test_a_reader_holds_one_segment_at_a_time(spark, docs, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", 100)
+    pattern = os.path.join(checkpoint_root(spark).removeprefix("file:"), "index-*")
+    before = set(glob(pattern))
+    queries = spark.createDataFrame([("q", "river")], "item_id string, text string")
+    lexical_search.best_documents(docs.coalesce(1), queries).count()
+    (index,) = set(glob(pattern)) - before
+    files = [pq.ParquetFile(f).metadata for f in glob(os.path.join(index, "*.parquet"))]
+    assert max(m.num_rows for m in files) > 1
+    assert all(m.row_group(i).num_rows == 1 for m in files for i in range(m.num_row_groups))

@@ -18,8 +18,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def write_once(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
+def write_once(df: DataFrame, label: str, **options: str | int) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder, with these options of the Parquet writer, and read it back.
 
     Later steps then read finished files: nothing is computed twice, and a lost
     executor costs no more than the tasks it was running.
@@ -27,7 +27,7 @@ def write_once(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -169,7 +169,8 @@ def best_documents(docs: DataFrame, queries: DataFrame, best: int = BEST, block_
     of a document are ranked one by one, and repeated rows of a query are one query.
     """
     spark = docs.sparkSession
-    index = write_once(build_index(docs), "index")
+    # A reader holds a row group at a time, so each segment is one.
+    index = write_once(build_index(docs), "index", **{"parquet.block.row.count.limit": 1})
     totals = index.select(F.size(F.filter("lengths", lambda n: n > 0)).alias("n"),
                           F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("length"))
     documents, length = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("length"), F.lit(0))).first()
