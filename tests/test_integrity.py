@@ -91,3 +91,9 @@ def test_orphans_are_counted_and_quarantined_on_every_edge(spark, sf0001):
         assert (r.rows_checked, r.orphan_rows) == (old.rows_checked + 1, old.orphan_rows + 1), r
         kept = out.tables[f"orphans/{r.child_table}.{r.child_column}"]
         assert kept.where(F.col(r.child_column) == -5).count() == 1 and kept.count() == r.orphan_rows
+
+
+def test_whole_rows_are_not_shuffled_to_be_checked(spark, sf0001):
+    complaint = G.load_snapshot(spark, sf0001).tables["complaint"]
+    plan = complaint._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" in plan.lower() and "hashpartitioning" not in plan

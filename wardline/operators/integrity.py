@@ -11,7 +11,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from wardline.schema import (
     ENUM_COLUMNS, FOREIGN_KEYS, KEYS, MAX_LENGTH, NOT_NULL, ON_DELETE, REQUIRED_PARENTS, SCHEMAS, SNAPSHOT_TABLES,
     UNIQUE,
 )
+from wardline.session import ensure_checkpoint_dir, scratch_path
 from wardline.tables import Tables, write_table
 
 # Order in which tables are validated: every required parent comes first.
@@ -62,6 +62,18 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def _stored(values: DataFrame) -> DataFrame:
+    """Values that break a check, written and read back.
+
+    They are few in most snapshots. Once they are files, the planner knows their size and sends them to the
+    rows of the table, where it would otherwise shuffle whole rows to them.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    path = scratch_path(values.sparkSession, "integrity")
+    values.write.parquet(path)
+    return values.sparkSession.read.schema(values.schema).parquet(path)
+
+
 def _flag_repeats(df: DataFrame, col: str, reason: str) -> DataFrame:
     """Set ``reason`` on still-valid rows whose ``col`` value appeared earlier in file order.
 
@@ -69,9 +81,13 @@ def _flag_repeats(df: DataFrame, col: str, reason: str) -> DataFrame:
     value repeated across many rows does not gather in one task.
     """
     live = F.col("reason").isNull() & F.col(col).isNotNull()
-    first = df.where(live).groupBy(col).agg(F.min(F.struct(*ORDER_COLS)).alias("_first"))
+    repeated = _stored(df.where(live).groupBy(col).count().where(F.col("count") > 1).select(col))
+    if repeated.isEmpty():
+        return df
+    first = _stored(df.where(live).join(repeated, col, "left_semi").groupBy(col).agg(F.min(F.struct(*ORDER_COLS)).alias("_first")))
     j = df.join(first, col, "left")
-    later = live & ~((F.col("_file") == F.col("_first._file")) & (F.col("_row") == F.col("_first._row")))
+    later = live & F.col("_first").isNotNull() & ~(
+        (F.col("_file") == F.col("_first._file")) & (F.col("_row") == F.col("_first._row")))
     return j.withColumn("reason", F.when(later, F.lit(reason)).otherwise(F.col("reason"))).drop("_first")
 
 
@@ -85,12 +101,12 @@ def validate_table(name: str, df: DataFrame, accepted: dict[str, DataFrame]) ->
     for col in UNIQUE.get(name, ()):
         tagged = _flag_repeats(tagged, col, f"duplicate_{col}")
     for col, parent in REQUIRED_PARENTS.get(name, ()):
-        keys = accepted[parent].select(F.col(KEYS[parent]).alias(f"_pk_{col}")).distinct().withColumn(
-            f"_ok_{col}", F.lit(True))
-        tagged = tagged.join(keys, F.col(col) == F.col(f"_pk_{col}"), "left")
-        missing = F.col("reason").isNull() & F.col(f"_ok_{col}").isNull()
-        tagged = tagged.withColumn("reason", F.when(missing, F.lit(f"missing_{parent}")).otherwise(F.col("reason")))
-        tagged = tagged.drop(f"_pk_{col}", f"_ok_{col}")
+        live = F.col("reason").isNull()
+        keys = accepted[parent].select(F.col(KEYS[parent]).alias(col))
+        lost = _stored(tagged.where(live & F.col(col).isNotNull()).select(col).distinct().join(keys, col, "left_anti"))
+        tagged = tagged.join(lost.withColumn("_lost", F.lit(True)), col, "left")
+        missing = live & (F.col(col).isNull() | F.col("_lost").isNotNull())
+        tagged = tagged.withColumn("reason", F.when(missing, F.lit(f"missing_{parent}")).otherwise(F.col("reason"))).drop("_lost")
     return tagged.select(*SCHEMAS[name].fieldNames(), *ORDER_COLS, "reason")
 
 
@@ -113,13 +129,10 @@ def load_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None)
         tagged = validate_table(name, read_with_order(spark, folder, name), accepted)
         if out_dir is None:
             return name, tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-        # One validation pass feeds both outputs; the copy is released after the writes.
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         ok_path = os.path.join(out_dir, f"{name}.parquet")
         bad_path = os.path.join(out_dir, "quarantine", f"{name}.parquet")
         write_table(tagged.where(F.col("reason").isNull()).drop("reason", *ORDER_COLS), ok_path, name)
         tagged.where(F.col("reason").isNotNull()).write.parquet(bad_path)
-        tagged.unpersist()
         return name, spark.read.parquet(ok_path), spark.read.parquet(bad_path)
 
     # Tables of one dependency level are independent; their jobs run side by side.
