@@ -157,3 +157,10 @@ def test_nearest_worker_far_from_a_dense_ward(spark):
     every = points.join(cands, "ward_id").groupBy("pid").agg(F.min(D.great_circle_km(
         F.col("lat"), F.col("lon"), F.col("wlat"), F.col("wlon"))).alias("d"))
     assert got == {r.pid: r.d for r in every.collect()} and set(got) == {1, 2, 3}
+
+
+def test_nearest_worker_compares_sites_within_a_row(spark):
+    """Two places given under one id are judged apart, since nothing is gathered by id."""
+    cands = spark.createDataFrame([(1, "a", 1, 18.5, 73.8), (2, "b", 1, 18.6, 73.9)], "worker_id long, name string, ward_id long, wlat double, wlon double")
+    points = spark.createDataFrame([(7, 1, 18.501, 73.801), (7, 1, 18.601, 73.901)], "pid long, ward_id long, lat double, lon double")
+    assert sorted(r.worker_id for r in D.nearest_among(points, cands).collect()) == [1, 2]

@@ -111,14 +111,14 @@ def nearest_among(points: DataFrame, cands: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(points.sparkSession)
     sites = _sites(cands)
     stats = _grid_stats(sites)
-    todo = points.join(stats, "ward_id")
+    todo = points.where(F.col("pid").isNotNull()).join(stats, "ward_id")
     site_grid = sites.join(stats, "ward_id")
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     results: list[DataFrame] = []
     pending: DataFrame | None = None
     for level in itertools.count():
         scale = float(4**level)
-        cur = todo if pending is None else todo.join(pending, "pid", "left_semi")
+        cur = todo if pending is None else pending.join(stats, "ward_id")
         cell = F.col("cell0") * F.lit(scale)
         final = cell >= F.lit(TOP_CELL_DEGREES)
         p = cur.select(
@@ -130,29 +130,26 @@ def nearest_among(points: DataFrame, cands: DataFrame) -> DataFrame:
         s = site_grid.select(
             "ward_id", "worker_id", "name", "wlat", "wlon",
             F.floor(F.col("wlat") / cell).alias("si"), F.floor(_rotated(F.col("wlon")) / cell).alias("sj"),
-        ).withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets)).select(
-            "ward_id", "worker_id", "name", "wlat", "wlon",
-            (F.col("si") + F.col("di")).alias("ci"), (F.col("sj") + F.col("dj")).alias("cj"),
-        )
-        pairs = p.select("pid", "ward_id", "lat", "lon", "ci", "cj").join(s, ["ward_id", "ci", "cj"])
-        dist = great_circle_km(F.col("lat"), F.col("lon"), F.col("wlat"), F.col("wlon"))
-        best = pairs.groupBy("pid").agg(F.min(F.struct(dist.alias("d"), "worker_id", "name")).alias("b"))
-        judged = best.join(p.select("pid", "lat", "cell", "final", "cj"), "pid")
+        ).withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets)).groupBy(
+            "ward_id", (F.col("si") + F.col("di")).alias("ci"), (F.col("sj") + F.col("dj")).alias("cj"),
+        ).agg(F.collect_list(F.struct("wlat", "wlon", "worker_id", "name")).alias("around"))
+        # The distances to a cell's sites are compared within the complaint's row: no pair is ever a row of its own.
+        nearest = F.array_min(F.transform("around", lambda w: F.struct(
+            great_circle_km(F.col("lat"), F.col("lon"), w.wlat, w.wlon).alias("d"), w.worker_id.alias("worker_id"), w["name"].alias("name"))))
+        judged = p.join(s, ["ward_id", "ci", "cj"], "left").withColumn("b", nearest)
         crosses = ((F.col("cj") - F.lit(1)) * F.col("cell") < F.lit(-180.0)) | (
             (F.col("cj") + F.lit(2)) * F.col("cell") > F.lit(180.0))
         settled = F.col("final") | (~crosses & (F.col("b.d") < _settle_bound_km(F.col("lat"), F.col("cell")) - F.lit(SETTLE_MARGIN_KM)))
         # Each level is written once: its settled rows feed the result and the rest
         # the next level, and the next plan starts from stored rows.
-        judged = judged.withColumn("_ok", settled).select("pid", "b", "_ok").checkpoint(eager=True)
+        ok = F.coalesce(F.col("b").isNotNull() & settled, F.lit(False))
+        judged = judged.withColumn("_ok", ok).select("pid", "ward_id", "lat", "lon", "b", "_ok").checkpoint(eager=True)
         results.append(judged.where("_ok").select("pid", "b.worker_id", "b.name", F.col("b.d").alias("distance_km")))
-        left = judged.where(~F.col("_ok")).select("pid")
-        unmatched = cur.select("pid").join(judged.select("pid"), "pid", "left_anti")
-        left = left.unionByName(unmatched)
-        if left.limit(1).count() == 0:
+        pending = judged.where(~F.col("_ok")).select("pid", "ward_id", "lat", "lon")
+        if pending.isEmpty():
             break
         if scale * 1e-4 >= TOP_CELL_DEGREES:
             break  # every ward's cell held the whole globe, so what is left has no coordinates
-        pending = left.checkpoint(eager=True)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
