@@ -74,6 +74,15 @@ def test_sites_equal_the_sequential_rule(spark):
     assert repair_sites(tables(spark)).count() == 0
 
 
+def test_a_street_reported_from_end_to_end_needs_few_rounds(spark):
+    # 80 complaints, each 20 m from the one before, so every site depends on all that were filed earlier.
+    rows = [complaint(i, lat=18.5, lon=73.8 + i * 20 / 105_450, filed=T0 + timedelta(hours=i)) for i in range(1, 81)]
+    spark.sparkContext.setJobGroup("street", "repair sites of one street")
+    got = {r.complaint_id: r.site_id for r in repair_sites(tables(spark, complaint=rows)).collect()}
+    assert got == {i: i - (i + 1) % 2 for i in range(1, 81)}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("street")) < 60
+
+
 def test_cells_around_a_place_hold_all_near_places(spark):
     rng = random.Random(9)
     pairs = []

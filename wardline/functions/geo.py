@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import pi
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
@@ -65,3 +65,12 @@ def cells_within(lat: Column, lon: Column, radius_m: float, side_m: float) -> Co
                            lambda col: F.struct(row.alias("row"), F.pmod(col, count).alias("col")))
 
     return F.flatten(F.transform(rows, in_row))
+
+
+def in_tiles(places: DataFrame, lat: Column, lon: Column, side_m: float, margin_m: float) -> DataFrame:
+    """Copy every place to each ``tile`` (a grid cell of ``side_m``) within ``margin_m``; ``own`` marks the tile it lies in.
+
+    A group of one tile then sees everything around its own places, and nothing else has to be compared.
+    """
+    tiles = places.withColumn("tile", F.explode(cells_within(lat, lon, margin_m, side_m)))
+    return tiles.withColumn("own", F.col("tile") == grid_cell(lat, lon, side_m))
