@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.test_history import T0, complaint, metres, tables
+from wardline.operators import misfiled
 from wardline.operators.misfiled import misfiled_wards
 from wardline.operators.returns import FAILED_REPAIRS_SQL, failed_repairs
 from wardline.operators.routes import worker_routes
@@ -53,6 +54,13 @@ def test_returns_equal_sql(spark, sf0001):
     assert_same(failed_repairs(Tables.read(spark, sf0001)), duck(sf0001, FAILED_REPAIRS_SQL), key=["complaint_id"])
 
 
+def test_returns_at_quiet_spots_need_no_running_counts(spark):
+    rows = [complaint(1, status="resolved", lat=18.5, lon=73.8, resolved=T0), complaint(2, lat=18.5001, lon=73.8, filed=T0 + timedelta(days=3))]
+    found = failed_repairs(tables(spark, complaint=rows))
+    assert [tuple(r) for r in found.collect()] == [(1, None, 1, 2, 3)]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def misfiled_one_by_one(rows, k, votes):
     rows = [r for r in rows if placed(r)]
     out = set()
@@ -80,6 +88,19 @@ def test_misfiled_wards_equal_a_search_of_all_pairs(spark):
     assert {tuple(r) for r in misfiled_wards(tables(spark, complaint=rows)).collect()} == expected
 
 
+def test_most_neighbours_are_found_within_tiles(spark, monkeypatch):
+    rng, alone, search = random.Random(8), [], misfiled.nearest_of_spots
+
+    def counted(places, spots, *args):
+        alone.append(spots.count())
+        return search(places, spots, *args)
+
+    monkeypatch.setattr(misfiled, "nearest_of_spots", counted)
+    rows = [complaint(i, ward=rng.choice([1] * 9 + [2]), lat=18.5 + rng.random() / 50, lon=73.8 + rng.random() / 50) for i in range(1, 1501)]
+    assert {tuple(r) for r in misfiled_wards(tables(spark, complaint=rows)).collect()} == misfiled_one_by_one(rows, 15, 12)
+    assert sum(alone) < 500
+
+
 def test_few_complaints_are_never_misfiled(spark):
     rows = [complaint(i, ward=1 if i == 1 else 2, lat=18.5, lon=73.8) for i in range(1, 17)]
     assert misfiled_wards(tables(spark, complaint=rows[:15])).count() == 0

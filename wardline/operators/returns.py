@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.geo import cells_within, grid_cell, has_place, short_distance_m
 from wardline.functions.ids import value_bounds, with_range
+from wardline.session import ensure_checkpoint_dir
 from wardline.tables import Tables
 
 RADIUS_M = 25.0
@@ -14,17 +15,43 @@ DAYS = 90
 DAY_MICROS = 86_400_000_000
 SPOT = ["damage_type", "latitude", "longitude"]
 LAST_ID = 2**63 - 1
+# Complaints at one spot that are still compared one by one.
+BUSY = 50
 
 
 def near_spots(filings: DataFrame, repairs: DataFrame, radius_m: float) -> DataFrame:
-    """For every spot with a repair, the spots of the same damage within ``radius_m`` (``near``), with their first and last filing."""
+    """Each repair with every spot of ``filings`` (``near``) of the same damage within ``radius_m``, with the spot's first and last filing.
+
+    The few spots are copied to the cells around them, not the many repairs.
+    """
     spots = filings.groupBy(*SPOT).agg(F.min("filed_at").alias("first"), F.max("filed_at").alias("last")).select(
-        "damage_type", grid_cell(F.col("latitude"), F.col("longitude"), radius_m).alias("cell"),
+        "damage_type", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius_m, radius_m)).alias("cell"),
         F.struct("latitude", "longitude").alias("near"), "first", "last")
-    asked = repairs.select(*SPOT).distinct().withColumn(
-        "cell", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius_m, radius_m)))
-    millimetres = F.round(1000 * short_distance_m(F.col("latitude"), F.col("longitude"), F.col("near.latitude"), F.col("near.longitude")))
-    return asked.join(spots, ["damage_type", "cell"]).where(millimetres <= 1000 * radius_m).drop("cell")
+    asked = repairs.withColumn("cell", grid_cell(F.col("latitude"), F.col("longitude"), radius_m))
+    return asked.join(spots, ["damage_type", "cell"]).where(_within(radius_m, F.col("near.latitude"), F.col("near.longitude"))).drop("cell")
+
+
+def _within(radius_m: float, lat: Column, lon: Column) -> Column:
+    return F.round(1000 * short_distance_m(F.col("latitude"), F.col("longitude"), lat, lon)) <= 1000 * radius_m
+
+
+def single_returns(filings: DataFrame, repairs: DataFrame, radius_m: float, days: int) -> DataFrame:
+    """The returns of each repair among ``filings``, compared one by one: repair, counted and the first one (next).
+
+    Only complaints of about the same place and time meet: both are cut into cells of a few radii and periods of ``days``.
+    """
+    period = days * DAY_MICROS
+    side = 4 * radius_m
+    asked = repairs.withColumn("cell", F.explode(cells_within(F.col("latitude"), F.col("longitude"), radius_m, side))).withColumn(
+        "period", F.explode(F.sequence(F.floor(F.unix_micros("resolved_at") / period), F.floor(F.unix_micros("end") / period))))
+    filed = filings.select("damage_type", grid_cell(F.col("latitude"), F.col("longitude"), side).alias("cell"),
+                           F.floor(F.unix_micros("filed_at") / period).alias("period"), F.col("latitude").alias("lat"),
+                           F.col("longitude").alias("lon"), F.struct(F.col("filed_at").alias("time"), F.col("complaint_id").alias("id")).alias("next"))
+    in_time = (F.col("next.time") > F.col("resolved_at")) & (F.col("next.time") <= F.col("end"))
+    pairs = asked.join(filed, ["damage_type", "cell", "period"]).where(
+        in_time & (F.col("next.id") != F.col("complaint_id")) & _within(radius_m, F.col("lat"), F.col("lon")))
+    return pairs.groupBy(F.struct("complaint_id", "worker_id", "resolved_at").alias("repair")).agg(
+        F.count("*").alias("counted"), F.min("next").alias("next"))
 
 
 def count_until(rows: DataFrame, bounds) -> DataFrame:
@@ -50,17 +77,12 @@ def count_until(rows: DataFrame, bounds) -> DataFrame:
         "until": F.col("until") + F.col("_before"), "next": F.coalesce("next", "_then")}).drop("_range", "_before", "_then")
 
 
-def failed_repairs(t: Tables, radius_m: float = RADIUS_M, days: int = DAYS) -> DataFrame:
-    """Resolved complaints whose damage was reported again within ``days`` and ``radius_m``, with the number of such returns.
+def counted_returns(filings: DataFrame, repairs: DataFrame, radius_m: float, bounds) -> DataFrame:
+    """The same as :func:`single_returns`, for spots with very many ``filings``.
 
-    Returns are counted as the difference of two running counts at each spot nearby, so a spot with very many
-    repairs and reports costs a few rows a repair, not a row for each pair. Complaints without a location are left out.
+    Returns are counted as the difference of two running counts at each spot nearby, which costs a few rows a repair and
+    spot, not a row for each pair.
     """
-    located = t.complaint.where(has_place(F.col("latitude"), F.col("longitude")))
-    filings = located.select(*SPOT, "filed_at", "complaint_id")
-    repairs = located.where((F.col("status") == "resolved") & F.col("resolved_at").isNotNull()).select(
-        *SPOT, "complaint_id", "worker_id", "filed_at", "resolved_at",
-        F.timestamp_micros(F.unix_micros("resolved_at") + F.lit(days * DAY_MICROS)).alias("end"))
     # A complaint filed after its own resolution isn't its own return.
     own = (F.col("filed_at") > F.col("resolved_at")) & (F.col("filed_at") <= F.col("end"))
     here = F.col("near") == F.struct("latitude", "longitude")
@@ -69,19 +91,43 @@ def failed_repairs(t: Tables, radius_m: float = RADIUS_M, days: int = DAYS) -> D
         return F.struct(F.struct(F.col(time).alias("time"), id_.cast("long").alias("id")).alias("at"), F.lit(sign).alias("sign"))
 
     moments = F.array(moment("resolved_at", F.lit(LAST_ID), -1), moment("end", F.lit(LAST_ID), 1))
-    asked = repairs.join(near_spots(filings, repairs, radius_m), SPOT).where(
+    asked = near_spots(filings, repairs, radius_m).where(
         (F.col("first") <= F.col("end")) & (F.col("last") > F.col("resolved_at"))
     ).withColumn("m", F.explode(F.when(own & here, F.array_append(moments, moment("filed_at", F.col("complaint_id"), 0))).otherwise(moments)))
     place = F.struct(F.col("filed_at").alias("time"), F.col("complaint_id").alias("id"))
-    repair = F.struct("complaint_id", "worker_id", "resolved_at", "end", own.cast("int").alias("own"))
+    repair = F.struct("complaint_id", "worker_id", "resolved_at", "end", (own & here).cast("int").alias("own"))
     rows = asked.select("damage_type", "near.latitude", "near.longitude", "m.at", "m.sign", repair.alias("repair")).unionByName(
         filings.select(*SPOT, place.alias("at"), place.alias("filing")), allowMissingColumns=True)
-    found = count_until(rows, value_bounds(t.complaint, "filed_at")).where(F.col("repair").isNotNull())
+    found = count_until(rows, bounds).where(F.col("repair").isNotNull())
     is_return = (F.col("next.id") != F.col("repair.complaint_id")) & (F.col("next.time") <= F.col("repair.end")) & (F.col("sign") < 1)
-    per_repair = found.groupBy("repair").agg(F.sum(F.col("sign") * F.col("until")).alias("counted"), F.min(F.when(is_return, F.col("next"))).alias("next"))
+    # The moment of its end stands once for each spot, so a repair's own filing is taken off once.
+    less = F.when(F.col("sign") == 1, F.col("repair.own")).otherwise(0)
+    return found.groupBy(F.struct("repair.complaint_id", "repair.worker_id", "repair.resolved_at").alias("repair")).agg(
+        F.sum(F.col("sign") * F.col("until") - less).alias("counted"), F.min(F.when(is_return, F.col("next"))).alias("next"))
+
+
+def failed_repairs(t: Tables, radius_m: float = RADIUS_M, days: int = DAYS) -> DataFrame:
+    """Resolved complaints whose damage was reported again within ``days`` and ``radius_m``, with the number of such returns.
+
+    Complaints without a location are left out. Those at spots with more than ``BUSY`` complaints of a damage are counted
+    (:func:`counted_returns`), all others compared one by one.
+    """
+    located = t.complaint.where(has_place(F.col("latitude"), F.col("longitude")))
+    filings = located.select(*SPOT, "filed_at", "complaint_id")
+    repairs = located.where((F.col("status") == "resolved") & F.col("resolved_at").isNotNull()).select(
+        *SPOT, "complaint_id", "worker_id", "filed_at", "resolved_at",
+        F.timestamp_micros(F.unix_micros("resolved_at") + F.lit(days * DAY_MICROS)).alias("end"))
+    ensure_checkpoint_dir(t.spark)
+    busy = filings.groupBy(*SPOT).count().where(F.col("count") > BUSY).select(*SPOT).checkpoint()
+    if busy.isEmpty():
+        found = single_returns(filings, repairs, radius_m, days)
+    else:
+        found = single_returns(filings.join(busy, SPOT, "left_anti"), repairs, radius_m, days).unionByName(
+            counted_returns(filings.join(busy, SPOT), repairs, radius_m, value_bounds(t.complaint, "filed_at")))
+        found = found.groupBy("repair").agg(F.sum("counted").alias("counted"), F.min("next").alias("next"))
     waited = F.unix_micros("next.time") - F.unix_micros("repair.resolved_at")
-    return per_repair.where(F.col("next").isNotNull()).select(
-        "repair.complaint_id", "repair.worker_id", (F.col("counted") - F.col("repair.own")).alias("returns"),
+    return found.where(F.col("next").isNotNull()).select(
+        "repair.complaint_id", "repair.worker_id", F.col("counted").alias("returns"),
         F.col("next.id").alias("next_complaint_id"), F.floor(waited / DAY_MICROS).cast("int").alias("days_until"))
 
 
