@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.conftest import prose
 from tests.llm.test_duplicates import smallest_reachable
+from wardline.llm import similar_sets
 from wardline.llm.similar_sets import least_agreement, may_be_similar, shingles, signature, similar_documents
 
 
@@ -56,6 +57,21 @@ def test_groups_equal_brute_force(spark, docs, rows, crowd):
     assert sorted((tuple(r) for r in got.collect()), key=str) == expected([r[:2] for r in [*rows, *more]], 80)
 
 
+def test_many_failing_links_take_few_rounds(spark, monkeypatch):
+    words, rounds = [f"w{i}" for i in range(300)], []
+
+    def refuse(pairs, *_):
+        rounds.append([tuple(sorted(p)) for p in pairs.select("a", "b").collect()])
+        return pairs.select("a", "b").filter("false")
+
+    monkeypatch.setattr(similar_sets, "_confirm", refuse)
+    texts = [(i, " ".join([*words[:9 * i], f"new{i}", *words[9 * i:]])) for i in range(20)]
+    got = similar_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert got.filter("kept").count() == 20
+    tried = [p for pairs in rounds for p in pairs]
+    assert len(set(tried)) == 190 and len(rounds) <= 5
+
+
 def test_batches_keep_similar_pairs_and_drop_others():
     rng = np.random.default_rng(3)
     kept = {}

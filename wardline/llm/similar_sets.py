@@ -8,7 +8,7 @@ below a chosen chance of missing it. The pairs that remain are confirmed on the
 Groups of copies give no list of all their pairs. Texts with equal sets are one node, and the nodes that meet in a
 band are first compared with one of them. Where that leaves several components, the likeliest pairs between them are
 compared by a larger sketch of their sets, and only one link between two components is passed on to be confirmed. Where
-such a link fails, its band is gone through again without it.
+such a link fails, its band is gone through again without it, and each time more links are confirmed at once.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ MISS = 1e-6
 SKETCH = 512
 # A crowded band value is cut into parts of this many nodes.
 CROWD = 2048
+# How many times more links of a band are confirmed at once each time that one has failed.
+MORE_LINKS = 8
 # Texts compared with one copy of their partner's text.
 TABLE_TEXTS = 1000
 MAX_WORDS = 600_000
@@ -224,11 +226,11 @@ class _Cell:
             found.append(np.stack([a, b, agreed])[:, ~same])
         return np.concatenate(found, axis=1)
 
-    def links(self, percent: int) -> Iterator[tuple[int, int, bool]]:
+    def links(self, percent: int, spare: int) -> Iterator[tuple[int, int, bool]]:
         """Likely pairs that connect all components which likely pairs connect, the likeliest first.
 
         A pair whose sketches leave it just below the limit may yet be similar. It comes with False, and
-        connects nothing here.
+        connects nothing here. So do the first ``spare`` pairs: others are listed beside them, in case they fail.
         """
         a, b, agreed = self.pairs(percent)
         order = np.argsort(-agreed, kind="stable")
@@ -238,10 +240,12 @@ class _Cell:
             for i, j in zip(a[:some].tolist(), b[:some].tolist()):
                 if component[i] != component[j]:
                     possible, probable = compare_sketches(self._sketch(i), self.n[i], self._sketch(j), self.n[j], percent)
-                    if probable:
+                    connects = probable and spare <= 0
+                    if connects:
                         component[component == component[j]] = component[i]
                     if possible:
-                        yield self.node[i], self.node[j], probable
+                        spare -= probable
+                        yield self.node[i], self.node[j], connects
             a, b = a[some:], b[some:]
             apart = component[a] != component[b]
             a, b, some = a[apart], b[apart], 2 * some
@@ -250,11 +254,11 @@ class _Cell:
         return np.frombuffer(self.sketches[row].as_buffer(), np.uint32)
 
 
-def _likely_across(open_bands: DataFrame, percent: int, crowd: int) -> DataFrame:
+def _likely_across(open_bands: DataFrame, percent: int, crowd: int, spare: int) -> DataFrame:
     """Pairs (a, b) to confirm between components, with their band and whether they connect their components there.
 
     ``open_bands`` has a row for every node of every band: band, nth, node, component, n, signature, sketch
-    and tried, the nodes that it has been compared with already.
+    and tried, the nodes that it has been compared with already. The first ``spare`` pairs of a band connect nothing.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +266,7 @@ def _likely_across(open_bands: DataFrame, percent: int, crowd: int) -> DataFrame
             starts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
             bands = table.column("band").to_numpy()
             found = [(*pair, bands[start]) for start, stop in zip(starts, [*starts[1:], len(number)])
-                     for pair in _Cell(table.slice(start, stop - start)).links(percent)]
+                     for pair in _Cell(table.slice(start, stop - start)).links(percent, spare)]
             columns = zip(*found) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
                                              ["a", "b", "connects", "band"])
@@ -331,27 +335,28 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
     stars = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     tried = write_once(_likely_pairs(stars, nodes, percent), "pairs")
     links = write_once(_confirm(tried, texts, percent), "links")
-    bands = shared.select("band", "nth", "node")
-    while True:
-        joined = connected_components(links, "a", "b")
+    joined = write_once(connected_components(links, "a", "b"), "joined")
+    bands, spare = shared.select("band", "nth", "node"), 0
+    while not bands.isEmpty():
         placed = bands.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Where only two nodes meet, their pair was among the stars.
         still_open = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                 F.count("*").alias("nodes")).filter("low <> high and nodes > 2")
+        placed = write_once(placed.join(still_open.select("band"), "band"), "bands")
         others = tried.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("tried"))
-        open_bands = placed.join(still_open.select("band"), "band").join(sketched, "node").join(others, "node", "left")
-        found = write_once(_likely_across(open_bands, percent, crowd), "pairs")
-        pairs = found.select("a", "b").distinct()
-        if pairs.isEmpty():
+        open_bands = placed.join(sketched, "node").join(others, "node", "left")
+        found = write_once(_likely_across(open_bands, percent, crowd, spare), "pairs")
+        if found.isEmpty():
             break
+        pairs = found.select("a", "b").distinct()
         new = write_once(_confirm(pairs, texts, percent), "links")
-        links, tried = links.union(new), tried.union(pairs)
+        if not new.isEmpty():
+            known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            joined = write_once(connected_components(known.union(new), "a", "b"), "joined")
         # A link that fails may have kept other pairs of its band from being tried.
         failed = found.filter("connects").join(new, ["a", "b"], "left_anti").select("band").distinct()
-        bands = write_once(bands.join(failed, "band"), "bands")
-        if bands.isEmpty():
-            joined = connected_components(links, "a", "b")
-            break
+        bands = write_once(placed.select("band", "nth", "node").join(failed, "band"), "bands")
+        tried, spare = tried.union(pairs), max(1, spare) * MORE_LINKS
 
     groups = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
