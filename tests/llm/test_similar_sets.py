@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.llm.conftest import prose
 from tests.llm.test_duplicates import smallest_reachable
 from wardline.llm import similar_sets
 from wardline.llm.similar_sets import least_agreement, may_be_similar, shingles, signature, similar_documents
+from wardline.session import checkpoint_root
 
 
 def word_pairs(text: str | None) -> set:
@@ -72,6 +74,17 @@ def test_many_failing_links_take_few_rounds(spark, monkeypatch):
     assert len(set(tried)) == 190 and len(rounds) <= 5
 
 
+def test_texts_without_a_match_take_little_disk(spark):
+    def kept() -> int:
+        root = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
+
+    before, texts = kept(), [(i, " ".join(f"{w}{i}" for w in "abcdefgh")) for i in range(4000)]
+    got = similar_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
+    assert got.filter("kept").count() == 4000
+    assert kept() - before < 4000 * 500
+
+
 def test_batches_keep_similar_pairs_and_drop_others():
     rng = np.random.default_rng(3)
     kept = {}

@@ -32,6 +32,8 @@ PERCENT = 80
 # 30 bands of 5 hashes miss a pair of 80 % with a probability of 7 in a million.
 BANDS = 30
 BAND_HASHES = 5
+# The low bits of a band's value, which hold its position in the signature.
+NTH = 31
 # Hashes compared before each decision.
 BATCH = 30
 # Chance of giving up a similar pair at one decision.
@@ -78,6 +80,16 @@ def signature(values: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def band_values(signatures: np.ndarray) -> np.ndarray:
+    """The hashed values of the bands of each signature, with the band's position in the low bits."""
+    values = signatures.astype(np.uint64).reshape(len(signatures), BANDS, BAND_HASHES)
+    nth = np.arange(BANDS, dtype=np.uint64)
+    band = np.broadcast_to(nth, (len(signatures), BANDS)).copy()
+    for k in range(BAND_HASHES):
+        band = (band ^ (band >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k]
+    return ((band ^ (band >> np.uint64(31))) & ~np.uint64(NTH) | nth).view(np.int64)
+
+
 def _shingle_sets(texts: pa.Array, known: _WordHashes) -> Iterator[np.ndarray]:
     for text in texts_as_bytes(texts):
         if len(known) > MAX_WORDS:
@@ -87,32 +99,40 @@ def _shingle_sets(texts: pa.Array, known: _WordHashes) -> Iterator[np.ndarray]:
 
 
 def _sign(docs: DataFrame) -> DataFrame:
-    """Every row with its set: row, doc_id, text, n (size of the set), set (a digest of it) and signature."""
+    """Every row with its set: row, doc_id, text, n (size of the set), set (a digest of it) and bands (their values)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in text_slices(batches):
-            signed = [(len(s), blake2b(s, digest_size=16).digest(), signature(s).tobytes() if len(s) else b"")
+            signed = [(len(s), blake2b(s, digest_size=16).digest(), band_values(signature(s)[None]).tobytes() if len(s) else b"")
                       for s in _shingle_sets(batch.column("text"), known)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, zip(*signed))],
-                                             [*batch.schema.names, "n", "set", "signature"])
+                                             [*batch.schema.names, "n", "set", "bands"])
 
     frame = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     doc_id = frame.schema["doc_id"].dataType.simpleString()
-    return (frame.mapInArrow(sign, f"doc_id {doc_id}, text string, n long, set binary, signature binary")
+    return (frame.mapInArrow(sign, f"doc_id {doc_id}, text string, n long, set binary, bands binary")
             .withColumn("row", F.monotonically_increasing_id()))
 
 
 def _with_sketches(rows: DataFrame) -> DataFrame:
-    """Add the least hashes of each text's set as ``sketch``."""
+    """Add short forms of each text's set, which isn't empty, and its least hashes as ``sketch``.
+
+    ``signature`` keeps a byte of each least value: pairs agree a little more often by it, never less. ``marks`` keeps 32 bits
+    of each band. Few texts meet others, so both are worked out again here instead of being stored and moved for all.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in text_slices(batches):
-            least = [(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in _shingle_sets(batch.column("text"), known)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.binary())], [*batch.schema.names, "sketch"])
+            short = [(least.astype(np.uint8).tobytes(), (band_values(least[None]) >> 32).astype(np.int32).tobytes(),
+                      (s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
+                     for s in _shingle_sets(batch.column("text"), known) for least in [signature(s)]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, pa.binary()) for c in zip(*short))],
+                                             [*batch.schema.names, "signature", "marks", "sketch"])
 
-    return rows.mapInArrow(sketch, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", sketch binary")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(sketch, f"{columns}, signature binary, marks binary, sketch binary")
 
 
 @cache
@@ -152,29 +172,31 @@ def compare_sketches(one: np.ndarray, one_n: int, other: np.ndarray, other_n: in
     return both >= least_agreement(seen, percent), 100 * both >= percent * seen
 
 
-def _as_rows(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, len(_FACTORS))
+def _as_rows(column: pa.Array, width: int = len(_FACTORS), kind: type = np.uint8) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
+
 
+def _shared_bands(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The nodes that agree with another in a whole band: band (its value) and node.
 
-def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """The nodes that agree with another in a whole band: band (its values, hashed), nth, node, and the first node there."""
+    Sets are told apart by a hash, so that nothing but band and hash is shuffled, and only once.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _as_rows(batch.column("signature")).astype(np.uint64).reshape(batch.num_rows, BANDS, BAND_HASHES)
-            band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, BANDS)).copy()
-            for k in range(BAND_HASHES):
-                band = (band ^ (band >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(band.ravel().view(np.int64)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows)),
-                 pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["band", "nth", "node"])
+            # Copies of a text in one batch count once.
+            hashed, rows = np.unique(batch.column("hashed").to_numpy(), return_index=True)
+            band = np.frombuffer(b"".join(batch.column("bands").take(pa.array(rows)).to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(band), pa.array(np.repeat(hashed, BANDS))], ["band", "hashed"])
 
-    bands = nodes.select("node", "signature").mapInArrow(cut, "band long, nth int, node long")
-    shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    return bands.join(shared, "band").select("band", "nth", "node", "first")
+    hashed = F.xxhash64("set").alias("hashed")
+    bands = signed.filter("n > 0").select(hashed, "bands").mapInArrow(cut, "band long, hashed long").repartition("band")
+    shared = bands.groupBy("band").agg(F.min("hashed").alias("low"), F.max("hashed").alias("high")).filter("low <> high")
+    met = write_once(bands.join(shared, "band").select("band", "hashed").distinct(), "met")
+    return met.join(sets.select(hashed, "node"), "hashed").select("band", "node")
 
 
-def _likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _likely_pairs(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that stay after all signature batches."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +206,7 @@ def _likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
             yield batch.select(["a", "b"]).take(pa.array(stays))
 
     def end(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("signature").alias(f"{name}_signature"))
+        return sketched.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("signature").alias(f"{name}_signature"))
 
     sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
     return pairs.join(end("a"), "a").join(end("b"), "b").filter(sizes).select(
@@ -196,9 +218,10 @@ class _Cell:
 
     def __init__(self, table: pa.Table):
         table = table.combine_chunks()
-        self.node, self.component, self.n, self.part, self.across, self.nth = (
-            table.column(c).to_numpy() for c in ("node", "component", "n", "part", "across", "nth"))
+        self.node, self.component, self.n, self.part, self.across, self.band = (
+            table.column(c).to_numpy() for c in ("node", "component", "n", "part", "across", "band"))
         self.signatures = _as_rows(table.column("signature"))
+        self.marks = _as_rows(table.column("marks"), BANDS, np.int32)
         self.sketches = table.column("sketch")
         self.tried = table.column("tried")
 
@@ -220,9 +243,8 @@ class _Cell:
             a += first
             stays, agreed = may_be_similar(self.signatures, self.signatures, a, b, percent)
             a, b = a[stays], b[stays]
-            before = int(self.nth[0])
-            equal = self.signatures[a, :before * BAND_HASHES] == self.signatures[b, :before * BAND_HASHES]
-            same = equal.reshape(len(a), before, BAND_HASHES).all(axis=2).any(axis=1)
+            before = int(self.band[0]) & NTH
+            same = (self.marks[a, :before] == self.marks[b, :before]).any(axis=1)
             found.append(np.stack([a, b, agreed])[:, ~same])
         return np.concatenate(found, axis=1)
 
@@ -254,11 +276,11 @@ class _Cell:
         return np.frombuffer(self.sketches[row].as_buffer(), np.uint32)
 
 
-def _likely_across(open_bands: DataFrame, percent: int, crowd: int, spare: int) -> DataFrame:
+def _likely_across(open_bands: DataFrame, sketched: DataFrame, tried: DataFrame, percent: int, crowd: int, spare: int) -> DataFrame:
     """Pairs (a, b) to confirm between components, with their band and whether they connect their components there.
 
-    ``open_bands`` has a row for every node of every band: band, nth, node, component, n, signature, sketch
-    and tried, the nodes that it has been compared with already. The first ``spare`` pairs of a band connect nothing.
+    ``open_bands`` has a row for every node of every band: band, node and component. ``tried`` lists for a node those that it has
+    been compared with already. The first ``spare`` pairs of a band connect nothing.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,8 +293,9 @@ def _likely_across(open_bands: DataFrame, percent: int, crowd: int, spare: int)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
                                              ["a", "b", "connects", "band"])
 
-    dealt = deal_in_cells(open_bands, "band", "node", crowd).select(
-        "cell", "part", "across", "band", "nth", "node", "component", "n", "signature", "sketch", "tried")
+    # Cells are dealt before the sketches join, which are then moved once for each cell.
+    dealt = deal_in_cells(open_bands, "band", "node", crowd).join(sketched, "node").join(tried, "node", "left").select(
+        "cell", "part", "across", "band", "node", "component", "n", "signature", "marks", "sketch", "tried")
     return dealt.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(
         search, "a long, b long, connects boolean, band long")
 
@@ -321,22 +344,22 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
     nothing. Repeated rows are linked, as equal texts are. A row with a null id counts in its group, but a null is never the
     smallest id; a group of null ids has a null component and is kept.
     """
-    signed = write_once(_sign(docs), "signed")
+    signed = write_once(_sign(docs), "signed", compression="zstd")
     sets = signed.filter("n > 0").groupBy("set").agg(F.min("row").alias("node"), F.min("doc_id").alias("least"))
     sets = write_once(sets, "sets")
-    nodes = write_once(signed.join(sets.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "n", "signature"), "nodes")
-    shared = write_once(_shared_bands(nodes), "bands")
+    shared = write_once(_shared_bands(signed, sets), "bands")
 
     # Written first, so that a short list is sent to the texts and not the texts to the list.
     met = write_once(shared.select(F.col("node").alias("row")).distinct(), "met")
-    texts = write_once(_with_sketches(signed.select("row", "n", "text", "signature").join(met, "row")), "texts")
-    sketched = texts.select(F.col("row").alias("node"), "n", "signature", "sketch")
+    texts = write_once(_with_sketches(signed.select("row", "n", "text").join(met, "row")), "texts", compression="zstd")
+    sketched = texts.select(F.col("row").alias("node"), "n", "signature", "marks", "sketch")
 
-    stars = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    tried = write_once(_likely_pairs(stars, nodes, percent), "pairs")
+    firsts = shared.groupBy("band").agg(F.min("node").alias("a"))
+    stars = shared.join(firsts, "band").filter("node <> a").select("a", F.col("node").alias("b")).distinct()
+    tried = write_once(_likely_pairs(stars, sketched, percent), "pairs")
     links = write_once(_confirm(tried, texts, percent), "links")
     joined = write_once(connected_components(links, "a", "b"), "joined")
-    bands, spare = shared.select("band", "nth", "node"), 0
+    bands, spare = shared, 0
     while not bands.isEmpty():
         placed = bands.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Where only two nodes meet, their pair was among the stars.
@@ -344,8 +367,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
                                                 F.count("*").alias("nodes")).filter("low <> high and nodes > 2")
         placed = write_once(placed.join(still_open.select("band"), "band"), "bands")
         others = tried.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("tried"))
-        open_bands = placed.join(sketched, "node").join(others, "node", "left")
-        found = write_once(_likely_across(open_bands, percent, crowd, spare), "pairs")
+        found = write_once(_likely_across(placed, sketched, others, percent, crowd, spare), "pairs")
         if found.isEmpty():
             break
         pairs = found.select("a", "b").distinct()
@@ -355,7 +377,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, crowd: int = CROW
             joined = write_once(connected_components(known.union(new), "a", "b"), "joined")
         # A link that fails may have kept other pairs of its band from being tried.
         failed = found.filter("connects").join(new, ["a", "b"], "left_anti").select("band").distinct()
-        bands = write_once(placed.select("band", "nth", "node").join(failed, "band"), "bands")
+        bands = write_once(placed.select("band", "node").join(failed, "band"), "bands")
         tried, spare = tried.union(pairs), max(1, spare) * MORE_LINKS
 
     groups = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
