@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from wardline.operators import analytics, dispatch, intake, lifecycle
-from wardline.plans import catalog, replay
+from wardline.plans import catalog, replay, timeline
 from wardline.schema import SCHEMAS
 from wardline.tables import Tables
 
@@ -96,6 +96,24 @@ def _service_model(wards, workers, requests):
     return complaint, worker, log, rejected, feedback
 
 
+def test_replay_settles_a_ward_in_few_turns(spark, scratch):
+    # Made-up requests: one worker, given to one complaint after the other as each is resolved.
+    start, rows = datetime(2026, 4, 1, tzinfo=timezone.utc), []
+    for c in range(1, 9):
+        rows += [(2 * c, start, 1, "POST /complaints/{id}/auto-assign", c, None, None, None),
+                 (2 * c + 1, start, 1, "PATCH /complaints/{id}/status", c, '{"status": "resolved", "changed_by": "Officer"}', None, None)]
+    given = {
+        "api_request": rows, "app_user": [(1, "o", "x", "officer", None, None, start)], "ward": [(1, "A", "Pune", None)],
+        "worker": [(1, "w", "1", "road", 1, True, 18.5, 73.0)],
+        "complaint": [(c, 1, 1, None, "d", "pothole", "low", "open", "a", None, 18.5, 73.0, start, None) for c in range(1, 9)],
+    }
+    t = Tables(spark, {n: spark.createDataFrame(given.get(n, []), SCHEMAS[n]) for n in SCHEMAS})
+    out = timeline.replay_timeline(t, scratch)
+    assert {r.complaint_id: r.worker_id for r in out.tables["complaint"].collect()} == {c: 1 for c in range(1, 9)}
+    assert out.rejected.count() == 0
+    assert len([f for f in os.listdir(scratch) if f.startswith("assigned-")]) <= 2
+
+
 def test_replay_applies_kinds_in_request_order(spark, scratch):
     rng = random.Random(4)
     start = datetime(2026, 4, 1, tzinfo=timezone.utc)

@@ -287,37 +287,51 @@ def _make_dispatch():
         return greedy_assign(commands, workers)
 
     def replay_wards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Step through rows sorted by ward and seq, each ward's workers first (see ``WARD_EVENTS``)."""
-        ward_id, hired, ward = None, [], None
+        """Step through rows sorted by ward and seq, each ward's workers and complaints first (see ``WARD_EVENTS``)."""
+        ward_id, hired, ward, complaints = None, [], None, {}
         for batch in batches:
             out = []
-            for e in batch.to_pylist():
-                if e["ward_id"] != ward_id:
-                    ward_id, hired, ward = e["ward_id"], [], None
-                if e["kind"] == WORKER:
-                    hired.append((e["worker_id"], math.nan if e["lat"] is None else e["lat"],
-                                  math.nan if e["lon"] is None else e["lon"], e["free"]))
+            for its_ward, seq, kind, complaint, worker, lat, lon, free, status in zip(*(c.to_pylist() for c in batch.columns)):
+                if its_ward != ward_id:
+                    ward_id, hired, ward, complaints = its_ward, [], None, {}
+                if kind == WORKER:
+                    hired.append((worker, math.nan if lat is None else lat, math.nan if lon is None else lon, free))
+                    continue
+                if kind == COMPLAINT:
+                    complaints[complaint] = status, worker
                     continue
                 if ward is None:
                     ward = roster(*(zip(*hired) if hired else ([], [], [], [])))
                     row = {w: i for i, w in enumerate(ward["id"].tolist())}
-                pick = nearest(ward, e["lat"], e["lon"]) if e["kind"] == NEAREST else row.get(e["worker_id"], -1)
+                old_status, holds = complaints.get(complaint, (None, None))
+                if kind == ELSEWHERE:
+                    complaints[complaint] = status or old_status, worker
+                    continue
+                if kind == STATUS:
+                    complaints[complaint] = status, holds
+                    if status == old_status or status != "resolved":
+                        continue
+                    worker = holds
+                pick = nearest(ward, lat, lon) if kind == NEAREST else row.get(worker, -1)
                 if pick < 0:
                     continue
-                if e["kind"] == FREED:
+                if kind in (FREED, STATUS):
                     ward["free"][pick] = True
                 elif ward["free"][pick]:
                     ward["free"][pick] = False
-                    out.append({"seq": e["seq"], "complaint_id": e["complaint_id"], "worker_id": int(ward["id"][pick])})
+                    worker = int(ward["id"][pick])
+                    complaints[complaint] = "in_progress" if kind == NEAREST else old_status, worker
+                    out.append({"seq": seq, "complaint_id": complaint, "worker_id": worker})
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema([(c, pa.int64()) for c in ("seq", "complaint_id", "worker_id")]))
 
     return greedy_assign, per_ward, replay_wards
 
 
 # What can happen in a ward: a worker it has at the start, a worker who becomes available, a
-# request for a certain worker and one for the nearest.
-WORKER, FREED, CHOSEN, NEAREST = range(4)
-WARD_EVENTS = ("ward_id", "seq", "kind", "complaint_id", "worker_id", "lat", "lon", "free")
+# request for a certain worker and one for the nearest; a complaint as it is at the start, with its status and
+# worker, a request to change its status, and a worker of another ward given to it.
+WORKER, FREED, CHOSEN, NEAREST, COMPLAINT, STATUS, ELSEWHERE = range(7)
+WARD_EVENTS = ("ward_id", "seq", "kind", "complaint_id", "worker_id", "lat", "lon", "free", "status")
 
 greedy_assign, _greedy_group, _replay_wards = _make_dispatch()
 
@@ -326,8 +340,9 @@ def assign_in_order(events: DataFrame) -> DataFrame:
     """The requests that get a worker, with that worker: seq, complaint_id and worker_id.
 
     ``events`` has the columns ``WARD_EVENTS``; the ward is that of the worker, or of the complaint for a
-    request for the nearest one. A ward's events are sequential by nature and pass through one
-    task as a stream, which holds no more than the ward's workers.
+    request for the nearest one. Resolving a complaint frees the worker it has at that moment. A ward's events are
+    sequential by nature and pass through one task as a stream, which holds no more than the ward's workers and the status and worker of its
+    complaints.
     """
     return (events.select(*WARD_EVENTS).repartition("ward_id").sortWithinPartitions("ward_id", "seq")
             .mapInArrow(_replay_wards, GREEDY_SCHEMA))

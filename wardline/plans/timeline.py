@@ -2,17 +2,19 @@
 
 The three depend on each other: resolving a complaint frees the worker it had at that
 moment, a freed worker can be assigned again, and automatic assignment moves its
-complaint to 'in progress'. Which worker a request gets follows from who was freed before
-it, and who was freed follows from earlier assignments. So both are computed in
-turns, each as a distributed job, until a turn changes nothing. Every event depends on earlier
-ones alone, so each turn settles at least the first event that was still wrong, and
-the result is that of applying the requests one by one.
+complaint to 'in progress'. Each ward steps through its own requests, and through the status changes of
+the complaints that may have one of its workers, so whatever follows from events of the ward is settled at once. Only
+where a complaint gets workers of several wards must one ward know what another has done. So the
+wards are computed in turns, each as a distributed job with the other wards' assignments of the turn before, until
+those no longer change. Every event depends on earlier ones alone, so each turn settles at least the first
+event that was still wrong, and the result is that of applying the requests one by one.
 """
 
 from __future__ import annotations
 
 import itertools
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,38 +64,55 @@ def replay_timeline(t: Tables, folder: str, hired: DataFrame | None = None) -> O
     joined = (hired if hired is not None else spark.createDataFrame([], "worker_id long, seq long")).select("worker_id", "seq")
     late = joined.select("worker_id", F.lit(True).alias("_late"))
     ward = F.coalesce("ward_id", F.lit(-1)).alias("ward_id")
-    roster = workers.join(late, "worker_id", "left").select(
-        ward, F.lit(-1).cast("long").alias("seq"), F.lit(dispatch.WORKER).alias("kind"), _null("long").alias("complaint_id"), "worker_id",
-        F.col("base_latitude").alias("lat"), F.col("base_longitude").alias("lon"),
-        (F.coalesce("is_available", F.lit(False)) & F.col("_late").isNull()).alias("free"))
-    asked = requests.select(ward, "seq", F.col("event").alias("kind"), F.col("path_id").alias("complaint_id"), "worker_id",
-                            "lat", "lon", F.lit(False).alias("free"))
-
-    def moves(assigned: DataFrame) -> DataFrame:
-        given = assigned.join(requests.select("seq", "ts", "event"), "seq").select(
-            "complaint_id", "seq", "ts", F.when(F.col("event") == dispatch.NEAREST, F.lit("in_progress")).alias("new_status"),
-            _null("string").alias("changed_by"), "worker_id")
-        return commands.unionByName(given)
-
-    assigned = spark.createDataFrame([], dispatch.GREEDY_SCHEMA)
-    for turn in itertools.count():
-        known = with_last_known(moves(assigned), "complaint_id", "seq", ["new_status", "worker_id"], bounds).join(
-            stored, "complaint_id", "left")
+
+    def events(rows: DataFrame, kind: int | Column, **known: Column) -> DataFrame:
+        """These rows as events of their ward; columns of ``WARD_EVENTS`` that aren't given are null."""
+        given = {"ward_id": ward, "seq": F.col("seq"), "kind": F.lit(kind), "free": F.lit(False), **known}
+        return rows.select(*((given[c] if c in given else _null(other[c])).alias(c) for c in dispatch.WARD_EVENTS))
+
+    other = {"complaint_id": "long", "worker_id": "long", "lat": "double", "lon": "double", "status": "string"}
+    start, complaint_id, worker_id = F.lit(-1).cast("long"), F.col("complaint_id"), F.col("worker_id")
+    roster = events(workers.join(late, "worker_id", "left"), dispatch.WORKER, seq=start, worker_id=worker_id,
+                    lat=F.col("base_latitude"), lon=F.col("base_longitude"),
+                    free=F.coalesce("is_available", F.lit(False)) & F.col("_late").isNull())
+    asked = events(requests, F.col("event"), complaint_id=F.col("path_id"), worker_id=worker_id, lat=F.col("lat"), lon=F.col("lon"))
+    # The wards whose workers a complaint may have: those of its requests and of its worker at the start.
+    named = requests.select(F.col("path_id").alias("complaint_id"), ward)
+    held = stored.join(named, "complaint_id", "left_semi").join(workers.withColumnRenamed("worker_id", "_worker"), "_worker")
+    places = keep(named.union(held.select("complaint_id", ward)).distinct(), "places")
+    opening = events(places.join(stored, "complaint_id"), dispatch.COMPLAINT, seq=start, complaint_id=complaint_id,
+                     worker_id=F.col("_worker"), status=F.col("_status"))
+    changed = events(places.join(commands.drop("worker_id"), "complaint_id"), dispatch.STATUS, complaint_id=complaint_id, status=F.col("new_status"))
+
+    def status_changes(moves: DataFrame) -> DataFrame:
+        known = with_last_known(moves, "complaint_id", "seq", ["new_status", "worker_id"], bounds).join(stored, "complaint_id", "left")
         changes = known.withColumn("old_status", F.coalesce("prev_new_status", "_status")).where(
             F.col("new_status").isNotNull() & ~F.col("old_status").eqNullSafe(F.col("new_status")))
-        changes = keep(changes.select(*lifecycle.TRANSITION_COLUMNS, F.coalesce("prev_worker_id", "_worker").alias("held")),
-                       f"transitions-{turn}")
-        freed = changes.where((F.col("new_status") == "resolved") & F.col("held").isNotNull()).select(
-            F.col("held").alias("worker_id"), "seq")
-        returned = freed.union(joined).join(workers.select("worker_id", "ward_id"), "worker_id").select(
-            ward, "seq", F.lit(dispatch.FREED).alias("kind"), _null("long").alias("complaint_id"), "worker_id",
-            _null("double").alias("lat"), _null("double").alias("lon"), F.lit(False).alias("free"))
-        latest = keep(dispatch.assign_in_order(roster.unionByName(asked).unionByName(returned)), f"assigned-{turn}")
-        same = latest.join(assigned, ["seq", "worker_id"], "left_anti").isEmpty() and latest.count() == assigned.count()
-        assigned = latest
+        return changes.select(*lifecycle.TRANSITION_COLUMNS, F.coalesce("prev_worker_id", "_worker").alias("held"))
+
+    def freed_by(changes: DataFrame) -> DataFrame:
+        return changes.where((F.col("new_status") == "resolved") & F.col("held").isNotNull()).select(F.col("held").alias("worker_id"), "seq")
+
+    # A complaint that no request assigns keeps its worker, so when it frees them is known beforehand.
+    alone = status_changes(commands.join(named, "complaint_id", "left_anti"))
+    returned = events(freed_by(alone).union(joined).join(workers.select("worker_id", "ward_id"), "worker_id"), dispatch.FREED, worker_id=worker_id)
+    fixed = keep(reduce(DataFrame.unionByName, [roster, asked, opening, changed, returned]), "events")
+
+    progress = F.when(F.col("event") == dispatch.NEAREST, F.lit("in_progress"))
+    elsewhere = fixed.limit(0)
+    for turn in itertools.count():
+        assigned = keep(dispatch.assign_in_order(fixed.unionByName(elsewhere)), f"assigned-{turn}")
+        given = assigned.join(requests.select("seq", "event", ward.alias("_by")), "seq").join(places, "complaint_id").where("ward_id <> _by")
+        latest = keep(events(given, dispatch.ELSEWHERE, complaint_id=complaint_id, worker_id=worker_id, status=progress), f"elsewhere-{turn}")
+        same = latest.count() == elsewhere.count() and latest.join(elsewhere, ["ward_id", "seq", "worker_id"], "left_anti").isEmpty()
+        elsewhere = latest
         if same:
             break
 
+    moves = assigned.join(requests.select("seq", "ts", "event"), "seq").select(
+        "complaint_id", "seq", "ts", progress.alias("new_status"), _null("string").alias("changed_by"), "worker_id")
+    changes = keep(status_changes(commands.unionByName(moves)), "transitions")
+    freed = freed_by(changes)
     transitions = changes.drop("held")
     final = lifecycle.stamp_resolved_at(t, transitions)
     holder = assigned.groupBy("complaint_id").agg(F.max_by("worker_id", "seq").alias("worker_id"))
